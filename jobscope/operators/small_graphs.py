@@ -1,0 +1,86 @@
+"""Walks over very many graphs that are each known to be small.
+
+`links` has three text columns: the graph, a node, and a node that it depends on. Every node also has one
+row with null in the third. One shuffle brings each graph together, where a loop of joins would shuffle
+all of them once per level.
+"""
+
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+# The walks travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BATCH_ROWS = 10_000
+
+_Graph = dict[str, list[str]]
+
+
+def levels(links: DataFrame) -> DataFrame:
+    """(graph, node, level): the longest chain of dependencies below each node; null on or behind a cycle."""
+    return _walk_each(links, _levels, node=pa.string(), level=pa.int32())
+
+
+def closure(links: DataFrame) -> DataFrame:
+    """(graph, node, reached, hops) for everything that a node reaches in one step or more."""
+    return _walk_each(links, _closure, node=pa.string(), reached=pa.string(), hops=pa.int32())
+
+
+def _walk_each(links: DataFrame, walk: Callable[[_Graph], Iterator[tuple]], **columns: pa.DataType) -> DataFrame:
+    schema = pa.schema({"graph": pa.string(), **columns})
+
+    def result_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for name, pairs in zip(batch["graph"].to_pylist(), batch["pairs"]):
+                yield from ((name, *row) for row in walk(_as_graph(pairs.as_py())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(result_rows(batches), _BATCH_ROWS):
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    named = links.toDF("graph", "node", "dependency")
+    graphs = named.groupBy("graph").agg(F.collect_list(F.array("node", "dependency")).alias("pairs"))
+    return graphs.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _as_graph(pairs: list[list[str | None]]) -> _Graph:
+    graph = {node: [] for node, _ in pairs}
+    for node, dependency in pairs:
+        if dependency is not None:
+            graph[node].append(dependency)
+    return graph
+
+
+def _levels(graph: _Graph) -> Iterator[tuple[str, int | None]]:
+    dependents = defaultdict(list)
+    for node, dependencies in graph.items():
+        for dependency in dependencies:
+            dependents[dependency].append(node)
+    waits_for = {node: len(dependencies) for node, dependencies in graph.items()}
+    placed = [(node, 0) for node in graph if not waits_for[node]]
+    # The list grows in level order, so the dependency that releases a node is its deepest one.
+    for node, level in placed:
+        for dependent in dependents[node]:
+            waits_for[dependent] -= 1
+            if not waits_for[dependent]:
+                placed.append((dependent, level + 1))
+    yield from placed
+    yield from ((node, None) for node in graph if waits_for[node])
+
+
+def _closure(graph: _Graph) -> Iterator[tuple[str, str, int]]:
+    for start, dependencies in graph.items():
+        seen, frontier, hops = set(), set(dependencies), 1
+        while frontier:
+            yield from ((start, node, hops) for node in sorted(frontier))
+            seen |= frontier
+            frontier = {dependency for node in frontier for dependency in graph[node]} - seen
+            hops += 1
