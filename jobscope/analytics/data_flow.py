@@ -11,7 +11,7 @@ from jobscope.analytics.table_use import footprints
 from jobscope.operators import graph
 from jobscope.operators.joins import lookup_join
 from jobscope.operators.ordered import look_back
-from jobscope.storage import materialize, save_step
+from jobscope.storage import save_step
 
 
 def table_edges(lineage: DataFrame) -> DataFrame:
@@ -26,11 +26,10 @@ def _tables(lineage: DataFrame) -> DataFrame:
 
 def root_sources(lineage: DataFrame) -> DataFrame:
     """Every table with each original table, one that nothing feeds, that its data comes from."""
-    edges = materialize(table_edges(lineage))
-    ends = edges.select(F.col("src").alias("node"), F.lit(False).alias("is_fed")).union(edges.select("dst", F.lit(True)))
-    roots = ends.groupBy("node").agg(F.bool_or("is_fed").alias("is_fed")).where("NOT is_fed")
-    reached = graph.hops_from_each(roots.select("node", F.col("node").alias("origin")), edges)
-    return reached.where("hops > 0").select(F.col("node").alias("table_name"), F.col("origin").alias("root_table"), "hops")
+    edges = save_step(table_edges(lineage))
+    roots = edges.select("src").distinct().join(edges.select("dst").toDF("src").distinct(), "src", "anti")
+    reached = graph.hops_from_each(roots.select("src", "src").toDF("node", "origin"), edges)
+    return reached.where("hops > 0").select("node", "origin", "hops").toDF("table_name", "root_table", "hops")
 
 
 def components(lineage: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def cycles(lineage: DataFrame) -> DataFrame:
 
 def table_importance(lineage: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """How much depends on each table: PageRank in which a table passes its score on to its sources."""
-    edges = materialize(table_edges(lineage))
+    edges = save_step(table_edges(lineage))
     scores = graph.page_rank(_tables(lineage), edges.select("dst", "src").toDF("src", "dst"), iterations, damping)
     dependents = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("direct_dependents"))
     ranked = scores.join(dependents, "node", "left").fillna(0, ["direct_dependents"])
@@ -61,8 +60,9 @@ def downstream_of_failures(
     """Tables that may be out of date because of a failure in the last `hours`, with the nearest failed job."""
     outputs = views.writes(views.job_events(lineage))
     affected = lookup_join(outputs, _first_failures(timeline, now, hours), ["job_id"], "semi")
-    reached = graph.hops_from_nearest(affected.select("table_name", "job_id").toDF("node", "origin"), table_edges(lineage))
-    return reached.select(F.col("node").alias("table_name"), "hops", F.col("origin").alias("failed_job_id"))
+    seeds = affected.select(F.col("table_name").alias("node"), F.col("job_id").alias("origin"))
+    reached = graph.hops_from_nearest(seeds, table_edges(lineage))
+    return reached.select("node", "hops", "origin").toDF("table_name", "hops", "failed_job_id")
 
 
 def failure_root_causes(
@@ -74,25 +74,24 @@ def failure_root_causes(
     paired up: each table's failed users are put in time order, and a reader takes the best cause among
     the writers before it. That repeats until no job finds an earlier cause.
     """
-    failed = _first_failures(timeline, now, hours)
-    own_cause = F.struct(F.col("first_failure_at").alias("at"), F.col("job_id").alias("root_job_id"), F.lit(0).alias("hops"))
-    blamed, _ = save_step(failed.withColumn("cause", own_cause))
-    uses, _ = save_step(lookup_join(footprints(lineage), blamed, ["job_id"], "semi"))
+    own_cause = F.struct("first_failure_at", F.col("job_id").alias("root_job_id"), F.lit(0).alias("hops"))
+    blamed = save_step(_first_failures(timeline, now, hours).withColumn("cause", own_cause))
+    uses = save_step(lookup_join(footprints(lineage), blamed, ["job_id"], "semi"))
+    while True:
+        better = _better_causes(lookup_join(uses, blamed, ["job_id"], "inner"))
+        revised = save_step(blamed.join(better, "job_id", "left"))
+        if revised.where("better_cause IS NOT NULL").isEmpty():
+            return blamed.select("job_id", "first_failure_at", "cause.root_job_id", "cause.hops")
+        blamed = revised.withColumn("cause", F.coalesce("better_cause", "cause")).drop("better_cause")
+
+
+def _better_causes(uses: DataFrame) -> DataFrame:
+    """The readers to which an earlier failed writer offers an earlier root, or the same root in fewer hops."""
     is_write = F.col("access") == views.WRITE
     passed_on = F.when(is_write, F.col("cause").withField("hops", F.col("cause.hops") + 1))
-    changed = True
-    while changed:
-        offers = look_back(
-            lookup_join(uses, blamed, ["job_id"], "inner"),
-            ["table_name"],
-            ["first_failure_at", is_write],
-            least={"offer": passed_on},
-        )
-        better = offers.where(~is_write & (F.col("offer") < F.col("cause"))).groupBy("job_id").agg(F.min("offer").alias("offer"))
-        revised = blamed.join(better, "job_id", "left").withColumn("cause", F.coalesce("offer", "cause"))
-        revised, counts = save_step(revised, changed=F.count("offer"))
-        blamed, changed = revised.drop("offer"), counts["changed"] > 0
-    return blamed.select("job_id", "first_failure_at", "cause.root_job_id", "cause.hops")
+    offers = look_back(uses, ["table_name"], ["first_failure_at", is_write], least={"offer": passed_on})
+    taken = offers.where(~is_write & (F.col("offer") < F.col("cause")))
+    return taken.groupBy("job_id").agg(F.min("offer").alias("better_cause"))
 
 
 def _first_failures(timeline: DataFrame, now: datetime, hours: int) -> DataFrame:

@@ -20,7 +20,7 @@ def _word(pattern: str) -> str:
 KEYWORD_RULES = {
     tools.JOB_ID: _word("job id (of|for)"),
     tools.SLA: _word("sla"),
-    tools.FAILED_JOBS: _word("jobs") + f".*{_START}(fail|error)|" + _word(r"(fail|error)\w* jobs"),
+    tools.FAILED_JOBS: _word("jobs") + rf"[^\n]*{_START}(fail|error)|" + _word(r"(fail|error)\w* jobs"),
     tools.HISTORY: _word("history|runs"),
     tools.CREATOR: _word("created|creator|owner|owns"),
     tools.TASKS: _word(r"tasks?|depend\w*"),
@@ -45,7 +45,7 @@ def tag_questions(questions: DataFrame, rules: Mapping[str, str] = KEYWORD_RULES
         {
             "tool": F.coalesce(*[F.when(words.rlike(pattern), tool) for tool, pattern in rules.items()]),
             "job_id": first_match(words, _word(r"job (\d+)")),
-            "job_name": first_match(question, '"([^"]+)"', rf"(?id){_START}job id (?:of|for) (.+?)\??\z"),
+            "job_name": first_match(question, '"([^"]+)"', rf"(?i){_START}job id (?:of|for) ([^\n]+?)\??\z"),
             "n": first_match(words, _word(f"last {INTEGER} runs?")).try_cast("int"),
             "hours": first_match(words, f"{INTEGER} hours?{_END}").try_cast("int"),
             "expected_seconds": first_match(words, f"{INTEGER} seconds?{_END}").try_cast("long"),

@@ -25,21 +25,20 @@ _SIGNALS = ("failure_odds", "failed_last_time", "failure_recency", "edit_recency
 def predict_run_failure(timeline: DataFrame, jobs: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the finished runs that started before `cutoff`, and give each later one a failure_probability."""
     is_early = F.col("started_at") < instant(cutoff)
-    runs, counts = save_step(
-        run_features(timeline, jobs), training=F.count_if(is_early), failures=F.count_if(is_early & F.col("failed"))
-    )
-    later = runs.where(~is_early)
-    if 0 < counts["failures"] < counts["training"]:
+    runs = save_step(run_features(timeline, jobs))
+    training, later = runs.where(is_early), runs.where(~is_early)
+    examples, failures = training.agg(F.count("*"), F.count_if("failed")).first()
+    if 0 < failures < examples:
         stages = [
             FeatureHasher(inputCols=["trigger_type"], outputCol="trigger", numFeatures=64),
             VectorAssembler(inputCols=[*_SIGNALS, "trigger"], outputCol="features"),
             LogisticRegression(regParam=1e-3, maxIter=15),
         ]
-        model = Pipeline(stages=stages).fit(runs.where(is_early).withColumn("label", F.col("failed").cast("double")))
+        model = Pipeline(stages=stages).fit(training.withColumn("label", F.col("failed").cast("double")))
         later, probability = model.transform(later), vector_to_array("probability")[1]
     else:
         # With only one kind of result there is nothing to learn but the overall rate.
-        probability = F.lit((counts["failures"] + 1) / (counts["training"] + 2))
+        probability = F.lit((failures + 1) / (examples + 2))
     return later.select("job_id", "run_id", "started_at", "failed", probability.alias("failure_probability"))
 
 
@@ -54,8 +53,9 @@ def run_features(timeline: DataFrame, jobs: DataFrame) -> DataFrame:
         F.bool_or(is_failure()).alias("failed"),
         F.min(F.struct("period_start_time", "trigger_type"))["trigger_type"].alias("trigger_type"),
     ).where(F.isnotnull("failed"))
+    known_at = F.greatest("period_start_time", "period_end_time")
     results = timeline.where(has_result() & F.isnotnull("period_end_time")).select(
-        "job_id", "run_id", F.greatest("period_start_time", "period_end_time").alias("time"), is_failure().alias("was_failure")
+        "job_id", "run_id", known_at.alias("time"), is_failure().alias("was_failure")
     )
     sequence = (
         starts.withColumn("time", F.col("started_at"))

@@ -23,13 +23,10 @@ def forecast_hourly_runs(timeline: DataFrame, start: datetime, decay: float = 0.
     origin = floor_time(instant(start), HOUR)
     offset = F.col("offset")
     hours_after_origin = whole_seconds(origin, floor_time(F.col("started_at"), HOUR)) / HOUR.total_seconds()
-    hourly, past = save_step(
-        views.runs(timeline).groupBy(hours_after_origin.cast("long").alias("offset")).agg(F.count("*").alias("runs")),
-        hours=-F.min(F.when(offset < 0, offset)),
-        runs=F.sum(F.when(offset < 0, F.col("runs"))),
-    )
-    history_hours = past["hours"] or 0
-    overall_mean = past["runs"] / history_hours if history_hours else 0.0
+    starts = views.runs(timeline).select(hours_after_origin.cast("long").alias("offset"))
+    hourly = save_step(starts.groupBy("offset").agg(F.count("*").alias("runs")))
+    history_hours, past_runs = hourly.where(offset < 0).agg(F.zeroifnull(-F.min(offset)), F.sum("runs")).first()
+    overall_mean = past_runs / history_hours if history_hours else 0.0
     calendar = timeline.sparkSession.range(-history_hours, _WEEK_HOURS).toDF("offset")
     runs = F.zeroifnull("runs")
     weight = F.when(offset < 0, F.pow(decay, F.floor((-offset - 1) / _WEEK_HOURS)))

@@ -16,20 +16,20 @@ def cluster_jobs(timeline: DataFrame, profiles: int = 6, seed: int = 7) -> DataF
     Counts and durations span orders of magnitude, so their logarithms are clustered, and each of the
     three measures is scaled to the same variance.
     """
-    measures = {"frequency": F.log1p("outcomes"), "unreliability": F.col("failure_rate"), "length": F.log1p("mean_seconds")}
-    per_job, spreads = save_step(
+    per_job = save_step(
         views.outcomes(timeline)
         .groupBy("job_id")
         .agg(
             F.count("*").alias("outcomes"),
             (F.count_if(is_failure()) / F.count("*")).alias("failure_rate"),
             F.avg(time_spent()).alias("mean_seconds"),
-        ),
-        **{name: F.stddev_pop(measure) for name, measure in measures.items()},
+        )
     )
-    if not any(spreads[name] for name in measures):
+    measures = [F.log1p("outcomes"), F.col("failure_rate"), F.log1p("mean_seconds")]
+    spreads = per_job.agg(*map(F.stddev_pop, measures)).first()
+    if not any(spreads):
         return per_job.withColumn("profile", F.lit(0))
-    point = F.array(*[measure / spreads[name] for name, measure in measures.items() if spreads[name]])
+    point = F.array(*[measure / spread for measure, spread in zip(measures, spreads) if spread])
     points = per_job.withColumn("features", array_to_vector(point))
     model = KMeans(k=profiles, seed=seed, tol=0.02, predictionCol="profile").fit(points)
     return model.transform(points).drop("features")

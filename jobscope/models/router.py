@@ -40,9 +40,9 @@ def route(model: PipelineModel, questions: DataFrame) -> DataFrame:
 def learn_and_route(questions: DataFrame, labels: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Train on the questions asked before `cutoff`, save the model, and route the others with the saved copy."""
     is_early = F.coalesce(F.col("asked_at") < instant(cutoff), F.lit(False))
-    examples, size = save_step(labels.join(questions.where(is_early), "request_id").select("question", "tool"))
+    examples = save_step(labels.join(questions.where(is_early), "request_id").select("question", "tool"))
     others = questions.where(~is_early)
-    if not size["rows"]:
+    if examples.isEmpty():
         return others.select("request_id", F.lit(NO_TOOL).alias("predicted_tool"), F.lit(0.0).alias("confidence"))
     train_router(examples).save(model_path)
     return route(PipelineModel.load(model_path), others)

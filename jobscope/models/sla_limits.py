@@ -25,14 +25,15 @@ def learn_sla_limits(timeline: DataFrame, cutoff: datetime, coverage: float = 0.
     """
     log_seconds = F.ln("run_duration_seconds")
     samples = views.timed_successes(timeline.where(F.col("period_start_time") < instant(cutoff)))
-    per_job, pooled = save_step(
+    per_job = save_step(
         samples.groupBy("job_id").agg(
-            F.count("*").alias("training_runs"), F.avg(log_seconds).alias("level"), F.var_samp(log_seconds).alias("variance")
-        ),
-        variance=F.avg("variance"),
+            F.count("*").alias("training_runs"),
+            F.avg(log_seconds).alias("level"),
+            F.var_samp(log_seconds).alias("variance"),
+        )
     )
+    typical_variance = per_job.agg(F.coalesce(F.avg("variance"), F.lit(_DEFAULT_VARIANCE))).scalar()
     runs = F.col("training_runs")
-    typical_variance = _DEFAULT_VARIANCE if pooled["variance"] is None else pooled["variance"]
     variance = (F.zeroifnull("variance") * (runs - 1) + typical_variance * _PRIOR_RUNS) / (runs - 1 + _PRIOR_RUNS)
     # The level is itself an estimate, which widens the spread of a future run.
     spread = F.sqrt(variance * (1 + 1 / runs))

@@ -6,14 +6,16 @@ one step per link. Steps are saved to shared storage, and hubs are handled by pa
 splittable joins.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
+from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators.joins import lookup_join
-from jobscope.operators.ranking import least_row
+from jobscope.operators.ranking import greatest_row, least_row
 from jobscope.storage import save_step
 
 # A table of paths may be this many times larger than the edge scans that it saves.
@@ -31,16 +33,15 @@ def hops_from_nearest(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _breadth_first(seeds: DataFrame, edges: DataFrame, keys: list[str], least: list[str]) -> DataFrame:
-    reached, _ = save_step(least_row(seeds.withColumn("hops", F.lit(0)), keys, *least))
-    depth = 0
+    reached = save_step(least_row(seeds.withColumn("hops", F.lit(0)), keys, *least))
+    frontier, depth = reached, 0
     for paths, stride in _lengthening_paths(edges):
-        frontier = reached.where(F.col("hops") == depth).select(F.col("node").alias("src"), "origin")
-        found = lookup_join(frontier, paths, ["src"], "inner").select(
-            F.col("dst").alias("node"), "origin", (F.col("length") + depth).alias("hops")
-        )
-        reached, seen = save_step(least_row(reached.unionByName(found), keys, *least), deepest=F.max("hops"))
+        steps = lookup_join(frontier.withColumnRenamed("node", "src"), paths, ["src"], "inner")
+        found = steps.select(F.col("dst").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops"))
+        reached = save_step(least_row(reached.unionByName(found), keys, *least))
         depth += stride
-        if seen["deepest"] != depth:
+        frontier = reached.where(F.col("hops") == depth)
+        if frontier.isEmpty():
             break
     return reached
 
@@ -50,17 +51,18 @@ def _lengthening_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
 
     The stride doubles for as long as the paths, counted before they are built, stay within the budget.
     """
-    paths, size = save_step(edges.select("src", "dst", F.lit(1).alias("length")))
-    stride, may_grow = 1, True
+    paths, stride = save_step(edges.select("src", "dst", F.lit(1).alias("length"))), 1
+    yield paths, stride
+    edge_count = paths.count()
     while True:
-        yield paths, stride
         heads = paths.where(F.col("length") == stride).select("src", F.col("dst").alias("via"))
         tails = paths.select(F.col("src").alias("via"), "dst", (F.col("length") + stride).alias("length"))
-        may_grow = may_grow and _join_size(heads, tails, "via") <= _PATH_BUDGET * stride * size["rows"]
-        if may_grow:
-            longer = lookup_join(heads, tails, ["via"], "inner").drop("via")
-            paths, _ = save_step(least_row(paths.unionByName(longer), ["src", "dst"], "length"))
-            stride *= 2
+        if _join_size(heads, tails, "via") > _PATH_BUDGET * stride * edge_count:
+            break
+        longer = lookup_join(heads, tails, ["via"], "inner").drop("via")
+        paths, stride = save_step(least_row(paths.unionByName(longer), ["src", "dst"], "length")), 2 * stride
+        yield paths, stride
+    yield from repeat((paths, stride))
 
 
 def _join_size(left: DataFrame, right: DataFrame, key: str) -> float:
@@ -75,24 +77,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
     with the least hash, which shrinks the graph by a constant factor per step whatever its shape.
     """
-    edges, size = save_step(edges)
-    members = _ends(edges).select("node", F.col("node").alias("component"))
-    for step in count():
-        if not size["rows"]:
-            break
-        preferred = F.least(_shuffled("src", step), _shuffled("dst", step)).alias("preferred")
-        choices = edges.select(F.explode(F.array("src", "dst")).alias("old"), preferred)
-        merges, _ = save_step(choices.groupBy("old").agg(F.min("preferred")["node"].alias("new")))
-        members = _rename(members, "component", merges)
-        contracted = _rename(_rename(edges, "src", merges), "dst", merges).where(F.col("src") != F.col("dst"))
+    edges, history = save_step(edges), []
+    while not history or not edges.isEmpty():
+        preferred = F.least(_shuffled("src", len(history)), _shuffled("dst", len(history)))
+        choices = edges.select(F.explode(F.array("src", "dst")).alias("node"), preferred.alias("preferred"))
+        merges = save_step(choices.groupBy("node").agg(F.min("preferred")["node"].alias("component")))
+        history.append(merges)
+        contracted = _follow(_follow(edges, "src", merges), "dst", merges).where(F.col("src") != F.col("dst"))
         undirected = contracted.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        edges, size = save_step(undirected.distinct())
-    return members
+        edges = save_step(undirected.distinct())
+    # Composing the merges from the last and smallest backwards touches each of them once.
+    return reduce(lambda later, earlier: _follow(earlier, "component", later), reversed(history))
 
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, merges.withColumnRenamed("old", column), [column])
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """`rows` with each node in `column` replaced by the node that it was merged into, if any."""
+    joined = lookup_join(rows, merges.toDF(column, "_merged_into"), [column])
+    return joined.withColumn(column, F.coalesce("_merged_into", column)).drop("_merged_into")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -102,54 +103,49 @@ def strong_components(edges: DataFrame) -> DataFrame:
     one cycle agree on both, so edges between nodes that disagree are dropped. Where the two are the
     same node, that node's component is complete. The rest of the graph goes through the loop again.
     """
-    edges, remaining = _trim(edges)
-    found = edges.limit(0).select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    for step in count():
-        if not remaining:
+    edges = save_step(edges)
+    found = edges.limit(0).toDF("node", "component")
+    is_complete = F.col("ancestor") == F.col("descendant")
+    for seed in count():
+        edges = _trim(edges)
+        if edges.isEmpty():
             break
-        labels = _least_relatives(edges, step)
+        labels = _least_relatives(edges, seed)
         labelled = lookup_join(edges, labels.withColumnRenamed("node", "src"), ["src"], "inner")
-        is_complete = F.col("ancestor") == F.col("descendant")
-        agreeing, counts = save_step(
-            lookup_join(labelled, labels.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"], "semi"),
-            undecided=F.count_if(~is_complete),
-        )
+        at_target = labels.withColumnRenamed("node", "dst")
+        agreeing = save_step(lookup_join(labelled, at_target, at_target.columns, "semi"))
         found = found.union(agreeing.where(is_complete).select("src", "ancestor"))
-        if not counts["undecided"]:
-            break
-        edges, remaining = _trim(agreeing.where(~is_complete).select("src", "dst"))
+        edges = agreeing.where(~is_complete).select("src", "dst")
     return found.distinct()
 
 
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Peel off edges that begin or end a path, for as long as that removes a good part of the graph."""
-    edges, size = save_step(edges)
-    while size["rows"]:
-        before = size["rows"]
-        fed = lookup_join(edges, edges.select(F.col("dst").alias("src")).distinct(), ["src"], "semi")
-        edges, size = save_step(lookup_join(fed, edges.select(F.col("src").alias("dst")).distinct(), ["dst"], "semi"))
-        if size["rows"] > 0.5 * before:
-            break
-    return edges, size["rows"]
+def _trim(edges: DataFrame) -> DataFrame:
+    """Peel off edges that begin or end a path, for as long as each pass at least halves the graph."""
+    before, size = math.inf, edges.count()
+    while 0 < size <= before / 2:
+        targets, sources = edges.select("dst").toDF("src").distinct(), edges.select("src").toDF("dst").distinct()
+        edges = save_step(lookup_join(lookup_join(edges, targets, ["src"], "semi"), sources, ["dst"], "semi"))
+        before, size = size, edges.count()
+    return edges
 
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """(node, ancestor, descendant): the first of each, the node itself included, in the order `seed` picks."""
     links = edges.select(F.lit(True).alias("forward"), F.col("src").alias("sender"), F.col("dst").alias("node"))
     links = links.union(edges.select(F.lit(False), "dst", "src"))
-    labels = _ends(edges).select(
-        F.explode(F.lit([True, False])).alias("forward"), "node", _shuffled("node", seed).alias("label")
-    )
-    changed = True
-    while changed:
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    labels = nodes.select(F.explode(F.lit([True, False])).alias("forward"), "node", _shuffled("node", seed).alias("label"))
+    while True:
         # A node also listens to the node that it is labelled with, so labels travel ever farther per step.
         shortcuts = labels.select("forward", F.col("label.node").alias("sender"), "node")
         senders = labels.select("forward", F.col("node").alias("sender"), "label")
         heard = lookup_join(links.union(shortcuts), senders, ["forward", "sender"], "inner").drop("sender")
-        offers = heard.unionByName(labels.withColumn("previous", F.col("label")), allowMissingColumns=True)
-        best = offers.groupBy("forward", "node").agg(F.min("label").alias("label"), F.min("previous").alias("previous"))
-        labels, counts = save_step(best, changed=F.count_if(F.col("label") != F.col("previous")))
-        changed = counts["changed"] > 0
+        offers = heard.unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
+        labels = save_step(
+            offers.groupBy("forward", "node").agg(F.min("label").alias("label"), F.min("before").alias("before"))
+        )
+        if labels.where(F.col("label") != F.col("before")).isEmpty():
+            break
     return labels.groupBy("node").agg(
         F.min(F.when(F.col("forward"), F.col("label.node"))).alias("ancestor"),
         F.min(F.when(~F.col("forward"), F.col("label.node"))).alias("descendant"),
@@ -158,7 +154,7 @@ def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
 
 def name_components(members: DataFrame) -> DataFrame:
     """(node, component, size), with each component of `members` renamed to its least node."""
-    members, _ = save_step(members)
+    members = save_step(members)
     names = members.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     named = lookup_join(members, names, ["component"], "inner")
     return named.select("node", F.col("name").alias("component"), "size")
@@ -166,48 +162,50 @@ def name_components(members: DataFrame) -> DataFrame:
 
 def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, level): the length of the longest path that ends at each node; null on or behind a cycle."""
-    edges, _ = save_step(edges)
-    levels = nodes.select("node", F.lit(None).cast("int").alias("level"))
-    for level in count():
-        unplaced = levels.where("level IS NULL").select(F.col("node").alias("src"))
-        waiting = lookup_join(edges, unplaced, ["src"], "semi").select(F.col("dst").alias("node")).distinct()
-        marked = levels.join(waiting.withColumn("waits", F.lit(True)), "node", "left")
-        levels, counts = save_step(
-            marked.select("node", F.coalesce("level", F.when(F.col("waits").isNull(), level)).alias("level")),
-            placed_now=F.count_if(F.col("level") == level),
-            placed=F.count("level"),
+    edges = save_step(edges)
+    is_loop = F.col("src") == F.col("dst")
+    on_cycle = strong_components(edges.where(~is_loop)).select("node").union(edges.where(is_loop).select("src"))
+    blocked = hops_from_nearest(on_cycle.withColumn("origin", F.lit(0)), edges).select("node")
+    paths = _longest_paths(nodes.join(blocked, "node", "anti"), lookup_join(edges, blocked.toDF("dst"), ["dst"], "anti"))
+    return paths.select("dst", "length").union(blocked.select("node", F.lit(None))).toDF("node", "level")
+
+
+def _longest_paths(nodes: DataFrame, acyclic_edges: DataFrame) -> DataFrame:
+    """(dst, length, src): a longest path to each node.
+
+    A node's path is extended by way of each incoming edge, and also by the path to where it begins.
+    """
+    single_steps = save_step(acyclic_edges.select("dst", F.lit(1).alias("length"), "src"))
+    paths = save_step(nodes.select("node", F.lit(0), "node").toDF("dst", "length", "src"))
+    previous_total, total = None, 0
+    while total != previous_total:
+        extended = lookup_join(single_steps.union(paths), paths.toDF("src", "lead", "start"), ["src"], "inner")
+        paths = save_step(
+            greatest_row(extended, ["dst"], (F.col("length") + F.col("lead")).alias("length"), F.col("start").alias("src"))
         )
-        if not counts["placed_now"] or counts["placed"] == counts["rows"]:
-            break
-    return levels
+        previous_total, total = total, paths.agg(F.sum("length")).first()[0]
+    return paths
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """(node, score) after `iterations` simultaneous updates. A node without edges gives to all nodes."""
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    nodes, size = save_step(nodes.select("node").join(degrees, "node", "left"), givers=F.count("degree"))
-    edges, _ = save_step(edges)
-    total = max(size["rows"], 1)
+    nodes = save_step(nodes.select("node").join(degrees, "node", "left"))
+    total = max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(1 / total))
-    undirected_score = 1 - size["givers"] / total
     for _ in range(iterations):
+        given_to_all = scores.where("degree IS NULL").agg(F.sum("score")).first()[0] or 0.0
+        base = (1 - damping + damping * given_to_all) / total
         gifts = scores.select(F.col("node").alias("src"), (F.col("score") / F.col("degree")).alias("gift"))
         received = lookup_join(edges, gifts, ["src"], "inner").select(F.col("dst").alias("node"), "gift")
-        common = (1 - damping + damping * undirected_score) / total
-        updated = (
+        scores = save_step(
             received.unionByName(nodes.withColumn("gift", F.lit(0.0)), allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.max("degree").alias("degree"), (common + damping * F.sum("gift")).alias("score"))
+            .agg(F.max("degree").alias("degree"), (base + damping * F.sum("gift")).alias("score"))
         )
-        scores, sums = save_step(updated, undirected=F.sum(F.when(F.col("degree").isNull(), F.col("score"))))
-        undirected_score = sums["undirected"] or 0.0
     return scores.select("node", "score")
 
 
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-
-
 def _shuffled(node: str, seed: int) -> Column:
     """A sort key that puts nodes in a random but repeatable order."""
     return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))

@@ -16,11 +16,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Spark broadcasts `lookup` if it turns out small, and otherwise splits oversized partitions of `rows`.
     But it declines to split when `lookup` comes straight from an aggregation on the keys, or when one
-    follows the join, because those share the join's shuffle. Joining on a hash of the keys as well gives
-    the join a shuffle of its own, so the split is always available.
+    follows the join, because those share the join's shuffle. Joining on a hash of the first key as well
+    gives the join a shuffle of its own, so the split is always available.
     """
     others = [f"_lookup_{key}" for key in keys]
-    condition = [F.xxhash64(*keys) == F.xxhash64(*others)]
+    condition = [F.xxhash64(F.col(keys[0]).cast("string")) == F.xxhash64(F.col(others[0]).cast("string"))]
     condition += [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(keys, others)]
     return rows.join(lookup.withColumnsRenamed(dict(zip(keys, others))), condition, how).drop(*others)
 

@@ -1 +1 @@
-SELECT * FROM {{ranked_periods}} JOIN {{views/asked_histories}} USING (job_id) WHERE run_rank <= n
+SELECT * FROM {{views/history_rows}} WHERE job_id <> ''

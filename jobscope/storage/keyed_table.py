@@ -87,8 +87,8 @@ class KeyedTable:
         return [commit.path for commit in sorted(set(self._commits()) - set(self._current_commits(None)))]
 
     def _write(self, rows: DataFrame, version: int, kind: str, is_deleted: Column | bool) -> None:
-        stamped = rows.withColumns({_IS_DELETED: F.lit(is_deleted), _VERSION: F.lit(version).cast("long")})
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        stamps = {_IS_DELETED: F.lit(is_deleted).eqNullSafe(True), _VERSION: F.lit(version).cast("long")}
+        writer = rows.withColumns(stamps).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _commits(self) -> list[_Commit]:

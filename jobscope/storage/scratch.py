@@ -6,10 +6,8 @@ Everything is written below the shared folder named by `spark.checkpoint.dir`.
 import re
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,16 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_step(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write one step of a loop as a scratch table; return it with its `rows` count and other aggregates.
+def save_step(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through a Parquet table, which Spark plans with by its real size.
 
-    The aggregates are gathered during the write, so testing for convergence costs no further job. A
-    table is used rather than a checkpoint because Spark then plans the next step from its real size,
-    whereas a checkpoint inherits an estimate that multiplies with every join in the loop.
+    A checkpoint inherits the size estimate of its plan instead. In a loop that estimate multiplies with
+    every join, until small tables are no longer broadcast and the arithmetic itself takes minutes.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *named).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

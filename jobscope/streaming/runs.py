@@ -41,7 +41,7 @@ class RunAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame, limit: timedelta = HOUR):
         super().__init__(spark, folder)
-        self._names, _ = save_step(views.current_names(jobs))
+        self._names = save_step(views.current_names(jobs))
         self._limit_seconds = int(limit.total_seconds())
 
     def read(self) -> DataFrame:
