@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
-from jobscope.functions.times import HOUR, exact_seconds, floor_time, time_steps
+from jobscope.functions.times import HOUR, exact_seconds, floor_time, time_steps, whole_seconds
 from jobscope.operators.ordered import look_back
 
 
@@ -36,23 +36,37 @@ def overlapping_runs(timeline: DataFrame) -> DataFrame:
 
 
 def hourly_load(timeline: DataFrame) -> DataFrame:
-    """For every clock hour: the runs active in it, their total active time, and the most at one instant."""
-    is_start = F.col("change") > 0
+    """For every clock hour: the runs active in it, their total active time, and the most at one instant.
+
+    The peak is found in two levels: the highest rise within each slot of ten seconds, on top of the runs
+    that were active when the slot began. No window holds more rows than a slot has microseconds.
+    """
+    is_start, change = F.col("change") > 0, F.col("change")
     instants = (
         _active_spans(timeline)
         .select("*", _events("start", "end"))
         .groupBy("hour_start", "time")
         .agg(
-            F.sum("change").alias("change"),
+            F.sum(change).alias("change"),
             F.count_if(is_start & F.col("is_first")).alias("new_runs"),
             F.sum(F.when(is_start, exact_seconds(F.col("start"), F.col("end")))).alias("seconds"),
         )
     )
-    swept = look_back(instants, ["hour_start"], ["time"], sums={"were_active": F.col("change")})
-    return swept.groupBy("hour_start").agg(
-        F.sum("new_runs").alias("active_runs"),
-        F.sum("seconds").cast("double").alias("busy_seconds"),
-        F.max(F.col("were_active") + F.col("change")).alias("peak_runs"),
+    slots = (
+        instants.withColumn("slot", F.floor(whole_seconds(F.col("hour_start"), F.col("time")) / 10))
+        .withColumn("rise", F.sum(change).over(Window.partitionBy("hour_start", "slot").orderBy("time")))
+        .groupBy("hour_start", "slot")
+        .agg(F.max("rise").alias("rise"), *[F.sum(total).alias(total) for total in ("change", "new_runs", "seconds")])
+    )
+    were_active = F.sum(change).over(Window.partitionBy("hour_start").orderBy("slot")) - change
+    return (
+        slots.withColumn("peak", were_active + F.col("rise"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("new_runs").alias("active_runs"),
+            F.sum("seconds").cast("double").alias("busy_seconds"),
+            F.max("peak").alias("peak_runs"),
+        )
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
-from jobscope.functions.states import is_failure, is_success
+from jobscope.functions.states import has_result, is_failure, is_success
 from jobscope.functions.text import first_non_blank
 from jobscope.functions.times import whole_seconds
 from jobscope.operators.joins import lookup_join
@@ -82,3 +82,24 @@ def failure_incidents(timeline: DataFrame) -> DataFrame:
         "recovered_at",
         whole_seconds(F.col("first_failure_at"), F.col("recovered_at")).alias("recovery_seconds"),
     )
+
+
+def repair_outcomes(timeline: DataFrame) -> DataFrame:
+    """Whether repairing a job pays: how many of its failed runs were tried again, and how many then succeeded."""
+    start, failed_at = F.col("period_start_time"), F.col("failed_at")
+    runs = views.runs(
+        timeline.where(has_result()),
+        F.min(F.when(is_failure(), start)).alias("failed_at"),
+        F.max(start).alias("last_result_at"),
+        F.max(F.when(is_success(), start)).alias("succeeded_at"),
+    )
+    per_job = (
+        runs.where(failed_at.isNotNull())
+        .groupBy("job_id")
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.count_if(F.col("last_result_at") > failed_at).alias("retried_runs"),
+            F.count_if(F.col("succeeded_at") > failed_at).alias("recovered_runs"),
+        )
+    )
+    return per_job.withColumn("recovery_rate", F.try_divide("recovered_runs", "retried_runs"))

@@ -84,7 +84,9 @@ def unknown_job_references(jobs: DataFrame, timeline: DataFrame, tasks: DataFram
     return counted.join(jobs.select("job_id").distinct(), "job_id", "anti")
 
 
-def dormant_jobs(jobs: DataFrame, timeline: DataFrame, now: datetime, idle: timedelta = timedelta(days=30)) -> DataFrame:
+def dormant_jobs(
+    jobs: DataFrame, timeline: DataFrame, now: datetime, idle: timedelta = timedelta(days=30)
+) -> DataFrame:
     """Candidates for clean-up: jobs that still exist, are older than `idle` and have not run within it."""
     cutoff = instant(now - idle)
     creations = jobs.groupBy("job_id").agg(F.min("change_time").alias("created_at"))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
@@ -102,7 +102,7 @@ def change_failure_impact(jobs: DataFrame, timeline: DataFrame, span: timedelta
         sums={"outcomes": is_outcome.cast("int"), "failures": F.col("failed").cast("int")},
     )
 
-    def total_at(side: int, measure: str):
+    def total_at(side: int, measure: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.col(measure)))
 
     counts = [
@@ -111,7 +111,8 @@ def change_failure_impact(jobs: DataFrame, timeline: DataFrame, span: timedelta
         for measure in ("outcomes", "failures")
     ]
     rate_change = F.try_divide("failures_after", "outcomes_after") - F.try_divide("failures_before", "outcomes_before")
-    return totals.where(~is_outcome).groupBy("job_id", "change_time").agg(*counts).withColumn("rate_change", rate_change)
+    per_edit = totals.where(~is_outcome).groupBy("job_id", "change_time").agg(*counts)
+    return per_edit.withColumn("rate_change", rate_change)
 
 
 def _edits(jobs: DataFrame) -> DataFrame:

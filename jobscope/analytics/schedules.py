@@ -3,14 +3,15 @@
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
 from jobscope.functions import cron
 from jobscope.functions.text import translate
 from jobscope.functions.times import floor_time, instant, time_steps, whole_seconds
-from jobscope.operators.joins import lookup_join, shuffle_partitions
+from jobscope.operators.joins import lookup_join
+from jobscope.operators.partitioning import spread
 from jobscope.storage import materialize
 
 # The units of a periodic trigger, in seconds.
@@ -72,11 +73,17 @@ def missed_cron_runs(
     )
 
 
+def upcoming_cron_runs(jobs: DataFrame, now: datetime, horizon: timedelta = timedelta(days=7)) -> DataFrame:
+    """For every active cron job that is due within `horizon` from `now`: when first (in UTC), and how often."""
+    due = due_times(cron_schedules(jobs), now, now + horizon)
+    return due.groupBy("job_id").agg(F.min("due").alias("next_due"), F.count("*").alias("due_count"))
+
+
 def cron_schedules(jobs: DataFrame) -> DataFrame:
     """(job_id, change_time, timezone, schedule, is_readable) for every active cron job."""
     active = _active_jobs(jobs, "CRON", views.cron_settings())
     # A schedule is a few bytes but may expand into many due times, so schedules are spread over all tasks.
-    parsed = active.repartition(shuffle_partitions(jobs), F.xxhash64("job_id")).select(
+    parsed = spread(active, "job_id").select(
         "job_id", "change_time", "timezone", cron.parse_cron(F.col("cron")).alias("schedule")
     )
     is_readable = cron.is_readable(F.col("schedule")) & cron.is_known_zone(F.col("timezone"))
@@ -130,6 +137,6 @@ def _starts_by_slot(timeline: DataFrame, start: datetime, end: datetime, grace:
     )
 
 
-def _active_jobs(jobs: DataFrame, trigger_type: str, settings: list) -> DataFrame:
+def _active_jobs(jobs: DataFrame, trigger_type: str, settings: list[Column]) -> DataFrame:
     live = views.live_jobs(jobs, "trigger_type", "paused", *settings)
     return live.where((F.col("trigger_type") == trigger_type) & ~F.col("paused").eqNullSafe(True))

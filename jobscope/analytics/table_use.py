@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
@@ -19,26 +19,36 @@ OTHER_SCOPE = "(other)"
 
 def table_usage(lineage: DataFrame) -> DataFrame:
     """Per table, how many jobs and users use it and when last; shows unused tables and competing writers."""
-    is_read, is_write = F.col("access") == views.READ, F.col("access") == views.WRITE
+    roles = {
+        "reading_jobs": (views.SOURCE, views.acting_job()),
+        "writing_jobs": (views.TARGET, views.acting_job()),
+        "reading_users": (views.SOURCE, blank_to_null("created_by")),
+    }
+    parties = [
+        F.struct(F.col(table).alias("table_name"), F.lit(role).alias("role"), who.alias("who"))
+        for role, (table, who) in roles.items()
+    ]
     uses = (
-        views.accesses(lineage.withColumn("job_id", views.acting_job()))
-        .groupBy("table_name", "access", "job_id", blank_to_null("created_by").alias("user_name"))
+        lineage.select("event_date", F.inline(F.array(*parties)))
+        .where(F.col("table_name") != "")
+        .groupBy("table_name", "role", "who")
         .agg(F.max("event_date").alias("last_date"))
     )
+
+    def as_role(role: str, column: str) -> Column:
+        return F.when(F.col("role") == role, F.col(column))
+
     return uses.groupBy("table_name").agg(
-        F.countDistinct(F.when(is_read, F.col("job_id"))).alias("reading_jobs"),
-        F.countDistinct(F.when(is_write, F.col("job_id"))).alias("writing_jobs"),
-        F.countDistinct(F.when(is_read, F.col("user_name"))).alias("reading_users"),
-        F.max(F.when(is_read, F.col("last_date"))).alias("last_read"),
-        F.max(F.when(is_write, F.col("last_date"))).alias("last_written"),
+        *[F.count(as_role(role, "who")).alias(role) for role in roles],
+        F.max(as_role("reading_jobs", "last_date")).alias("last_read"),
+        F.max(as_role("writing_jobs", "last_date")).alias("last_written"),
     )
 
 
 def stale_inputs(lineage: DataFrame, max_age: timedelta = timedelta(days=7)) -> DataFrame:
     """Jobs whose latest read of a table came more than `max_age` after anything last wrote to it."""
-    last_reads = (
-        views.reads(views.job_events(lineage)).groupBy("job_id", "table_name").agg(F.max("event_time").alias("last_read_at"))
-    )
+    reads = views.reads(views.job_events(lineage))
+    last_reads = reads.groupBy("job_id", "table_name").agg(F.max("event_time").alias("last_read_at"))
     # A read between two writes that lie within `max_age` is fresh, so only the ends of each slot matter.
     slots = (
         views.writes(lineage)
@@ -74,7 +84,7 @@ def job_dependencies(lineage: DataFrame) -> DataFrame:
 
 def similar_jobs(lineage: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of jobs that read and write nearly the same tables, and so may do the same work twice."""
-    items = footprints(lineage).select(F.col("job_id").alias("id"), F.concat_ws(" ", "access", "table_name").alias("item"))
+    items = footprints(lineage).select("job_id", F.concat_ws(" ", "access", "table_name")).toDF("id", "item")
     return similar_sets(items, threshold, min_size=2).toDF("job_a", "job_b", "shared_items", "similarity")
 
 
@@ -94,19 +104,25 @@ def lineage_drift(lineage: DataFrame, now: datetime, recent: timedelta = timedel
 def user_access_rollup(lineage: DataFrame) -> DataFrame:
     """How many tables each user read and wrote, and on how many days: per schema, per catalog and in total."""
     parts = F.split("table_name", r"\.")
-    catalog, schema = [F.when(F.array_size(parts) == 3, F.get(parts, index)).otherwise(OTHER_SCOPE) for index in (0, 1)]
-    scope = ["user_name", "catalog_name", "schema_name"]
-    uses = (
-        views.accesses(lineage)
-        .withColumn("user_name", first_non_blank("created_by", otherwise=views.UNKNOWN_USER))
-        .select("user_name", "table_name", "access", "event_date")
-        .distinct()
-        .withColumns({"catalog_name": catalog, "schema_name": schema})
-    )
-    totals = uses.groupingSets([scope, scope[:2], scope[:1]], *scope).agg(
-        F.countDistinct(F.when(F.col("access") == views.READ, F.col("table_name"))).alias("tables_read"),
-        F.countDistinct(F.when(F.col("access") == views.WRITE, F.col("table_name"))).alias("tables_written"),
-        F.countDistinct("event_date").alias("active_days"),
+    qualified = F.when(F.array_size(parts) == 3, parts)
+    levels = {
+        "user_name": first_non_blank("created_by", otherwise=views.UNKNOWN_USER),
+        "catalog_name": F.coalesce(qualified[0], F.lit(OTHER_SCOPE)),
+        "schema_name": F.coalesce(qualified[1], F.lit(OTHER_SCOPE)),
+    }
+    scope = list(levels)
+    uses = views.accesses(lineage).withColumns(levels)
+    # Tables and days are made distinct separately, which leaves far fewer rows than their combinations.
+    tables = uses.select(*scope, "table_name", "access").distinct()
+    days = uses.select(*scope, "event_date").distinct()
+    totals = (
+        tables.unionByName(days, allowMissingColumns=True)
+        .groupingSets([scope, scope[:2], scope[:1]], *scope)
+        .agg(
+            F.count_if(F.col("access") == views.READ).alias("tables_read"),
+            F.count_if(F.col("access") == views.WRITE).alias("tables_written"),
+            F.countDistinct("event_date").alias("active_days"),
+        )
     )
     grain = F.when(F.isnull("catalog_name"), "user").when(F.isnull("schema_name"), "catalog").otherwise("schema")
     return totals.select("user_name", grain.alias("grain"), *totals.columns[1:])

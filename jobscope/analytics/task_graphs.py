@@ -6,7 +6,7 @@ first, and any that exceeds `max_local_size` goes through the distributed graph
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
@@ -102,7 +102,7 @@ def _solve(
     return local(small_links).union(distributed(materialize(large_links)))
 
 
-def _node(task_key: str):
+def _node(task_key: str) -> Column:
     return F.struct("job_id", F.col(task_key).alias("task_key"))
 
 

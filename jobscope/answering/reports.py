@@ -1,7 +1,7 @@
 """The nine lookups as text.
 
-`asked` holds the distinct arguments to report on. Most reports return those columns with `found` and
-`report`. Failure and lineage lists grow with the data, so they come as numbered pieces instead: piece 0
+`asked` holds the distinct arguments to report on. Most reports return those columns with `report` and
+`found`. Failure and lineage lists grow with the data, so they come as numbered pieces instead: piece 0
 is the heading, and the pieces joined by newlines are the report.
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from jobscope.analytics import lookups, views
 from jobscope.answering import wording
-from jobscope.functions.states import duration_or_zero, keeps_limit
+from jobscope.answering.facts import Facts
+from jobscope.functions.states import duration_or_zero, has_result, keeps_limit
 from jobscope.functions.text import fill, first_non_blank
 from jobscope.functions.times import lookback_cutoff
 from jobscope.operators.joins import lookup_join
@@ -22,44 +23,34 @@ from jobscope.operators.ordered import look_back, number_rows
 _BLOCK_ROWS = 1000
 
 
-def job_id_report(asked: DataFrame, jobs: DataFrame) -> DataFrame:
+def job_id_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_name, the id of the job that bears it."""
-    directory = views.name_directory(jobs)
-    return report_on(asked, directory, fill(wording.JOB_ID, directory), wording.NO_JOB_WITH_NAME)
+    return report_on(asked, facts.directory, fill(wording.JOB_ID, facts.directory), wording.NO_JOB_WITH_NAME)
 
 
-def creator_report(asked: DataFrame, jobs: DataFrame) -> DataFrame:
+def creator_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id, who made the job."""
-    creators = lookups.job_creator(jobs)
-    return report_on(asked, creators, fill(wording.CREATOR, creators), wording.NO_JOB_WITH_ID)
+    return report_on(asked, facts.creators, fill(wording.CREATOR, facts.creators), wording.NO_JOB_WITH_ID)
 
 
-def status_report(asked: DataFrame, timeline: DataFrame) -> DataFrame:
+def status_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id, the latest run."""
-    latest = lookups.job_status(timeline)
-    return report_on(asked, latest, fill(wording.STATUS, latest), wording.NO_RUNS)
+    return report_on(asked, facts.statuses, fill(wording.STATUS, facts.statuses), wording.NO_RUNS)
 
 
-def history_report(asked: DataFrame, timeline: DataFrame) -> DataFrame:
+def history_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id and n, the last n runs."""
-    runs = asked_history(asked, timeline)
-    text = join_lines(fill(wording.HISTORY_HEADING, runs), fill(wording.HISTORY_ITEM, runs), "run_rank")
+    runs = facts.history(asked)
+    text = _join_lines(fill(wording.HISTORY_HEADING, runs), fill(wording.HISTORY_ITEM, runs), "run_rank")
     return report_on(asked, runs.groupBy("job_id", "n").agg(text.alias("text")), F.col("text"), wording.NO_HISTORY)
 
 
-def asked_history(asked: DataFrame, timeline: DataFrame) -> DataFrame:
-    """The last n runs for each (job_id, n). A job's runs are ranked once, as far as its greatest n."""
-    longest = asked.groupBy("job_id").agg(F.max("n").alias("greatest_n"))
-    ranked = lookups.job_run_history(lookup_join(timeline, longest, ["job_id"], "inner"), F.col("greatest_n"))
-    return lookup_join(ranked, asked, ["job_id"], "inner").where("run_rank <= n")
-
-
-def sla_report(asked: DataFrame, timeline: DataFrame) -> DataFrame:
+def sla_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id and expected_seconds, whether the latest finished run kept that limit."""
-    checked = lookup_join(asked, lookups.last_finished(timeline), ["job_id"]).withColumns(
+    checked = lookup_join(asked, facts.last_finished, ["job_id"]).withColumns(
         {"duration_seconds": duration_or_zero(), "verdict": sla_verdict(F.col("expected_seconds"))}
     )
-    text = F.when(F.isnotnull("result_state"), fill(wording.SLA, checked))
+    text = F.when(has_result(), fill(wording.SLA, checked))
     return or_not_found(checked.select(*asked.columns, text.alias("report")), wording.NO_FINISHED_RUNS)
 
 
@@ -68,21 +59,21 @@ def sla_verdict(limit: Column) -> Column:
     return F.when(keeps_limit(limit), wording.SLA_KEPT).otherwise(wording.SLA_BREACHED)
 
 
-def tasks_report(asked: DataFrame, tasks: DataFrame) -> DataFrame:
+def tasks_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id, the tasks with their direct dependencies."""
-    listed = lookups.job_task_list(lookup_join(tasks, asked, ["job_id"], "semi"))
-    return report_on(asked, task_listing(listed), F.col("text"), wording.NO_TASKS)
+    listings = task_listing(lookup_join(facts.tasks, asked, ["job_id"], "semi"))
+    return report_on(asked, listings, F.col("text"), wording.NO_TASKS)
 
 
 def task_listing(task_list: DataFrame) -> DataFrame:
     """(job_id, text): the rows of `job_task_list` as one text per job."""
-    text = join_lines(fill(wording.TASKS_HEADING, task_list), fill(wording.TASK_ITEM, task_list), "task_key")
+    text = _join_lines(fill(wording.TASKS_HEADING, task_list), fill(wording.TASK_ITEM, task_list), "task_key")
     return task_list.groupBy("job_id").agg(text.alias("text"))
 
 
-def schedule_report(asked: DataFrame, jobs: DataFrame) -> DataFrame:
+def schedule_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id, how the job is triggered."""
-    schedules = lookups.job_schedule(jobs)
+    schedules = facts.schedules
     scheduled = F.concat_ws(
         "\n",
         fill(wording.SCHEDULE_HEADING, schedules),
@@ -93,31 +84,39 @@ def schedule_report(asked: DataFrame, jobs: DataFrame) -> DataFrame:
     return report_on(asked, schedules, text, wording.NO_JOB_WITH_ID)
 
 
-def failure_pieces(asked: DataFrame, timeline: DataFrame, jobs: DataFrame, now: datetime) -> DataFrame:
+def failure_pieces(asked: DataFrame, facts: Facts, now: datetime) -> DataFrame:
     """(hours, piece_no, piece, found): the failures within each look-back, newest first.
 
     A shorter list is the beginning of every longer one. So the failures are numbered once, and each
     look-back is sorted in among them to learn how many it takes.
     """
-    widest = asked.agg(F.max("hours")).first()[0]
-    failures = lookups.failure_log(views.recent_failures(timeline, now, widest or 0), jobs)
-    is_failure = F.isnull("hours")
-    sequence = failures.select("period_start_time", fill(wording.FAILURE_ITEM, failures).alias("piece")).unionByName(
-        asked.withColumn("period_start_time", lookback_cutoff(now, F.col("hours"))), allowMissingColumns=True
+    failures = failures_within_reach(asked, facts, now)
+    lines = failures.select("period_start_time", fill(wording.FAILURE_ITEM, failures).alias("piece"))
+    cutoffs = asked.withColumn("period_start_time", lookback_cutoff(now, F.col("hours")))
+    is_line, newer = F.isnull("hours"), F.col("newer")
+    counted = look_back(
+        lines.unionByName(cutoffs, allowMissingColumns=True),
+        [],
+        [F.desc("period_start_time"), "hours", "piece"],
+        sums={"newer": is_line.cast("int")},
     )
-    counted = look_back(sequence, [], [F.desc("period_start_time"), "hours", "piece"], sums={"newer": is_failure.cast("int")})
-    lists = counted.where(~is_failure).select("hours", F.col("newer").alias("length"))
-    items = counted.where(is_failure).select(
-        F.floor(F.col("newer") / _BLOCK_ROWS).alias("block"), (F.col("newer") + 1).alias("piece_no"), "piece"
-    )
-    blocks = lists.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(F.col("length") / _BLOCK_ROWS))))
-    headings = lists.select("hours", F.when(F.col("length") > 0, fill(wording.FAILURES_HEADING, lists)).alias("report"))
-    return _pieces(or_not_found(headings, wording.NO_FAILURES), items.join(blocks, "block").where("piece_no <= length"))
+    block = F.floor(newer / _BLOCK_ROWS)
+    numbered = counted.where(is_line).select(block.alias("block"), (newer + 1).alias("piece_no"), "piece")
+    lists = counted.where(~is_line).select("hours", "newer")
+    items = lists.withColumn("block", F.explode(F.sequence(F.lit(0), block))).join(numbered, "block")
+    titles = lists.select("hours", F.when(newer > 0, fill(wording.FAILURES_HEADING, lists)).alias("report"))
+    return _pieces("hours", or_not_found(titles, wording.NO_FAILURES), items.where("piece_no <= newer"))
+
 
+def failures_within_reach(asked: DataFrame, facts: Facts, now: datetime) -> DataFrame:
+    """The failures within the longest look-back that was asked for. As a literal, that reaches the scan."""
+    longest = asked.agg(F.max("hours")).first()[0] or 0
+    return facts.failures.where(F.col("period_start_time") >= lookback_cutoff(now, longest))
 
-def lineage_pieces(asked: DataFrame, lineage: DataFrame) -> DataFrame:
+
+def lineage_pieces(asked: DataFrame, facts: Facts) -> DataFrame:
     """(job_id, piece_no, piece, found): the tables that each job reads and writes, newest first."""
-    edges = lookup_join(lookups.lineage_edges(lineage), asked, ["job_id"], "semi").withColumns(
+    edges = lookup_join(facts.edges, asked, ["job_id"], "semi").withColumns(
         {
             "source": first_non_blank(views.SOURCE, otherwise=wording.NO_TABLE),
             "target": first_non_blank(views.TARGET, otherwise=wording.NO_TABLE),
@@ -125,8 +124,8 @@ def lineage_pieces(asked: DataFrame, lineage: DataFrame) -> DataFrame:
     )
     lines = edges.select("job_id", "event_date", fill(wording.LINEAGE_ITEM, edges).alias("piece"))
     items = number_rows(lines, ["job_id"], [F.desc("event_date"), "piece"], "piece_no")
-    headings = report_on(asked, items.where("piece_no = 1"), fill(wording.LINEAGE_HEADING, items), wording.NO_LINEAGE)
-    return _pieces(headings, items)
+    titles = report_on(asked, items.where("piece_no = 1"), fill(wording.LINEAGE_HEADING, items), wording.NO_LINEAGE)
+    return _pieces("job_id", titles, items)
 
 
 def headings(pieces: DataFrame) -> DataFrame:
@@ -134,25 +133,24 @@ def headings(pieces: DataFrame) -> DataFrame:
     return pieces.where("piece_no = 0").drop("piece_no").withColumnRenamed("piece", "report")
 
 
-def join_lines(heading: Column, line: Column, order: str) -> Column:
-    """An aggregate: `heading` and the `line` of each row of the group, by `order`, one below the other."""
-    lines = F.sort_array(F.collect_list(F.struct(order, line.alias("line"))))
-    return F.concat_ws("\n", heading, lines["line"])
-
-
-def report_on(asked: DataFrame, facts: DataFrame, text: Column, not_found: str) -> DataFrame:
-    """`asked` with the `text` of its one row in `facts`, or with the template `not_found` if it has none."""
-    rendered = facts.select(*asked.columns, text.alias("report"))
+def report_on(asked: DataFrame, known: DataFrame, text: Column, not_found: str) -> DataFrame:
+    """`asked` with the `text` of its one row in `known`, or with the template `not_found` if it has none."""
+    rendered = known.select(*asked.columns, text.alias("report"))
     return or_not_found(asked.join(rendered, asked.columns, "left"), not_found)
 
 
 def or_not_found(reports: DataFrame, not_found: str) -> DataFrame:
     """Add `found`, and fill a null `report` from the template `not_found`."""
-    return reports.withColumns({"found": F.isnotnull("report"), "report": F.coalesce("report", fill(not_found, reports))})
+    text = F.coalesce("report", fill(not_found, reports))
+    return reports.withColumns({"found": F.isnotnull("report"), "report": text})
 
 
-def _pieces(list_headings: DataFrame, items: DataFrame) -> DataFrame:
-    key = list_headings.columns[0]
-    return items.select(key, "piece_no", "piece", F.lit(True).alias("found")).union(
-        list_headings.select(key, F.lit(0), "report", "found")
-    )
+def _join_lines(heading: Column, line: Column, order: str) -> Column:
+    """An aggregate: `heading` and the `line` of each row of the group, by `order`, one below the other."""
+    lines = F.sort_array(F.collect_list(F.struct(order, line.alias("line"))))
+    return F.concat_ws("\n", heading, lines["line"])
+
+
+def _pieces(key: str, titles: DataFrame, items: DataFrame) -> DataFrame:
+    later = items.select(key, "piece_no", "piece", F.lit(True).alias("found"))
+    return later.union(titles.select(key, F.lit(0), "report", "found"))

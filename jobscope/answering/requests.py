@@ -1,9 +1,8 @@
 """Which job a request is about, and whether it can be answered at all."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.analytics import views
 from jobscope.analytics.lookups import DEFAULT_HISTORY_LENGTH, DEFAULT_LOOKBACK_HOURS
 from jobscope.answering import tools
 from jobscope.functions.text import blank_to_null, thread_or_default
@@ -13,19 +12,6 @@ from jobscope.operators.ordered import look_back
 from jobscope.operators.ranking import greatest_row
 from jobscope.storage import materialize
 
-# The arguments that each lookup takes. A request's other arguments are ignored.
-ARGUMENTS = {
-    tools.JOB_ID: ("job_name",),
-    tools.CREATOR: ("job_id",),
-    tools.STATUS: ("job_id",),
-    tools.HISTORY: ("job_id", "n"),
-    tools.FAILED_JOBS: ("hours",),
-    tools.SLA: ("job_id", "expected_seconds"),
-    tools.TASKS: ("job_id",),
-    tools.SCHEDULE: ("job_id",),
-    tools.LINEAGE: ("job_id",),
-}
-
 # What can be wrong with a request, with the explanation that its sender gets.
 FAULTS = {
     "unknown_tool": "this is not one of the lookups that can be answered",
@@ -35,19 +21,19 @@ FAULTS = {
 }
 
 
-def resolve_job_names(requests: DataFrame, jobs: DataFrame) -> DataFrame:
+def resolve_job_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Fill in `job_id` from `job_name`, and add how it was found (`resolution`) and `name_matches`.
 
-    An id that the request gives wins, unchecked. Of several jobs with one name, the least id is taken.
+    `directory` is `views.name_directory`. An id that the request gives wins, unchecked.
     """
-    directory = views.name_directory(jobs).withColumnRenamed("job_id", "named_job_id")
+    named = directory.withColumnRenamed("job_id", "named_job_id")
     resolution = (
         F.when(F.isnotnull("job_id"), "given")
         .when(F.isnotnull("named_job_id"), "by_name")
         .when(F.isnotnull("job_name"), "unknown_name")
         .otherwise("none")
     )
-    resolved = lookup_join(_without_blanks(requests), directory, ["job_name"]).withColumns(
+    resolved = lookup_join(_without_blanks(requests), named, ["job_name"]).withColumns(
         {
             "job_id": F.coalesce("job_id", "named_job_id"),
             "resolution": resolution,
@@ -69,7 +55,8 @@ def carry_thread_context(resolved: DataFrame, memory: DataFrame | None = None) -
     carried = look_back(threaded, ["thread_id"], ["request_id"], latest={"_context": mention})
     if memory is not None:
         remembered = memory.select("thread_id", F.struct("request_id", "job_id").alias("_remembered"))
-        carried = lookup_join(carried, remembered, ["thread_id"]).withColumn("_context", F.coalesce("_context", "_remembered"))
+        carried = lookup_join(carried, remembered, ["thread_id"])
+        carried = carried.withColumn("_context", F.coalesce("_context", "_remembered"))
     return carried.withColumns(
         {
             "job_id": F.when(is_follow_up, F.col("_context.job_id")).otherwise(F.col("job_id")),
@@ -97,14 +84,14 @@ def validate(carried: DataFrame) -> DataFrame:
     return carried.withColumn("fault", fault)
 
 
-def prepare(requests: DataFrame, jobs: DataFrame, memory: DataFrame | None = None) -> DataFrame:
+def prepare(requests: DataFrame, directory: DataFrame, memory: DataFrame | None = None) -> DataFrame:
     """All of the above in order, with defaults filled in."""
-    return validate(carry_thread_context(resolve_job_names(_with_defaults(requests), jobs), memory))
+    return validate(carry_thread_context(resolve_job_names(_with_defaults(requests), directory), memory))
 
 
 def distinct_calls(requests: DataFrame, tool: str) -> DataFrame:
     """The distinct, complete and valid arguments with which `requests` call one lookup."""
-    calls = _with_defaults(_without_blanks(requests.where(F.col("tool") == tool))).select(*ARGUMENTS[tool])
+    calls = _with_defaults(_without_blanks(requests.where(F.col("tool") == tool))).select(*tools.ARGUMENTS[tool])
     if tool == tools.HISTORY:
         calls = calls.where("n >= 0")
     return calls.dropna().distinct()
@@ -116,9 +103,9 @@ def last_asked_limits(requests: DataFrame) -> DataFrame:
     return checks.groupBy("job_id").agg(F.max_by("expected_seconds", "request_id").alias("expected_seconds"))
 
 
-def suggest_job_names(requests: DataFrame, jobs: DataFrame) -> DataFrame:
+def suggest_job_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """For each asked name that no job bears, the closest current name within two edits, if there is one."""
-    directory = materialize(views.name_directory(jobs).drop("name_matches"))
+    directory = materialize(directory.select("job_name", "job_id"))
     missed = requests.where(F.col("job_name") != "").select("job_name").distinct().join(directory, "job_name", "anti")
     nearest = nearest_texts(missed, directory.select("job_name")).toDF("job_name", "distance", "suggested_name")
     suggestions = lookup_join(nearest, directory.toDF("suggested_name", "job_id"), ["suggested_name"], "inner")

@@ -10,8 +10,21 @@ TASKS = "job_task_list"
 SCHEDULE = "job_schedule"
 LINEAGE = "job_lineage"
 
-ALL = (JOB_ID, CREATOR, STATUS, HISTORY, FAILED_JOBS, SLA, TASKS, SCHEDULE, LINEAGE)
-ABOUT_A_JOB = tuple(tool for tool in ALL if tool not in (JOB_ID, FAILED_JOBS))
+# The arguments that each lookup takes. A request's other arguments are ignored.
+ARGUMENTS = {
+    JOB_ID: ("job_name",),
+    CREATOR: ("job_id",),
+    STATUS: ("job_id",),
+    HISTORY: ("job_id", "n"),
+    FAILED_JOBS: ("hours",),
+    SLA: ("job_id", "expected_seconds"),
+    TASKS: ("job_id",),
+    SCHEDULE: ("job_id",),
+    LINEAGE: ("job_id",),
+}
+
+ALL = tuple(ARGUMENTS)
+ABOUT_A_JOB = tuple(tool for tool in ALL if "job_id" in ARGUMENTS[tool])
 
 OK = "ok"
 NOT_FOUND = "not_found"

@@ -67,7 +67,8 @@ class ActiveJobs:
         rows = timeline if dates is None else _on_dates(timeline, dates)
         # A sketch skips empty text, so it is fed hashes.
         sketch = F.hll_sketch_agg(F.xxhash64("job_id"), self._LOG_REGISTERS)
-        self._table.replace_dates(rows.groupBy(_run_date()).agg(F.count("*").alias("timeline_rows"), sketch.alias("sketch")))
+        days = rows.groupBy(_run_date()).agg(F.count("*").alias("timeline_rows"), sketch.alias("sketch"))
+        self._table.replace_dates(days)
 
     def estimates(self, spans: Collection[int] = (1, 7, 28)) -> DataFrame:
         """Per active date, its exact number of rows and the distinct jobs of each span of days ending on it."""

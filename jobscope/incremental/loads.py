@@ -1,21 +1,21 @@
 """Backfilling: a stored table cut into successive loads, so that no single load has to hold all history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def cut_into_loads(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """`count` loads of about equal size, ascending in the never-null column `order`. Every row is in one."""
+def load_number(rows: DataFrame, order: str, count: int) -> Column:
+    """Which of `count` loads of about equal size a row is in, ascending in the never-null column `order`."""
     if count < 1:
         raise ValueError(f"count must be at least 1, got {count}")
-    if count == 1:
-        return [rows]
-    quantiles = F.percentile_approx(order, [part / count for part in range(1, count)], 100)
+    quantiles = F.percentile_approx(order, [(load + 1) / count for load in range(count)], 100)
     # As text, a time reaches Python and returns without passing through any time zone.
-    bounds = rows.agg(quantiles.cast("array<string>")).first()[0] or []
-    loads, rest = [], rows
-    for bound in bounds:
-        is_early = F.col(order) <= F.lit(bound).cast(rows.schema[order].dataType)
-        loads.append(rest.where(is_early))
-        rest = rest.where(~is_early)
-    return [*loads, rest]
+    last_values = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    kind = rows.schema[order].dataType
+    return sum(((F.col(order) > F.lit(last).cast(kind)).cast("int") for last in last_values[:-1]), F.lit(0))
+
+
+def cut_into_loads(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """The loads themselves. Every row is in exactly one."""
+    number = load_number(rows, order, count)
+    return [rows.where(number == load) for load in range(count)]

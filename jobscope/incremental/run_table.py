@@ -25,8 +25,8 @@ class RunTable:
     def apply(self, load: DataFrame) -> None:
         """Fold timeline rows into the table, correcting runs that gain a late period or a repair."""
         ending = F.struct("result_state", "termination_code", "run_duration_seconds").alias("ending")
-        self._periods.merge(load.select(*_PERIOD, "period_end_time", ending), _fold_periods)
-        self._runs.upsert(_assemble(self._periods.read(matching=load.select(*_RUN))))
+        periods = self._periods.merge(load.select(*_PERIOD, "period_end_time", ending), _fold_periods, by=_RUN)
+        self._runs.upsert(_assemble(periods))
 
     def read(self) -> DataFrame:
         return self._runs.read()

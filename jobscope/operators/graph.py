@@ -134,7 +134,7 @@ def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     links = edges.select(F.lit(True).alias("forward"), F.col("src").alias("sender"), F.col("dst").alias("node"))
     links = links.union(edges.select(F.lit(False), "dst", "src"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels = nodes.select(F.explode(F.lit([True, False])).alias("forward"), "node", _shuffled("node", seed).alias("label"))
+    labels = nodes.withColumn("forward", F.explode(F.lit([True, False]))).withColumn("label", _shuffled("node", seed))
     while True:
         # A node also listens to the node that it is labelled with, so labels travel ever farther per step.
         shortcuts = labels.select("forward", F.col("label.node").alias("sender"), "node")
@@ -166,7 +166,8 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     is_loop = F.col("src") == F.col("dst")
     on_cycle = strong_components(edges.where(~is_loop)).select("node").union(edges.where(is_loop).select("src"))
     blocked = hops_from_nearest(on_cycle.withColumn("origin", F.lit(0)), edges).select("node")
-    paths = _longest_paths(nodes.join(blocked, "node", "anti"), lookup_join(edges, blocked.toDF("dst"), ["dst"], "anti"))
+    acyclic_edges = lookup_join(edges, blocked.toDF("dst"), ["dst"], "anti")
+    paths = _longest_paths(nodes.join(blocked, "node", "anti"), acyclic_edges)
     return paths.select("dst", "length").union(blocked.select("node", F.lit(None))).toDF("node", "level")
 
 
@@ -180,9 +181,8 @@ def _longest_paths(nodes: DataFrame, acyclic_edges: DataFrame) -> DataFrame:
     previous_total, total = None, 0
     while total != previous_total:
         extended = lookup_join(single_steps.union(paths), paths.toDF("src", "lead", "start"), ["src"], "inner")
-        paths = save_step(
-            greatest_row(extended, ["dst"], (F.col("length") + F.col("lead")).alias("length"), F.col("start").alias("src"))
-        )
+        candidates = extended.selectExpr("dst", "length + lead AS length", "start AS src")
+        paths = save_step(greatest_row(candidates, ["dst"], "length", "src"))
         previous_total, total = total, paths.agg(F.sum("length")).first()[0]
     return paths
 

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from jobscope.operators.partitioning import shuffle_partitions
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -53,11 +53,17 @@ def look_back(
         keys, inputs = ["_all"], inputs | {"_all": F.lit(0)}
 
     sliced = _sorted_slices(rows.withColumns(inputs), [*keys, *order])
-    result = sliced.withColumns(_over_earlier(kinds, ["_slice", *keys], "_position"))
-    if sliced.rdd.getNumPartitions() > 1:
-        joined = result.join(F.broadcast(_carries(sliced, keys, kinds)), F.struct("_slice", *keys) == F.col("_into"), "left")
-        result = joined.withColumns(
-            {name: kind.continued(F.col(name), F.col(f"_carry.{name}")) for name, kind in kinds.items()}
+    within_slice = _over_earlier(kinds, [*keys, "_slice"], "_position")
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        result = sliced.withColumns(within_slice)
+    else:
+        carries = F.broadcast(_carries(sliced, keys, kinds))
+        result = (
+            sliced.repartitionById(slices, "_slice")
+            .withColumns(within_slice)
+            .join(carries, F.struct("_slice", *keys) == F.col("_into"), "left")
+            .withColumns({name: kind.continued(F.col(name), F.col(f"_carry.{name}")) for name, kind in kinds.items()})
         )
     return result.select(*rows.columns, *kinds).fillna(0, list(sums or ()))
 
@@ -73,10 +79,15 @@ def _carries(sliced: DataFrame, keys: Sequence[str], kinds: Mapping[str, _Summar
     Only the first key of a slice can have begun earlier, so there is at most one row per slice, however
     large the data. That is what makes the result safe to broadcast.
     """
-    parts = sliced.groupBy("_slice", *keys).agg(*[kind.of_slice(F.col(name)).alias(name) for name, kind in kinds.items()])
+    summaries = [kind.of_slice(F.col(name)).alias(name) for name, kind in kinds.items()]
     is_continued = F.row_number().over(Window.partitionBy(*keys).orderBy("_slice")) > 1
-    carried = parts.withColumns(_over_earlier(kinds, keys, "_slice") | {"_is_continued": is_continued})
-    return carried.where("_is_continued").select(F.struct("_slice", *keys).alias("_into"), F.struct(*kinds).alias("_carry"))
+    return (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*summaries)
+        .withColumns(_over_earlier(kinds, keys, "_slice") | {"_is_continued": is_continued})
+        .where("_is_continued")
+        .select(F.struct("_slice", *keys).alias("_into"), F.struct(*kinds).alias("_carry"))
+    )
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

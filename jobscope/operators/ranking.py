@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.operators.joins import shuffle_partitions
+from jobscope.operators.partitioning import shuffle_partitions
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], *columns: Column | str) -> DataFrame:

@@ -84,3 +84,8 @@ def missed_cron_runs(spark: SparkSession, data_dir: str, *, now: datetime = SNAP
     """How often each cron job was due in the last week, and how often it did not start."""
     sources = Sources.in_folder(spark, data_dir)
     return schedules.missed_cron_runs(sources.jobs, sources.timeline, now)
+
+
+def upcoming_cron_runs(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """When each cron job is next due, and how often in the coming week."""
+    return schedules.upcoming_cron_runs(Sources.in_folder(spark, data_dir).jobs, now)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.analytics import data_flow, table_use
+from jobscope.analytics import data_flow, governance, table_use
 from jobscope.analytics.lookups import DEFAULT_LOOKBACK_HOURS
 from jobscope.plans.defaults import SNAPSHOT_TIME
 from jobscope.sources import Sources
@@ -74,3 +74,20 @@ def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score of how much depends on each table."""
     return data_flow.table_importance(Sources.in_folder(spark, data_dir).lineage)
+
+
+def identity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that used tables under another identity than the one they were given."""
+    sources = Sources.in_folder(spark, data_dir)
+    return governance.identity_mismatches(sources.lineage, sources.jobs)
+
+
+def orphaned_tables(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Tables that are still read although no active job refreshes them."""
+    sources = Sources.in_folder(spark, data_dir)
+    return governance.orphaned_tables(sources.lineage, sources.jobs, now)
+
+
+def write_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that write the same table within minutes of each other."""
+    return governance.write_collisions(Sources.in_folder(spark, data_dir).lineage)

@@ -1,10 +1,13 @@
 """The text reports that the `requests` table asks for, each once."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.answering import reports, tools
+from jobscope.answering.facts import Facts
 from jobscope.answering.requests import distinct_calls
 from jobscope.plans.defaults import SNAPSHOT_TIME
 from jobscope.sources import Sources
@@ -12,54 +15,51 @@ from jobscope.sources import Sources
 
 def report_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id for each name that was asked about."""
-    sources = Sources.in_folder(spark, data_dir)
-    return reports.job_id_report(distinct_calls(sources.requests, tools.JOB_ID), sources.jobs).drop("found")
+    return _asked_reports(spark, data_dir, tools.JOB_ID, reports.job_id_report)
 
 
 def report_creator(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line on who made each job that was asked about."""
-    sources = Sources.in_folder(spark, data_dir)
-    return reports.creator_report(distinct_calls(sources.requests, tools.CREATOR), sources.jobs).drop("found")
+    return _asked_reports(spark, data_dir, tools.CREATOR, reports.creator_report)
 
 
 def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A description of the latest run of each job that was asked about."""
-    sources = Sources.in_folder(spark, data_dir)
-    return reports.status_report(distinct_calls(sources.requests, tools.STATUS), sources.timeline).drop("found")
+    return _asked_reports(spark, data_dir, tools.STATUS, reports.status_report)
 
 
 def report_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list of recent runs for each job and length that was asked for."""
-    sources = Sources.in_folder(spark, data_dir)
-    return reports.history_report(distinct_calls(sources.requests, tools.HISTORY), sources.timeline).drop("found")
+    return _asked_reports(spark, data_dir, tools.HISTORY, reports.history_report)
 
 
 def report_failed_jobs(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The list of failures, in numbered pieces, for each look-back that was asked for."""
-    sources = Sources.in_folder(spark, data_dir)
-    asked = distinct_calls(sources.requests, tools.FAILED_JOBS)
-    return reports.failure_pieces(asked, sources.timeline, sources.jobs, now).drop("found")
+    return _asked_reports(spark, data_dir, tools.FAILED_JOBS, partial(reports.failure_pieces, now=now))
 
 
 def report_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each job and time limit that was asked about."""
-    sources = Sources.in_folder(spark, data_dir)
-    return reports.sla_report(distinct_calls(sources.requests, tools.SLA), sources.timeline).drop("found")
+    return _asked_reports(spark, data_dir, tools.SLA, reports.sla_report)
 
 
 def report_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list of tasks for each job that was asked about."""
-    sources = Sources.in_folder(spark, data_dir)
-    return reports.tasks_report(distinct_calls(sources.requests, tools.TASKS), sources.tasks).drop("found")
+    return _asked_reports(spark, data_dir, tools.TASKS, reports.tasks_report)
 
 
 def report_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """A description of the trigger of each job that was asked about."""
-    sources = Sources.in_folder(spark, data_dir)
-    return reports.schedule_report(distinct_calls(sources.requests, tools.SCHEDULE), sources.jobs).drop("found")
+    return _asked_reports(spark, data_dir, tools.SCHEDULE, reports.schedule_report)
 
 
 def report_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of reads and writes, in numbered pieces, for each job that was asked about."""
+    return _asked_reports(spark, data_dir, tools.LINEAGE, reports.lineage_pieces)
+
+
+def _asked_reports(
+    spark: SparkSession, data_dir: str, tool: str, report: Callable[[DataFrame, Facts], DataFrame]
+) -> DataFrame:
     sources = Sources.in_folder(spark, data_dir)
-    return reports.lineage_pieces(distinct_calls(sources.requests, tools.LINEAGE), sources.lineage).drop("found")
+    return report(distinct_calls(sources.requests, tool), Facts(sources)).drop("found")

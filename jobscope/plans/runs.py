@@ -57,6 +57,11 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.failure_incidents(Sources.in_folder(spark, data_dir).timeline)
 
 
+def repair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each job's failed runs were tried again, and how often that helped."""
+    return failures.repair_outcomes(Sources.in_folder(spark, data_dir).timeline)
+
+
 def sla_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each job has kept the time limit that was last asked of it."""
     sources = Sources.in_folder(spark, data_dir)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from jobscope.analytics import lookups, views
 from jobscope.analytics.lookups import DEFAULT_LOOKBACK_HOURS
 from jobscope.answering import reports, tools
-from jobscope.answering.answers import AnswerStore, answer_questions
+from jobscope.answering.answers import run_questions
+from jobscope.answering.facts import Facts
 from jobscope.answering.requests import distinct_calls
 from jobscope.functions import states, text
 from jobscope.functions.times import lookback_cutoff
@@ -50,10 +51,8 @@ def delivered_answers(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, output: str | None = None
 ) -> DataFrame:
     """Store the answers, and return what each sender gets to see: one text per question, in arrival order."""
-    sources = Sources.in_folder(spark, data_dir)
-    store = AnswerStore(spark, output_folder(spark, output))
-    store.save(answer_questions(sources.questions, sources, now))
-    return store.answers.read().select("request_id", F.coalesce("answer", "error").alias("reply")).orderBy("request_id")
+    answers = run_questions(Sources.in_folder(spark, data_dir), output_folder(spark, output), now)
+    return answers.select("request_id", F.coalesce("answer", "error").alias("reply")).orderBy("request_id")
 
 
 def run_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,8 @@ def job_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def asked_job_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage events of every job whose lineage was asked for."""
     sources = Sources.in_folder(spark, data_dir)
-    return lookup_join(views.job_events(sources.lineage), distinct_calls(sources.requests, tools.LINEAGE), ["job_id"], "semi")
+    asked = distinct_calls(sources.requests, tools.LINEAGE)
+    return lookup_join(views.job_events(sources.lineage), asked, ["job_id"], "semi")
 
 
 def failed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def last_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def asked_run_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind every run history that was asked for."""
     sources = Sources.in_folder(spark, data_dir)
-    return reports.asked_history(distinct_calls(sources.requests, tools.HISTORY), sources.timeline)
+    return Facts(sources).history(distinct_calls(sources.requests, tools.HISTORY))
 
 
 def name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +192,9 @@ def schedule_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def displayed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timeline row with its values printed as in reports."""
     timeline = Sources.in_folder(spark, data_dir).timeline
-    return timeline.withColumns({field.name: text.display(F.col(field.name), field.dataType) for field in timeline.schema})
+    return timeline.withColumns(
+        {field.name: text.display(F.col(field.name), field.dataType) for field in timeline.schema}
+    )
 
 
 def task_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ class Sources:
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The Parquet files that arrive below `folder`, as a stream with the declared schema of `table`."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -5,6 +5,7 @@ of every key. A folder counts once Spark has placed its success marker, so a wri
 is never seen, and nothing is ever overwritten or removed.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobscope.operators.joins import lookup_join
+from jobscope.storage import files
 
 _VERSION = "_version"
 _IS_DELETED = "_is_deleted"
@@ -53,26 +55,35 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         rows = self.spark.read.parquet(*[commit.path for commit in commits])
         if matching is not None:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+            rows = lookup_join(rows, matching.distinct(), matching.columns, "semi")
         if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION), _IS_DELETED)
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
         return rows.where(~F.col(_IS_DELETED)).drop(_VERSION, _IS_DELETED)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | bool = False) -> None:
-        """Insert or update `rows`, which have unique keys. Rows that satisfy `delete_if` delete their key."""
+    def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | bool = False) -> DataFrame:
+        """Insert or update `rows`, which have unique keys. Rows that satisfy `delete_if` delete their key.
+
+        Returns `rows` as they were written, so that further use of them does not compute them again.
+        """
         commits = self._current_commits(version)
         if version is None:
             version = commits[-1].version + 1 if commits else 0
         if len(commits) >= self.compact_every:
             self._write(self.read(before=version), commits[-1].version, "snapshot", False)
-        self._write(rows, version, "changes", delete_if)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
-        """Upsert what `combine` makes of `rows` together with the stored rows that have the same keys."""
+        return self._write(rows, version, "changes", delete_if)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+        by: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Upsert what `combine` makes of `rows` and the stored rows that agree in the key, or its part `by`."""
         if self.exists(version):
-            rows = rows.unionByName(self.read(version, matching=rows.select(*self.keys)))
-        self.upsert(combine(rows), version)
+            rows = rows.unionByName(self.read(version, matching=rows.select(*(by or self.keys))))
+        return self.upsert(combine(rows), version)
 
     def replace_groups(self, rows: DataFrame, by: Sequence[str], version: int | None = None) -> None:
         """Make `rows` the only rows of every group that they touch; `by` is a part of the key."""
@@ -86,19 +97,18 @@ class KeyedTable:
         """Folders that current reads no longer open, for a retention job to expire."""
         return [commit.path for commit in sorted(set(self._commits()) - set(self._current_commits(None)))]
 
-    def _write(self, rows: DataFrame, version: int, kind: str, is_deleted: Column | bool) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, is_deleted: Column | bool) -> DataFrame:
         stamps = {_IS_DELETED: F.lit(is_deleted).eqNullSafe(True), _VERSION: F.lit(version).cast("long")}
-        writer = rows.withColumns(stamps).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+        rows.withColumns(stamps).write.options(**files.MARK_SUCCESS).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _commits(self) -> list[_Commit]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-*-*/_SUCCESS")
-        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
         commits = []
-        for marker in files.globStatus(markers) or []:
-            folder = marker.getPath().getParent()
-            version, kind, _ = folder.getName().split("-")
-            commits.append(_Commit(int(version), kind == "snapshot", folder.toString()))
+        for marker in files.glob(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
+            folder = posixpath.dirname(marker)
+            version, kind, _ = posixpath.basename(folder).split("-")
+            commits.append(_Commit(int(version), kind == "snapshot", folder))
         return sorted(commits)
 
     def _current_commits(self, before: int | None) -> list[_Commit]:

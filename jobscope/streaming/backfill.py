@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from jobscope.incremental.loads import cut_into_loads
+from jobscope.incremental.loads import load_number
 from jobscope.sources import Sources, read_stream
+from jobscope.storage import files
 from jobscope.streaming.job import StreamingJob
 
 _ARRIVAL_ORDER = {
@@ -19,15 +20,39 @@ def inbox(job: StreamingJob, table: str) -> str:
     return f"{job.folder}/inbox/{table}"
 
 
+def catch_up(job: StreamingJob) -> None:
+    """Resume the job from its checkpoint, process what is new in its inboxes, and stop."""
+    job.start(*[read_stream(job.spark, table, inbox(job, table)) for table in job.inputs]).awaitTermination()
+
+
 def backfill(job: StreamingJob, sources: Sources, batches: int = 3) -> DataFrame:
     """Deliver the job's whole input tables to it in `batches` batches, oldest first, and return its table.
 
-    The job stops after each batch and resumes from its checkpoint for the next.
+    History is delivered only once. Running this again finishes an interrupted backfill, or else just
+    catches up with the inboxes.
     """
-    pending = {table: cut_into_loads(sources.table(table), _ARRIVAL_ORDER[table], batches) for table in job.inputs}
-    while any(pending.values()):
-        for table, loads in pending.items():
+    waiting = {table: _stage(job, table, sources, batches) for table in job.inputs}
+    while True:
+        for table, loads in waiting.items():
             if loads:
-                loads.pop(0).write.mode("append").parquet(inbox(job, table))
-        job.start(*[read_stream(job.spark, table, inbox(job, table)) for table in job.inputs]).awaitTermination()
-    return job.read()
+                load = loads.pop(0)
+                files.move(job.spark, load, f"{inbox(job, table)}/history-{_number(load)}")
+        catch_up(job)
+        if not any(waiting.values()):
+            return job.read()
+
+
+def _stage(job: StreamingJob, table: str, sources: Sources, batches: int) -> list[str]:
+    """Cut a table into one folder per batch, unless that was done before; return those not yet delivered."""
+    staged = f"{job.folder}/staged/{table}"
+    if not files.glob(job.spark, f"{staged}/_SUCCESS"):
+        rows = sources.table(table)
+        # An empty file opens the inbox, so that the job creates its table even if there is no history.
+        rows.limit(0).write.mode("append").parquet(inbox(job, table))
+        numbered = rows.withColumn("load", load_number(rows, _ARRIVAL_ORDER[table], batches))
+        numbered.write.options(**files.MARK_SUCCESS).partitionBy("load").mode("append").parquet(staged)
+    return sorted(files.glob(job.spark, f"{staged}/load=*"), key=_number)
+
+
+def _number(load: str) -> int:
+    return int(load.rpartition("=")[2])

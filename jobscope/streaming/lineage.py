@@ -23,7 +23,9 @@ class LineageEdges(UpsertingJob):
     def _changes(self, lineage: DataFrame) -> DataFrame:
         days = views.job_events(lineage).select(*self.keys, "event_date").distinct()
         return days.groupBy(*self.keys).agg(
-            F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"), F.count("*").alias("days_seen")
+            F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"), F.count("*").alias(
+                "days_seen"
+            )
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobscope.answering.answers import AnswerStore, answer_questions
+from jobscope.answering.facts import StoredFacts
 from jobscope.functions.text import thread_or_default
 from jobscope.functions.times import floor_time, utc_now
 from jobscope.sources import Sources
@@ -20,6 +21,7 @@ class AnswerStream(StreamingJob):
 
     Each thread's job is kept in a table that never expires. A batch reads that table as it was before the
     batch, so one that is replayed after a crash gives the same answers. `clock` supplies each batch's "now".
+    The metadata tables are condensed once per instance; resume with a new instance to pick up newer data.
     """
 
     inputs = ("questions",)
@@ -29,7 +31,7 @@ class AnswerStream(StreamingJob):
         sources.metadata()
         self.store = AnswerStore(sources.spark, folder)
         self._memory = KeyedTable(sources.spark, f"{folder}/thread_memory", ["thread_id"])
-        self._sources = sources
+        self._facts = StoredFacts(sources)
         self._clock = clock
 
     def read(self) -> DataFrame:
@@ -40,7 +42,7 @@ class AnswerStream(StreamingJob):
 
     def _answer(self, questions: DataFrame, batch_id: int) -> None:
         memory = self._memory.read(before=batch_id) if self._memory.exists(before=batch_id) else None
-        answers = answer_questions(questions, self._sources, self._clock(), memory)
+        answers = answer_questions(questions, self._facts, self._clock(), memory)
         self.store.save(answers, batch_id)
         self._memory.upsert(answers.memory, batch_id)
 

@@ -19,7 +19,9 @@ class CurrentTasks(UpsertingJob):
         return super().read().drop("is_deleted")
 
     def _changes(self, tasks: DataFrame) -> DataFrame:
-        return views.newest_task_version(tasks, is_tombstone().alias("is_deleted"), dependency_text().alias("depends_on"))
+        return views.newest_task_version(
+            tasks, is_tombstone().alias("is_deleted"), dependency_text().alias("depends_on")
+        )
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         self.table.upsert(changes, batch_id, delete_if=F.col("is_deleted"))

@@ -83,8 +83,14 @@ class _Draw(random.Random):
         return self.choice([None, None, "default", "", "t", "T", f"short-{self.randrange(20)}"])
 
     def job(self) -> dict:
-        schedule = {"quartz_cron_expression": self.choice([None, "", "0 0 * * * ?"]), "timezone_id": self.choice([None, "UTC"])}
-        periodic = {"interval": self.choice([None, 0, -1, 1, 1, 24]), "units": self.choice([None, "HOURS", "HOURS", "DAYS"])}
+        schedule = {
+            "quartz_cron_expression": self.choice([None, "", "0 0 * * * ?"]),
+            "timezone_id": self.choice([None, "UTC"]),
+        }
+        periodic = {
+            "interval": self.choice([None, 0, -1, 1, 1, 24]),
+            "units": self.choice([None, "HOURS", "HOURS", "DAYS"]),
+        }
         return {
             "job_id": self.job_id(),
             "name": self.choice(NAMES),
@@ -93,7 +99,9 @@ class _Draw(random.Random):
             "delete_time": self.moment() if self.random() < 0.15 else None,
             "trigger_type": self.choice([None, "", "CRON", "PERIODIC", "PERIODIC"]),
             "paused": self.choice([None, False, False, True]),
-            "trigger": self.choice([None, {}, {"periodic": periodic}, *3 * [{"schedule": schedule, "periodic": periodic}]]),
+            "trigger": self.choice(
+                [None, {}, {"periodic": periodic}, *3 * [{"schedule": schedule, "periodic": periodic}]]
+            ),
         }
 
     def period(self) -> dict:
@@ -113,7 +121,9 @@ class _Draw(random.Random):
         return {
             "job_id": self.job_id(),
             "task_key": self.choice(TASK_KEYS),
-            "depends_on_keys": self.choice([None, *[self.choices([*TASK_KEYS, None, "z"], k=k) for k in (0, 0, 1, 1, 2)]]),
+            "depends_on_keys": self.choice(
+                [None, *[self.choices([*TASK_KEYS, None, "z"], k=k) for k in (0, 0, 1, 1, 2)]]
+            ),
             "change_time": ago(hours=self.choice([1, 2, 3, 4])),
             "delete_time": self.moment() if self.random() < 0.1 else None,
         }
@@ -151,7 +161,9 @@ class _Draw(random.Random):
         return {
             "request_id": number,
             "thread_id": self.thread(),
-            "question": text and text.format(id=self.job_id(), name=self.choice(NAMES), n=self.choice([-1, 0, 2, "024"])),
+            "question": text and text.format(
+                id=self.job_id(), name=self.choice(NAMES), n=self.choice([-1, 0, 2, "024"])
+            ),
             "asked_at": self.choice([None, *9 * [self.moment()]]),
         }
 

@@ -28,7 +28,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keeps small shuffles from merging into one partition, so that keys span tasks as they do at scale."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, unmerged):
         yield
 
 

@@ -67,7 +67,9 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_same_table(actual: pa.Table, connection: duckdb.DuckDBPyConnection, query: str) -> None:
     """The same columns, types and rows as `query` gives, in any row order."""
     expected = pa.table(connection.sql(query))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     found, wanted = [in_order(zip(*result.to_pydict().values())) for result in (actual, expected)]
     for got, want in zip(found, wanted):
         assert got == want or all(map(_close, got, want)), f"got {got}, expected {want}"

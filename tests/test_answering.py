@@ -1,10 +1,10 @@
 """Stored answers, transcripts, prose and multi-step answers. All conversations are made up for the tests."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from jobscope.answering.answers import AnswerStore, run_requests
 from jobscope.answering.compound import answer_in_steps
+from jobscope.answering.facts import Facts, StoredFacts
 from jobscope.answering.free_form import answer_in_prose
 from jobscope.answering.transcript import Transcript
 from jobscope.answering.understanding import understand
@@ -28,7 +28,9 @@ def estate(spark, **more) -> Sources:
     event = {"entity_type": "JOB", "entity_metadata": {"job_info": {"job_id": "1"}}, "event_date": NOW.date()}
     return sources_of(
         spark,
-        jobs=[{"job_id": key, "name": name, "creator_id": f"user{key}", "change_time": NOW} for key, name in NAMES.items()],
+        jobs=[
+            {"job_id": key, "name": name, "creator_id": f"user{key}", "change_time": NOW} for key, name in NAMES.items()
+        ],
         job_run_timeline=[
             period("1", 1, "SUCCEEDED", 100),
             period("1", 30, "FAILED", 20),
@@ -43,7 +45,9 @@ def estate(spark, **more) -> Sources:
 
 
 def questions_of(spark, *threads_and_texts: tuple[str | None, str | None]):
-    records = [{"request_id": i, "thread_id": thread, "question": text} for i, (thread, text) in enumerate(threads_and_texts)]
+    records = [
+        {"request_id": i, "thread_id": thread, "question": text} for i, (thread, text) in enumerate(threads_and_texts)
+    ]
     return table(spark, "questions", records)
 
 
@@ -56,6 +60,15 @@ def test_a_rerun_replaces_answers_and_lists(spark, tmp_path):
     assert rows(store.failure_lists.read(), "hours", "piece_no") == [(24, 0)]
 
 
+def test_stored_facts_read_the_timeline_only_for_long_histories(spark, awkward_folder):
+    sources = Sources.in_folder(spark, awkward_folder)
+    stored = StoredFacts(sources, history_length=3)
+    for n, reads_timeline in ((3, False), (4, True)):
+        asked = frame(spark, "job_id string, n int", [("1", n), ("10", 1)])
+        assert rows(stored.history(asked)) == rows(Facts(sources).history(asked))
+        assert any("job_run_timeline" in path for path in stored.history(asked).inputFiles()) == reads_timeline
+
+
 def test_a_transcript_takes_each_question_once(spark, tmp_path):
     history = table(spark, "transcript", 2 * [{"thread_id": "t", "turn": 6, "role": "user", "content": "earlier"}])
     questions = questions_of(spark, ("t", "one"), ("t", None))
@@ -78,9 +91,16 @@ def test_free_wordings_are_understood(spark):
         "WHO  set\u00a0job #12 up": {"tool": "job_creator", "job_id": "12"},
         "Who wrote the tasks in job 5?": {"tool": "job_creator", "job_id": "5"},
         "show the shedule of “status sync”": {"tool": "job_schedule", "job_name": "status sync"},
-        "Look up the job id for [dev a] failed_jobs_2 Thanks.": {"tool": "job_id_by_name", "job_name": "[dev a] failed_jobs_2"},
+        "Look up the job id for [dev a] failed_jobs_2 Thanks.": {
+            "tool": "job_id_by_name",
+            "job_name": "[dev a] failed_jobs_2",
+        },
         "what broke in the past 2 days?": {"tool": "failed_jobs", "hours": 48},
-        "was 123456789012345 done in under 5 minutes": {"tool": "job_sla", "job_id": "123456789012345", "expected_seconds": 300},
+        "was 123456789012345 done in under 5 minutes": {
+            "tool": "job_sla",
+            "job_id": "123456789012345",
+            "expected_seconds": 300,
+        },
         "previous 3 executions": {"tool": "job_run_history", "n": 3},
         "¿Cómo terminó job 9?": {"tool": "job_status", "job_id": "9"},
         "its steps?\n2024-01-30 10:00:00 ERROR who owns job 4, 9 seconds": {"tool": "job_task_list"},
@@ -89,7 +109,10 @@ def test_free_wordings_are_understood(spark):
         None: {},
     }
     read = understand(frame(spark, "question string", zip(expected)))
-    found = {row.question: {key: value for key, value in row.asDict().items() if value and key != "question"} for row in read.collect()}
+    found = {
+        row.question: {key: value for key, value in row.asDict().items() if value and key != "question"}
+        for row in read.collect()
+    }
     assert found == expected
 
 
@@ -101,7 +124,9 @@ def test_understanding_agrees_with_the_hand_labels(spark):
 
 
 def test_prose_answers_follow_the_thread(spark):
-    history = table(spark, "transcript", [{"thread_id": "t", "turn": 0, "role": "user", "content": 'about "nightly_load"'}])
+    history = table(
+        spark, "transcript", [{"thread_id": "t", "turn": 0, "role": "user", "content": 'about "nightly_load"'}]
+    )
     expected = {
         "is it still going?": "The latest run of job 1, at 2024-01-30 23:00:00, ended as SUCCEEDED after 100 seconds.",
         "how has it been doing": "Of the last 2 runs of job 1, 1 succeeded and 1 failed. "
@@ -111,7 +136,8 @@ def test_prose_answers_follow_the_thread(spark):
         "did it keep the deadline": "Which time limit should I check against?",
         "done within 10 minutes?": "Job 1 kept the limit of 600 seconds: "
         "its latest finished run took 100 seconds and ended as SUCCEEDED.",
-        "and job 2?": "Job 2 broke the limit of 600 seconds: its latest finished run took 700 seconds and ended as FAILED.",
+        "and job 2?": "Job 2 broke the limit of 600 seconds: "
+        "its latest finished run took 700 seconds and ended as FAILED.",
         'who made "adit"': 'No job is named "adit", so I took "audit". Job 3 was created by user3.',
         "how often does it start": "Job 3 has no schedule and runs only when started by hand.",
         "what broke?": "The last 24 h saw 3 failures in 2 jobs. "
@@ -121,7 +147,8 @@ def test_prose_answers_follow_the_thread(spark):
         'status of "nothing alike"': 'I could not find a job named "nothing alike".',
     }
     questions = questions_of(spark, *[("t", text) for text in expected], ("new", "status?"), (None, None))
-    answers = [answer for _, answer in rows(answer_in_prose(questions, history, estate(spark), NOW), "request_id", "answer")]
+    result = answer_in_prose(questions, history, Facts(estate(spark)), NOW)
+    answers = [answer for _, answer in rows(result, "request_id", "answer")]
     assert answers[:-2] == list(expected.values())
     assert answers[-2].startswith("Which job do you mean?") and answers[-1].startswith("I can look up")
 
@@ -138,7 +165,7 @@ def test_later_steps_use_earlier_results(spark):
         ("f", 'Status of "then; also?"'),
         ("g", None),
     )
-    steps = answer_in_steps(questions, estate(spark), NOW, max_steps=3)
+    steps = answer_in_steps(questions, Facts(estate(spark)), NOW, max_steps=3)
     assert rows(steps, "request_id", "step", "uses_step", "tool", "job_id", "status") == [
         (0, 1, None, "job_id_by_name", "2", "ok"),
         (0, 2, 1, "job_creator", "2", "ok"),

@@ -19,7 +19,9 @@ def test_help_lists_every_plan(capsys):
 def test_options_reach_the_plan(spark, awkward_folder, tmp_path):
     saved = str(tmp_path / "result")
     cli.main(["failed_jobs", awkward_folder, "--hours", "2", "--now", "2024-01-29T02:00", "--save", saved])
-    assert rows(spark.read.parquet(saved)) == rows(PLANS["failed_jobs"](spark, awkward_folder, now=ago(hours=46), hours=2))
+    assert rows(spark.read.parquet(saved)) == rows(
+        PLANS["failed_jobs"](spark, awkward_folder, now=ago(hours=46), hours=2)
+    )
 
 
 def test_a_result_is_printed(awkward_folder, capsys):

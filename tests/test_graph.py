@@ -58,7 +58,8 @@ def test_hops_through_a_hub_do_not_build_all_paths_across_it(spark, monkeypatch)
     sizes, save = [], graph.save_step
     monkeypatch.setattr(graph, "save_step", lambda step: sizes.append(step.count()) or save(step))
     seeds = frame(spark, "node int, origin string", [(1, "b"), (2, "a"), (159, "z")])
-    nearest = dict((node, rest) for node, *rest in rows(graph.hops_from_nearest(seeds, frame(spark, "src int, dst int", edges))))
+    result = graph.hops_from_nearest(seeds, frame(spark, "src int, dst int", edges))
+    nearest = {node: rest for node, *rest in rows(result)}
     assert (nearest[100], nearest[159], nearest[200]) == ([2, "a"], [0, "z"], [1, "z"])
     assert max(sizes) <= len(edges)
 
@@ -73,7 +74,9 @@ def test_connected_components(spark, steps):
 
 
 def test_strong_components(spark, steps):
-    rings_in_a_row = [edge for n in range(500, 515, 3) for edge in ((n, n + 1), (n + 1, n), (n + 1, n + 2), (n + 2, n + 3))]
+    rings_in_a_row = [
+        edge for n in range(500, 515, 3) for edge in ((n, n + 1), (n + 1, n), (n + 1, n + 2), (n + 2, n + 3))
+    ]
     edges = [*CHAIN, (110, 5), *rings_in_a_row, *random_edges(3, 40, 60)]
     result = graph.name_components(graph.strong_components(frame(spark, "src int, dst int", edges)))
     reach = {node: distances(edges, node) for node in nodes_of(edges)}

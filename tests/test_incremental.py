@@ -41,7 +41,7 @@ def test_a_load_that_stops_half_way_can_be_applied_again(spark, tmp_path, awkwar
     def fail_on_runs(self, *args, **kwargs):
         if self.path.endswith("runs"):
             raise OSError("stopped")
-        upsert(self, *args, **kwargs)
+        return upsert(self, *args, **kwargs)
 
     timeline, runs = Sources.in_folder(spark, awkward_folder).timeline, RunTable(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -66,7 +66,9 @@ def test_late_rows_rewrite_only_the_dates_that_they_affect(spark, tmp_path, awkw
 
 def test_active_jobs_are_estimated_from_small_sketches(spark, tmp_path):
     draw = random.Random(4)
-    days = {ago(days=age): ["", *map(str, draw.sample(range(60_000), draw.choice([3, 4000])))] for age in range(0, 60, 2)}
+    days = {
+        ago(days=age): ["", *map(str, draw.sample(range(60_000), draw.choice([3, 4000])))] for age in range(0, 60, 2)
+    }
     periods = [{"job_id": job, "run_id": "1", "period_start_time": day} for day, jobs in days.items() for job in jobs]
     active = ActiveJobs(spark, str(tmp_path / "sketches"))
     active.refresh(table(spark, "job_run_timeline", periods))
@@ -74,7 +76,9 @@ def test_active_jobs_are_estimated_from_small_sketches(spark, tmp_path):
     assert [row[:2] for row in estimates] == sorted((day.date(), len(jobs)) for day, jobs in days.items())
     for run_date, _, *counts in estimates:
         for count, span in zip(counts, (1, 7, 28)):
-            within = [jobs for day, jobs in days.items() if timedelta(0) <= run_date - day.date() < timedelta(days=span)]
+            within = [
+                jobs for day, jobs in days.items() if timedelta(0) <= run_date - day.date() < timedelta(days=span)
+            ]
             assert count == pytest.approx(len(set().union(*within)), rel=0.05)
     assert max(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 64_000
 

@@ -37,9 +37,13 @@ def test_the_router_agrees_with_held_out_labels(sources, tmp_path):
     assert result.groupby(result.question.fillna("").str.lower()).confidence.nunique().max() == 1
 
 
-@pytest.mark.parametrize(("early_labels", "expected"), [([], "none"), ([{"request_id": 1, "tool": "job_sla"}], "job_sla")])
+@pytest.mark.parametrize(
+    ("early_labels", "expected"), [([], "none"), ([{"request_id": 1, "tool": "job_sla"}], "job_sla")]
+)
 def test_the_router_ignores_the_labels_of_routed_questions(spark, tmp_path, early_labels, expected):
-    questions = table(spark, "questions", [{"request_id": 1, "question": "sla", "asked_at": LAST_WEEK}, {"request_id": 2}])
+    questions = table(
+        spark, "questions", [{"request_id": 1, "question": "sla", "asked_at": LAST_WEEK}, {"request_id": 2}]
+    )
     labels = table(spark, "question_labels", [*early_labels, {"request_id": 2, "tool": "job_status"}])
     assert rows(learn_and_route(questions, labels, NOW, str(tmp_path / "router")), "predicted_tool") == [(expected,)]
 
@@ -48,12 +52,19 @@ def test_failure_risk_ranks_held_out_runs(sources):
     predicted = predict_run_failure(sources.timeline, sources.jobs, LAST_WEEK)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability")
     assert evaluator.evaluate(predicted.withColumn("label", F.col("failed").cast("double"))) >= 0.7
-    assert predicted.where("failure_probability BETWEEN 0 AND 1 AND started_at >= '2024-01-24'").count() == predicted.count()
+    well_formed = predicted.where("failure_probability BETWEEN 0 AND 1 AND started_at >= '2024-01-24'")
+    assert well_formed.count() == predicted.count()
 
 
 def test_a_run_is_judged_only_by_what_came_before_it(spark):
     def failure(run_id, start, end):
-        return {"job_id": "1", "run_id": run_id, "result_state": "FAILED", "period_start_time": start, "period_end_time": end}
+        return {
+            "job_id": "1",
+            "run_id": run_id,
+            "result_state": "FAILED",
+            "period_start_time": start,
+            "period_end_time": end,
+        }
 
     periods = [
         failure("judged", NOW, ago(hours=5)),
@@ -98,7 +109,8 @@ def test_the_forecast_beats_a_constant_and_does_not_peek(sources):
     constant = starts.between(ago(days=14), LAST_WEEK, inclusive="left").sum() / 168
     assert list(forecast.hour_start) == [ago(hours=hours) for hours in range(168, 0, -1)]
     assert list(forecast.actual_runs) == [(starts.dt.floor("h") == hour).sum() for hour in forecast.hour_start]
-    assert (forecast.forecast_runs - forecast.actual_runs).abs().sum() <= 0.7 * (constant - forecast.actual_runs).abs().sum()
+    error = (forecast.forecast_runs - forecast.actual_runs).abs().sum()
+    assert error <= 0.7 * (constant - forecast.actual_runs).abs().sum()
     blind = forecast_hourly_runs(before(sources.timeline, LAST_WEEK), LAST_WEEK).orderBy("hour_start").toPandas()
     assert list(blind.forecast_runs) == pytest.approx(list(forecast.forecast_runs))
 
@@ -109,4 +121,7 @@ def test_a_single_run_is_enough_for_every_model(spark):
     assert rows(predict_run_failure(timeline, table(spark, "jobs", []), LAST_WEEK), "failure_probability") == [(0.5,)]
     assert rows(cluster_jobs(timeline)) == [("1", 1, 0.0, 9.0, 0)]
     assert 9 < learn_sla_limits(timeline, NOW).first().limit_seconds < 30
-    assert rows(forecast_hourly_runs(timeline, LAST_WEEK), "forecast_runs", "actual_runs") == [*167 * [(0.0, 0)], (0.0, 1)]
+    assert rows(forecast_hourly_runs(timeline, LAST_WEEK), "forecast_runs", "actual_runs") == [
+        *167 * [(0.0, 0)],
+        (0.0, 1),
+    ]

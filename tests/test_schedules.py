@@ -5,7 +5,7 @@ import re
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from jobscope.analytics.schedules import missed_cron_runs
+from jobscope.analytics.schedules import missed_cron_runs, upcoming_cron_runs
 from jobscope.sources import Sources
 from tests.support import NOW, ago, duckdb_over, in_order, rows, sample_folder, table
 
@@ -48,17 +48,32 @@ def cron_job(job_id, cron, zone, edited=datetime(2020, 1, 1), **more) -> dict:
 
 def check(spark, schedules, starts, now):
     jobs = table(spark, "jobs", [cron_job(i, *schedule) for i, schedule in enumerate(schedules)])
-    periods = [{"job_id": str(i), "run_id": "1", "period_start_time": at} for i in range(len(schedules)) for at in starts]
+    periods = [
+        {"job_id": str(i), "run_id": "1", "period_start_time": at} for i in range(len(schedules)) for at in starts
+    ]
     result = missed_cron_runs(jobs, table(spark, "job_run_timeline", periods), now)
-    assert rows(result) == in_order((str(i), *expected_counts(*schedule, starts, now)) for i, schedule in enumerate(schedules))
+    assert rows(result) == in_order(
+        (str(i), *expected_counts(*schedule, starts, now)) for i, schedule in enumerate(schedules)
+    )
 
 
 def test_due_and_missed_times(spark):
-    crons = ["0 0 12 * * ?", "30 5,55 */5 ? * MON-FRI", "10/20 0-3 12 25-29 1 2,THU *", "0 0 0 L * ?", "0 0 12 * * SUN/3 2023"]
+    crons = [
+        "0 0 12 * * ?",
+        "30 5,55 */5 ? * MON-FRI",
+        "10/20 0-3 12 25-29 1 2,THU *",
+        "0 0 0 L * ?",
+        "0 0 12 * * SUN/3 2023",
+    ]
     zones = ["UTC", "Asia/Kathmandu", "Pacific/Kiritimati", "America/Los_Angeles"]
     schedules = [(cron, zone, ago(days=400)) for cron in crons for zone in zones]
     schedules += [("* * 12 * * ?", "UTC", ago(hours=36, seconds=-1.5)), ("0 0 12 * * ? */2", "UTC", ago(hours=36))]
-    starts = [ago(hours=12), ago(hours=36, minutes=-10), ago(hours=60, minutes=-10, microseconds=1), ago(hours=84, seconds=1)]
+    starts = [
+        ago(hours=12),
+        ago(hours=36, minutes=-10),
+        ago(hours=60, minutes=-10, microseconds=1),
+        ago(hours=84, seconds=1),
+    ]
     check(spark, schedules, starts, NOW)
 
 
@@ -70,25 +85,57 @@ def test_daylight_saving_skips_and_repeats_local_times(spark):
 
 def test_unreadable_schedules_have_no_counts(spark):
     crons = [None, "", "0 0 * * *", "0 0 0 * * ? * *", "0  0 0 * * ?", "0 0 0 * * ? ", "0 0 0 * * 1\n", "60 0 0 * * ?"]
-    crons += ["0 0 5-2 * * ?", "0 0/0 0 * * ?", "0 0 0 0 * ?", "0 0 0 * JAN ?", "0 0 0 ? * mon", "0 0 0 ? * 6#3", "0 0 L * * ?"]
-    crons += ["0 1,,2 0 * * ?", "0 1-5/2 0 * * ?", "0 *,1 0 * * ?", "0 -1 0 * * ?", "0 99999999999 0 * * ?", "0 0 MON * * ?"]
+    crons += [
+        "0 0 5-2 * * ?",
+        "0 0/0 0 * * ?",
+        "0 0 0 0 * ?",
+        "0 0 0 * JAN ?",
+        "0 0 0 ? * mon",
+        "0 0 0 ? * 6#3",
+        "0 0 L * * ?",
+    ]
+    crons += [
+        "0 1,,2 0 * * ?",
+        "0 1-5/2 0 * * ?",
+        "0 *,1 0 * * ?",
+        "0 -1 0 * * ?",
+        "0 99999999999 0 * * ?",
+        "0 0 MON * * ?",
+    ]
     schedules = [(cron, "UTC") for cron in crons]
-    schedules += [("0 0 0 * * ?", zone) for zone in (None, "", "PST", "+01:00", "GMT+1", "europe/berlin", "Mars/Olympus")]
+    schedules += [
+        ("0 0 0 * * ?", zone) for zone in (None, "", "PST", "+01:00", "GMT+1", "europe/berlin", "Mars/Olympus")
+    ]
     jobs = table(spark, "jobs", [cron_job(i, *schedule) for i, schedule in enumerate(schedules)])
     result = missed_cron_runs(jobs, table(spark, "job_run_timeline", []), NOW)
     assert rows(result) == in_order((str(i), False, None, None, None) for i in range(len(schedules)))
 
 
 def test_only_active_cron_jobs_are_checked(spark):
-    variants = {"active": {}, "paused": {"paused": True}, "deleted": {"delete_time": NOW}, "manual": {"trigger_type": ""}}
+    variants = {
+        "active": {},
+        "paused": {"paused": True},
+        "deleted": {"delete_time": NOW},
+        "manual": {"trigger_type": ""},
+    }
     jobs = table(spark, "jobs", [cron_job(name, "0 0 0 * * ?", "UTC", NOW, **more) for name, more in variants.items()])
     assert rows(missed_cron_runs(jobs, table(spark, "job_run_timeline", []), NOW)) == [("active", True, 0, 0, None)]
 
 
+def test_upcoming_runs(spark):
+    schedules = [("month end", "0 0 18 L * ?", "Asia/Tokyo"), ("weekdays", "0 30 0 ? * MON-FRI", "Europe/Berlin")]
+    jobs = table(spark, "jobs", [cron_job(*schedule) for schedule in [*schedules, ("summer", "0 0 0 * 7 ?", "UTC")]])
+    assert rows(upcoming_cron_runs(jobs, NOW)) == [
+        ("month end", datetime(2024, 1, 31, 9), 1),
+        ("weekdays", datetime(2024, 1, 31, 23, 30), 5),
+    ]
+
+
 def test_sample_schedules(spark):
     folder = sample_folder("sf0.01")
     active = duckdb_over(folder).sql("""
-        SELECT job_id, "trigger".schedule.quartz_cron_expression AS cron, "trigger".schedule.timezone_id AS tz, change_time,
+        SELECT job_id, "trigger".schedule.quartz_cron_expression AS cron,
+               "trigger".schedule.timezone_id AS tz, change_time,
                (SELECT coalesce(list(period_start_time), []) FROM job_run_timeline t WHERE t.job_id = jobs.job_id)
         FROM jobs
         QUALIFY delete_time IS NULL AND trigger_type = 'CRON' AND paused IS NOT TRUE AND 1 = row_number() OVER (

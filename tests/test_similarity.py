@@ -25,7 +25,9 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def closest(text: str, known) -> tuple[int, str] | None:
-    measured = [(edit_distance(text.lower(), other.lower()), other) for other in known if abs(len(text) - len(other)) <= 2]
+    measured = [
+        (edit_distance(text.lower(), other.lower()), other) for other in known if abs(len(text) - len(other)) <= 2
+    ]
     return min((match for match in measured if match[0] <= 2), default=None)
 
 
@@ -47,7 +49,9 @@ def test_similar_sets_finds_exactly_the_qualifying_pairs(spark, threshold):
 
 def test_items_that_every_set_has_bring_no_candidates(spark, monkeypatch):
     candidates, count_shared = [], similarity._count_shared
-    monkeypatch.setattr(similarity, "_count_shared", lambda met, items: candidates.append(met) or count_shared(met, items))
+    monkeypatch.setattr(
+        similarity, "_count_shared", lambda met, items: candidates.append(met) or count_shared(met, items)
+    )
     sets = {key: {"calendar", "audit", "rates", f"own {key}"} for key in range(200)}
     assert similarity.similar_sets(items_frame(spark, sets), 0.7).isEmpty()
     assert candidates[0].isEmpty()
@@ -71,9 +75,10 @@ def test_nearest_texts_misses_nothing_within_two_edits(spark):
 
 def test_suggestions_for_the_sample_requests(spark):
     sources = Sources.in_folder(spark, sample_folder("sf0.01"))
-    ids = dict(rows(views.name_directory(sources.jobs), "job_name", "job_id"))
+    directory = views.name_directory(sources.jobs)
+    ids = dict(rows(directory, "job_name", "job_id"))
     expected = []
     for name in {name for (name,) in rows(sources.requests, "job_name") if name and name not in ids}:
         distance, suggestion = closest(name, ids) or (None, None)
         expected.append((name, suggestion, distance, ids.get(suggestion)))
-    assert rows(suggest_job_names(sources.requests, sources.jobs)) == in_order(expected)
+    assert rows(suggest_job_names(sources.requests, directory)) == in_order(expected)

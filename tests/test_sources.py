@@ -43,7 +43,9 @@ def test_unknown_and_unbound_tables_are_refused(spark):
 
 def test_zoned_times_narrow_integers_and_a_missing_thread_are_accepted(spark):
     asked_at = datetime(2023, 11, 5, 4, 15, 0, 123456)
-    questions = frame(spark, "request_id int, question string, asked_at timestamp", [(1, "", asked_at.replace(tzinfo=UTC))])
+    questions = frame(
+        spark, "request_id int, question string, asked_at timestamp", [(1, "", asked_at.replace(tzinfo=UTC))]
+    )
     bound = Sources(spark, questions=questions).questions
     assert dict(bound.dtypes)["request_id"] == "bigint"
     assert rows(bound, "asked_at", "thread_id") == [(asked_at, None)]
@@ -51,7 +53,13 @@ def test_zoned_times_narrow_integers_and_a_missing_thread_are_accepted(spark):
 
 def test_profile_counts_nulls_empties_and_repeats(spark):
     ddl = "`odd.name` string, keys array<string>, parent struct<child: int>"
-    values = [("", [], None), ("", [], None), ("", [], {"child": None}), (" ", [None], {"child": 0}), (None, None, None)]
+    values = [
+        ("", [], None),
+        ("", [], None),
+        ("", [], {"child": None}),
+        (" ", [None], {"child": 0}),
+        (None, None, None),
+    ]
     assert rows(profile_tables({"t": frame(spark, ddl, values), "empty": frame(spark, "a int", [])})) == [
         ("empty", "a", 0, 0, 0, 0),
         ("t", "keys", 5, 1, 1, 3),
@@ -74,7 +82,10 @@ def strict_verdicts(body: str | None) -> list[tuple]:
         return [(0, "bad_body", None, None)]
     verdicts = []
     for number, record in enumerate(inputs, 1):
-        question, thread = (record.get("question"), record.get("thread_id")) if isinstance(record, dict) else (None, None)
+        question, thread = (record.get("question"), record.get("thread_id")) if isinstance(record, dict) else (
+            None,
+            None,
+        )
         if isinstance(question, str) and isinstance(thread, str | None):
             verdicts.append((number, "ok", question, "default" if thread is None else thread))
         else:
@@ -83,11 +94,17 @@ def strict_verdicts(body: str | None) -> list[tuple]:
 
 
 def calls_of(spark, bodies):
-    return table(spark, "endpoint_calls", [{"call_id": i, "received_at": NOW, "body": body} for i, body in enumerate(bodies)])
+    return table(
+        spark, "endpoint_calls", [{"call_id": i, "received_at": NOW, "body": body} for i, body in enumerate(bodies)]
+    )
 
 
 def assert_parsed_strictly(calls):
-    expected = [(call_id, *verdict) for call_id, body in set(rows(calls, "call_id", "body")) for verdict in strict_verdicts(body)]
+    expected = [
+        (call_id, *verdict)
+        for call_id, body in set(rows(calls, "call_id", "body"))
+        for verdict in strict_verdicts(body)
+    ]
     assert rows(parse_calls(calls), "call_id", "record_no", "verdict", "question", "thread_id") == in_order(expected)
 
 
@@ -97,8 +114,19 @@ def test_endpoint_bodies_are_parsed_strictly(spark):
     bodies = [
         *[None, "", " ", "null", "7", '"text"', "[]", "{}", f"[{good}]", f" \n{good}\t", good[:-1], good[:-5]],
         *[good + tail for tail in ("x", "]", good, "," + good, ',{"end":true}', ',{"end":true}]', ',{"end', '"')],
-        *[good.replace('"', "'"), good.replace('"q"', "NaN"), good.replace('"q"', "01"), good.replace("q\"}", 'a\nb"}')],
-        *['{"inputs": null}', '{"inputs": "[]"}', '{"inputs": {"question": "q"}}', '{"Inputs": []}', '{"inputs": [1,]}'],
+        *[
+            good.replace('"', "'"),
+            good.replace('"q"', "NaN"),
+            good.replace('"q"', "01"),
+            good.replace("q\"}", 'a\nb"}'),
+        ],
+        *[
+            '{"inputs": null}',
+            '{"inputs": "[]"}',
+            '{"inputs": {"question": "q"}}',
+            '{"Inputs": []}',
+            '{"inputs": [1,]}',
+        ],
         '{"_inputs": [], "end": true}',
         '{"inputs": 5, "inputs": [{"question": 1, "question": "last"}, {"question": "first", "question": null}]}',
         '{"inputs": [{"question": "q"}], "inputs": 5}',

@@ -8,6 +8,8 @@ import pytest
 
 from jobscope.plans.catalog import PLANS, sql_definition
 from jobscope.sources import Sources, read_stream
+from jobscope.streaming import backfill
+from jobscope.streaming.backfill import catch_up, inbox
 from jobscope.streaming.lineage import FailedRunWrites, LineageEdges
 from jobscope.streaming.questions import AnswerStream, ThreadSessions
 from jobscope.streaming.runs import FailureWindows, RunAlerts, StatusBoard
@@ -28,13 +30,12 @@ JOBS = {
 
 
 def deliver(job, name: str, records: list[dict]) -> None:
-    inbox = Path(job.folder, "inbox", name)
-    inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-
-
-def catch_up(job) -> None:
-    job.start(*[read_stream(job.spark, name, f"{job.folder}/inbox/{name}") for name in job.inputs]).awaitTermination()
+    folder = Path(inbox(job, name))
+    folder.mkdir(parents=True, exist_ok=True)
+    # The stream skips names with a leading dot, so it never sees a file that is half written.
+    hidden = folder / ".incoming"
+    pq.write_table(arrow_table(name, records), hidden)
+    hidden.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def forget_commit(job, batch_id: int) -> None:
@@ -62,10 +63,27 @@ def test_late_rows_and_a_replayed_batch_change_nothing(spark, many_partitions, t
     assert_same_table(restarted.read().toArrow(), duckdb_over(awkward_folder), sql_definition(PLANS[plan]))
 
 
+def test_an_interrupted_backfill_resumes_and_a_finished_one_only_catches_up(
+    spark, tmp_path, awkward_folder, monkeypatch
+):
+    def stop_after_one_batch(job):
+        catch_up(job)
+        raise OSError("stopped")
+
+    job, sources = ThreadSessions(spark, str(tmp_path)), Sources.in_folder(spark, awkward_folder)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(backfill, "catch_up", stop_after_one_batch)
+        backfill.backfill(job, sources)
+    finished = backfill.backfill(job, sources)
+    assert_same_table(finished.toArrow(), duckdb_over(awkward_folder), sql_definition(PLANS["stream_thread_sessions"]))
+    deliver(job, "questions", [{"request_id": 9000, "thread_id": "zz", "asked_at": NOW}])
+    assert rows(backfill.backfill(job, sources)) == [*rows(finished), ("zz", NOW, NOW, 1)]
+
+
 def test_a_late_question_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     job = ThreadSessions(spark, str(tmp_path))
     deliver(job, "questions", [{"request_id": 1, "asked_at": ago(minutes=60)}, {"request_id": 2, "asked_at": NOW}])
-    query = job.start(read_stream(spark, "questions", f"{tmp_path}/inbox/questions", 1), processingTime="0 seconds")
+    query = job.start(read_stream(spark, "questions", inbox(job, "questions"), 1), processingTime="0 seconds")
     try:
         query.processAllAvailable()
         assert job.read().count() == 2
