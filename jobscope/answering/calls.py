@@ -1,19 +1,26 @@
 """Sharing work between requests: however many make the same call, it is looked up once."""
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.answering import tools
+from jobscope.answering.facts import Facts
 from jobscope.operators.joins import lookup_join
 from jobscope.storage import save_step
 
+# Turns the distinct arguments of one lookup into text.
+Reporter = Callable[[DataFrame, Facts], DataFrame]
+
 _ALL_ARGUMENTS = sorted({argument for arguments in tools.ARGUMENTS.values() for argument in arguments})
 
 
 def with_call(prepared: DataFrame) -> DataFrame:
-    """Add `call`: the lookup to run for a valid request, with only the arguments that it takes.
+    """Save the requests with `call`: the lookup to run for a valid one, with only the arguments that it takes.
 
     A request whose job is given by a name that matches nothing becomes a lookup of that name, which says so.
     """
@@ -25,16 +32,23 @@ def with_call(prepared: DataFrame) -> DataFrame:
         return F.when(tool.isin(takers), F.col(argument)).alias(argument)
 
     call = F.struct(tool.alias("tool"), *map(if_taken, _ALL_ARGUMENTS))
-    return prepared.withColumn("call", F.when(F.isnull("fault"), call))
+    return save_step(prepared.withColumn("call", F.when(F.isnull("fault"), call)))
 
 
-def by_tool(calling: DataFrame) -> dict[str, DataFrame]:
-    """The distinct arguments with which each lookup is called."""
+def report(calling: DataFrame, reporters: Mapping[str, Reporter], facts: Facts) -> dict[str, DataFrame]:
+    """Each lookup's reports on its distinct calls. The lookups are independent, so their jobs run side by side."""
     made = save_step(calling.where(F.isnotnull("call")).select("call.*").distinct())
-    return {tool: made.where(F.col("tool") == tool).select(*arguments) for tool, arguments in tools.ARGUMENTS.items()}
+
+    @inheritable_thread_target(calling.sparkSession)
+    def report_for(tool: str) -> DataFrame:
+        asked = made.where(F.col("tool") == tool).select(*tools.ARGUMENTS[tool])
+        return save_step(reporters[tool](asked, facts))
+
+    with ThreadPoolExecutor(len(reporters)) as pool:
+        return dict(zip(reporters, pool.map(report_for, reporters)))
 
 
-def with_reports(calling: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+def with_reports(calling: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
     """Add the `report` and `status` of each request's call, given every lookup's reports."""
     tagged = [report.withColumn("tool", F.lit(tool)) for tool, report in reports.items()]
     by_call = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).select(

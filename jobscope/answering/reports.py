@@ -6,12 +6,14 @@ is the heading, and the pieces joined by newlines are the report.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import lookups, views
-from jobscope.answering import wording
+from jobscope.answering import tools, wording
+from jobscope.answering.calls import Reporter
 from jobscope.answering.facts import Facts
 from jobscope.functions.states import duration_or_zero, has_result, keeps_limit
 from jobscope.functions.text import fill, first_non_blank
@@ -23,6 +25,21 @@ from jobscope.operators.ordered import look_back, number_rows
 _BLOCK_ROWS = 1000
 
 
+def reporters(now: datetime) -> dict[str, Reporter]:
+    """The report of each lookup."""
+    return {
+        tools.JOB_ID: job_id_report,
+        tools.CREATOR: creator_report,
+        tools.STATUS: status_report,
+        tools.HISTORY: history_report,
+        tools.FAILED_JOBS: partial(failure_pieces, now=now),
+        tools.SLA: sla_report,
+        tools.TASKS: tasks_report,
+        tools.SCHEDULE: schedule_report,
+        tools.LINEAGE: lineage_pieces,
+    }
+
+
 def job_id_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_name, the id of the job that bears it."""
     return report_on(asked, facts.directory, fill(wording.JOB_ID, facts.directory), wording.NO_JOB_WITH_NAME)

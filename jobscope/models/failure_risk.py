@@ -39,7 +39,9 @@ def predict_run_failure(timeline: DataFrame, jobs: DataFrame, cutoff: datetime)
     else:
         # With only one kind of result there is nothing to learn but the overall rate.
         probability = F.lit((failures + 1) / (examples + 2))
-    return later.select("job_id", "run_id", "started_at", "failed", probability.alias("failure_probability"))
+    return later.select(
+        "job_id", "run_id", "started_at", "failed", F.round(probability, 6).alias("failure_probability")
+    )
 
 
 def run_features(timeline: DataFrame, jobs: DataFrame) -> DataFrame:

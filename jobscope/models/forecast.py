@@ -9,27 +9,30 @@ from jobscope.analytics import views
 from jobscope.functions.times import HOUR, floor_time, instant, whole_seconds
 from jobscope.storage import save_step
 
-_DAY_HOURS = 24
-_WEEK_HOURS = 7 * _DAY_HOURS
+_WEEK_HOURS = 7 * 24
 
 
 def forecast_hourly_runs(timeline: DataFrame, start: datetime, decay: float = 0.85) -> DataFrame:
     """(hour_start, forecast_runs, actual_runs) for the 168 hours from the clock hour of `start`.
 
     Schedules repeat weekly, so an hour's forecast is the mean of the same hour in the weeks before `start`,
-    each week weighing `decay` times the one after it. Hours before the first recorded run are no evidence
-    of idleness and are left out; an hour of the week that was never observed gets the overall mean.
+    each week weighing `decay` times the one after it. Hours before the first run and weeks without any run
+    are gaps in the record and are left out. An hour of the week that was never observed gets the overall mean.
     """
     origin = floor_time(instant(start), HOUR)
-    offset = F.col("offset")
+    offset, runs = F.col("offset"), F.zeroifnull("runs")
     hours_after_origin = whole_seconds(origin, floor_time(F.col("started_at"), HOUR)) / HOUR.total_seconds()
     starts = views.runs(timeline).select(hours_after_origin.cast("long").alias("offset"))
     hourly = save_step(starts.groupBy("offset").agg(F.count("*").alias("runs")))
-    history_hours, past_runs = hourly.where(offset < 0).agg(F.zeroifnull(-F.min(offset)), F.sum("runs")).first()
+    past = hourly.where(offset < 0)
+    history_hours, past_runs = past.agg(F.zeroifnull(-F.min(offset)), F.sum("runs")).first()
     overall_mean = past_runs / history_hours if history_hours else 0.0
-    calendar = timeline.sparkSession.range(-history_hours, _WEEK_HOURS).toDF("offset")
-    runs = F.zeroifnull("runs")
-    weight = F.when(offset < 0, F.pow(decay, F.floor((-offset - 1) / _WEEK_HOURS)))
+
+    week = F.floor(offset / _WEEK_HOURS)
+    recorded_weeks = past.select((week * _WEEK_HOURS).alias("offset")).distinct()
+    observed = recorded_weeks.select(F.explode(F.sequence(offset, offset + _WEEK_HOURS - 1)).alias("offset"))
+    calendar = observed.where(offset >= -history_hours).union(timeline.sparkSession.range(_WEEK_HOURS))
+    weight = F.when(offset < 0, F.pow(decay, -week))
     return (
         calendar.join(hourly, "offset", "left")
         .groupBy((origin + F.lit(HOUR) * F.pmod(offset, F.lit(_WEEK_HOURS))).alias("hour_start"))

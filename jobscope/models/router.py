@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobscope.answering.tagging import QUOTED
 from jobscope.functions.times import instant
+from jobscope.operators.partitioning import spread
 from jobscope.storage import save_step
 
 NO_TOOL = "none"
@@ -29,11 +30,12 @@ def train_router(examples: DataFrame) -> PipelineModel:
 
 def route(model: PipelineModel, questions: DataFrame) -> DataFrame:
     """(request_id, predicted_tool, confidence) for every question."""
-    labels = F.lit(model.stages[0].labels)
-    return model.transform(_with_features(questions)).select(
+    indexer, classifier = model.stages
+    # Recent questions lie in a few input files, so the work on them is dealt out first.
+    return classifier.transform(_with_features(spread(questions, "request_id"))).select(
         "request_id",
-        F.get(labels, F.col("prediction").cast("int")).alias("predicted_tool"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_tool"),
+        F.round(F.array_max(vector_to_array("probability")), 4).alias("confidence"),
     )
 
 

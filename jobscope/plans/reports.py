@@ -1,12 +1,12 @@
 """The text reports that the `requests` table asks for, each once."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.answering import reports, tools
+from jobscope.answering.calls import Reporter
 from jobscope.answering.facts import Facts
 from jobscope.answering.requests import distinct_calls
 from jobscope.plans.defaults import SNAPSHOT_TIME
@@ -58,8 +58,6 @@ def report_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _asked_reports(spark, data_dir, tools.LINEAGE, reports.lineage_pieces)
 
 
-def _asked_reports(
-    spark: SparkSession, data_dir: str, tool: str, report: Callable[[DataFrame, Facts], DataFrame]
-) -> DataFrame:
+def _asked_reports(spark: SparkSession, data_dir: str, tool: str, report: Reporter) -> DataFrame:
     sources = Sources.in_folder(spark, data_dir)
     return report(distinct_calls(sources.requests, tool), Facts(sources)).drop("found")

@@ -1,3 +1,6 @@
-SELECT request_id, coalesce(r.hours, 24) AS hours, TIMESTAMP '2024-01-31' - to_hours(coalesce(r.hours, 24)) AS cutoff
-FROM requests r
-WHERE tool = 'failed_jobs'
+SELECT request_id, hours,
+       least(
+           greatest(TIMESTAMP '2024-01-31' - to_hours(hours), TIMESTAMP '0001-01-01'),
+           TIMESTAMP '9999-12-31 23:59:59.999999'
+       ) AS cutoff
+FROM (SELECT request_id, coalesce(hours, 24) AS hours FROM requests WHERE tool = 'failed_jobs')

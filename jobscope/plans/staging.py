@@ -12,7 +12,7 @@ from jobscope.answering.answers import run_questions
 from jobscope.answering.facts import Facts
 from jobscope.answering.requests import distinct_calls
 from jobscope.functions import states, text
-from jobscope.functions.times import lookback_cutoff
+from jobscope.functions.times import instant, lookback_cutoff
 from jobscope.operators.joins import lookup_join
 from jobscope.operators.ordered import number_rows
 from jobscope.plans.defaults import SLA_SECONDS, SNAPSHOT_TIME, output_folder
@@ -151,10 +151,11 @@ def name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_cutoffs(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """How far back each request for failures reaches."""
+    """How far back each request for failures reaches, within the years 1 to 9999."""
     asked = Sources.in_folder(spark, data_dir).requests.where(F.col("tool") == tools.FAILED_JOBS)
     hours = F.coalesce("hours", F.lit(DEFAULT_LOOKBACK_HOURS))
-    return asked.select("request_id", hours.alias("hours"), lookback_cutoff(now, hours).alias("cutoff"))
+    cutoff = F.least(F.greatest(lookback_cutoff(now, hours), instant(datetime.min)), instant(datetime.max))
+    return asked.select("request_id", hours.alias("hours"), cutoff.alias("cutoff"))
 
 
 def version_creators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,7 +152,7 @@ class _Draw(random.Random):
             "job_id": self.choice([None, "", self.job_id(), self.job_id()]),
             "job_name": self.choice([None, None, None, self.choice(NAMES), self.choice(NAMES), "no such job"]),
             "n": self.choice([None, -1, 0, 1, 3, 2_147_483_647]),
-            "hours": self.choice([None, -2, -1, 0, 1, 24, 100_000]),
+            "hours": self.choice([None, -2, -1, 0, 1, 24, 2_147_483_647, -2_147_483_647]),
             "expected_seconds": self.choice([None, -1, 0, 400]),
         }
 

@@ -115,6 +115,14 @@ def test_the_forecast_beats_a_constant_and_does_not_peek(sources):
     assert list(blind.forecast_runs) == pytest.approx(list(forecast.forecast_runs))
 
 
+def test_a_stray_old_run_does_not_drag_the_forecast_down(spark):
+    starts = [ago(days=7), ago(days=14), ago(days=5000)]
+    timeline = table(
+        spark, "job_run_timeline", [{"job_id": "1", "run_id": str(at), "period_start_time": at} for at in starts]
+    )
+    assert rows(forecast_hourly_runs(timeline, NOW))[0] == (NOW, pytest.approx(1), 0)
+
+
 def test_a_single_run_is_enough_for_every_model(spark):
     run = {"job_id": "1", "run_id": "1", "result_state": "SUCCEEDED", "run_duration_seconds": 9}
     timeline = table(spark, "job_run_timeline", [{**run, "period_start_time": ago(hours=1)}])
