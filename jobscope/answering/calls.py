@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobscope.answering import tools
 from jobscope.answering.facts import Facts
 from jobscope.operators.joins import lookup_join
-from jobscope.storage import save_step
+from jobscope.storage import materialize
 
 # Turns the distinct arguments of one lookup into text.
 Reporter = Callable[[DataFrame, Facts], DataFrame]
@@ -32,17 +32,17 @@ def with_call(prepared: DataFrame) -> DataFrame:
         return F.when(tool.isin(takers), F.col(argument)).alias(argument)
 
     call = F.struct(tool.alias("tool"), *map(if_taken, _ALL_ARGUMENTS))
-    return save_step(prepared.withColumn("call", F.when(F.isnull("fault"), call)))
+    return materialize(prepared.withColumn("call", F.when(F.isnull("fault"), call)))
 
 
 def report(calling: DataFrame, reporters: Mapping[str, Reporter], facts: Facts) -> dict[str, DataFrame]:
     """Each lookup's reports on its distinct calls. The lookups are independent, so their jobs run side by side."""
-    made = save_step(calling.where(F.isnotnull("call")).select("call.*").distinct())
+    made = materialize(calling.where(F.isnotnull("call")).select("call.*").distinct())
 
     @inheritable_thread_target(calling.sparkSession)
     def report_for(tool: str) -> DataFrame:
         asked = made.where(F.col("tool") == tool).select(*tools.ARGUMENTS[tool])
-        return save_step(reporters[tool](asked, facts))
+        return materialize(reporters[tool](asked, facts))
 
     with ThreadPoolExecutor(len(reporters)) as pool:
         return dict(zip(reporters, pool.map(report_for, reporters)))

@@ -41,7 +41,8 @@ class AnswerStream(StreamingJob):
         return questions.writeStream.foreachBatch(self._answer)
 
     def _answer(self, questions: DataFrame, batch_id: int) -> None:
-        memory = self._memory.read(before=batch_id) if self._memory.exists(before=batch_id) else None
+        threads = questions.select(thread_or_default().alias("thread_id"))
+        memory = self._memory.read(before=batch_id, matching=threads) if self._memory.exists(before=batch_id) else None
         answers = answer_questions(questions, self._facts, self._clock(), memory)
         self.store.save(answers, batch_id)
         self._memory.upsert(answers.memory, batch_id)

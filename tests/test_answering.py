@@ -144,6 +144,7 @@ def test_prose_answers_follow_the_thread(spark):
         "The most recent was export at 2024-01-30 22:00:00 (no reason given).",
         "any failures in 1 hour?": "Nothing has failed in the last 1 h.",
         'id of "export"': 'The job named "export" has the id 2.',
+        "Find the id of audit. Also: who owns it?": 'The job named "audit" has the id 3. Job 3 was created by user3.',
         'status of "nothing alike"': 'I could not find a job named "nothing alike".',
     }
     questions = questions_of(spark, *[("t", text) for text in expected], ("new", "status?"), (None, None))
