@@ -11,11 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from jobscope.storage import KeyedTable
 
 # State that never expires belongs on disk, and each batch should upload only what it changed.
+# Counting the rows of state would cost a read before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

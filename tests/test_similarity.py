@@ -8,7 +8,7 @@ import pytest
 
 from jobscope.analytics import views
 from jobscope.answering.requests import suggest_job_names
-from jobscope.operators import similarity
+from jobscope.operators import fuzzy, similarity
 from jobscope.operators.fuzzy import nearest_texts
 from jobscope.sources import Sources
 from tests.support import frame, in_order, rows, sample_folder
@@ -57,7 +57,8 @@ def test_items_that_every_set_has_bring_no_candidates(spark, monkeypatch):
     assert candidates[0].isEmpty()
 
 
-def test_nearest_texts_misses_nothing_within_two_edits(spark):
+@pytest.mark.parametrize("crowded_above", [0, 2000])
+def test_nearest_texts_misses_nothing_within_two_edits(spark, crowded_above):
     draw = random.Random(8)
     letters = "abAé😀_"
 
@@ -69,10 +70,21 @@ def test_nearest_texts_misses_nothing_within_two_edits(spark):
 
     known = sorted({"".join(draw.choices(letters, k=length)) for length in [*range(1, 40), 300] for _ in range(2)})
     asked = {misspelt(text) for text in known for _ in range(6)}
-    result = nearest_texts(frame(spark, "text string", zip(asked)), frame(spark, "text string", zip(known)))
+    result = nearest_texts(
+        frame(spark, "text string", zip(asked)), frame(spark, "text string", zip(known)), crowded_above
+    )
     assert rows(result) == sorted((text, *match) for text in asked if (match := closest(text, known)))
 
 
+def test_texts_that_differ_only_in_a_serial_number_are_not_all_compared(spark, monkeypatch):
+    compared, bucket_mates = [], fuzzy._bucket_mates
+    monkeypatch.setattr(fuzzy, "_bucket_mates", lambda *sides: compared.append(bucket_mates(*sides)) or compared[-1])
+    known = spark.range(600).selectExpr("concat(repeat('nightly export ', 6), left(md5(string(id)), 12)) AS text")
+    asked = known.selectExpr("concat(text, '!') AS text")
+    assert nearest_texts(asked, known, crowded_above=50).where("asked = concat(known, '!')").count() == 600
+    assert sum(pairs.count() for pairs in compared) < 600 * 600 / 10
+
+
 def test_suggestions_for_the_sample_requests(spark):
     sources = Sources.in_folder(spark, sample_folder("sf0.01"))
     directory = views.name_directory(sources.jobs)
