@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
@@ -78,20 +78,35 @@ def failure_root_causes(
     blamed = save_step(_first_failures(timeline, now, hours).withColumn("cause", own_cause))
     uses = save_step(lookup_join(footprints(lineage), blamed, ["job_id"], "semi"))
     while True:
-        better = _better_causes(lookup_join(uses, blamed, ["job_id"], "inner"))
+        offers = _offers_through_tables(blamed, uses).union(_offers_through_roots(blamed))
+        better = offers.where("offer < cause").groupBy("job_id").agg(F.min("offer").alias("offer"))
         revised = save_step(blamed.join(better, "job_id", "left"))
-        if revised.where("better_cause IS NOT NULL").isEmpty():
+        if revised.where("offer IS NOT NULL").isEmpty():
             return blamed.select("job_id", "first_failure_at", "cause.root_job_id", "cause.hops")
-        blamed = revised.withColumn("cause", F.coalesce("better_cause", "cause")).drop("better_cause")
+        blamed = revised.withColumn("cause", F.coalesce("offer", "cause")).drop("offer")
 
 
-def _better_causes(uses: DataFrame) -> DataFrame:
-    """The readers to which an earlier failed writer offers an earlier root, or the same root in fewer hops."""
+def _offers_through_tables(blamed: DataFrame, uses: DataFrame) -> DataFrame:
+    """(job_id, cause, offer): for each table that a job reads, the best cause of a writer that failed earlier."""
     is_write = F.col("access") == views.WRITE
-    passed_on = F.when(is_write, F.col("cause").withField("hops", F.col("cause.hops") + 1))
-    offers = look_back(uses, ["table_name"], ["first_failure_at", is_write], least={"offer": passed_on})
-    taken = offers.where(~is_write & (F.col("offer") < F.col("cause")))
-    return taken.groupBy("job_id").agg(F.min("offer").alias("better_cause"))
+    offers = look_back(
+        lookup_join(uses, blamed, ["job_id"], "inner"),
+        ["table_name"],
+        ["first_failure_at", is_write],
+        least={"offer": F.when(is_write, _farther("cause", 1))},
+    )
+    return offers.where(~is_write).select("job_id", "cause", "offer")
+
+
+def _offers_through_roots(blamed: DataFrame) -> DataFrame:
+    """The cause of each job's present root. This shortcut doubles how far blame travels in one step."""
+    roots = blamed.select("job_id", "cause").toDF("root_job_id", "root_cause")
+    joined = lookup_join(blamed.select("job_id", "cause", "cause.root_job_id"), roots, ["root_job_id"], "inner")
+    return joined.select("job_id", "cause", _farther("root_cause", F.col("cause.hops")))
+
+
+def _farther(cause: str, hops: Column | int) -> Column:
+    return F.col(cause).withField("hops", F.col(f"{cause}.hops") + hops)
 
 
 def _first_failures(timeline: DataFrame, now: datetime, hours: int) -> DataFrame:

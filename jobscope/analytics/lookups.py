@@ -1,4 +1,7 @@
-"""The nine lookups. Each answers for all jobs in one pass; a job id narrows it, down to the scan."""
+"""The nine lookups. Each answers for all jobs in one pass; a job id narrows it, down to the scan.
+
+Deleted jobs and tasks are answered for like any other, unless `exclude_deleted` is set.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,22 +12,24 @@ from pyspark.sql import functions as F
 from jobscope.analytics import views
 from jobscope.functions.states import FAILED_STATES, duration_or_zero, has_result, is_tombstone, keeps_limit
 from jobscope.functions.text import blank_to_null, dependency_text
+from jobscope.operators.joins import lookup_join
 from jobscope.operators.ranking import greatest_row, top_rows
 
 DEFAULT_HISTORY_LENGTH = 5
 DEFAULT_LOOKBACK_HOURS = 24
 
 
-def job_id_by_name(jobs: DataFrame, name: str | None = None) -> DataFrame:
+def job_id_by_name(jobs: DataFrame, name: str | None = None, exclude_deleted: bool = False) -> DataFrame:
     """Every job's current name and id. Former names never match, and several jobs may share a name."""
+    newest = views.live_jobs if exclude_deleted else views.newest_job_version
     wanted = F.col("name").isNotNull() if name is None else F.col("name") == name
-    return views.current_names(jobs).where(wanted).select("name", "job_id")
+    return newest(jobs, "name").where(wanted).select("name", "job_id")
 
 
-def job_creator(jobs: DataFrame, job_id: str | None = None) -> DataFrame:
+def job_creator(jobs: DataFrame, job_id: str | None = None, exclude_deleted: bool = False) -> DataFrame:
     """Who made each job, according to its newest version alone."""
-    newest = views.newest_job_version(_only(jobs, job_id), *views.CREATOR_COLUMNS)
-    return newest.select("job_id", views.creator())
+    newest = views.live_jobs if exclude_deleted else views.newest_job_version
+    return newest(_only(jobs, job_id), *views.CREATOR_COLUMNS).select("job_id", views.creator())
 
 
 def job_status(timeline: DataFrame, job_id: str | None = None) -> DataFrame:
@@ -74,10 +79,15 @@ def failed_jobs(
     hours: int = DEFAULT_LOOKBACK_HOURS,
     job_id: str | None = None,
     states: Sequence[str] = FAILED_STATES,
+    exclude_deleted: bool = False,
 ) -> DataFrame:
     """Every failure of the last `hours`, newest first. A job appears once per failure."""
     failures = views.recent_failures(_only(timeline, job_id), now, hours, states)
-    return failure_log(failures, _only(jobs, job_id)).orderBy(F.desc("period_start_time"), "job_id")
+    jobs = _only(jobs, job_id)
+    if exclude_deleted:
+        deleted = views.newest_job_version(jobs, is_tombstone().alias("is_deleted")).where("is_deleted")
+        failures = lookup_join(failures, deleted, ["job_id"], "anti")
+    return failure_log(failures, jobs).orderBy(F.desc("period_start_time"), "job_id")
 
 
 def last_finished(timeline: DataFrame) -> DataFrame:
@@ -100,10 +110,7 @@ def job_sla(timeline: DataFrame, expected_seconds: int | Column, job_id: str | N
 
 
 def job_task_list(tasks: DataFrame, job_id: str | None = None, exclude_deleted: bool = False) -> DataFrame:
-    """Each job's tasks with their direct dependencies.
-
-    A deleted task is shown as it last was, unless `exclude_deleted` is set.
-    """
+    """Each job's tasks with their direct dependencies. A deleted task is shown as it last was."""
     versions = _only(tasks if exclude_deleted else views.without_tombstones(tasks), job_id)
     newest = views.newest_task_version(
         versions, is_tombstone().alias("is_deleted"), dependency_text().alias("depends_on")
@@ -114,7 +121,7 @@ def job_task_list(tasks: DataFrame, job_id: str | None = None, exclude_deleted:
 def job_schedule(jobs: DataFrame, job_id: str | None = None, exclude_deleted: bool = False) -> DataFrame:
     """How each job is triggered. A job without a trigger type is manual, whatever settings are left on it.
 
-    A deleted job is shown as it last was, unless `exclude_deleted` is set.
+    A deleted job is shown as it last was.
     """
     versions = _only(jobs if exclude_deleted else views.without_tombstones(jobs), job_id)
     newest = views.live_jobs(versions, "trigger_type", "paused", *views.cron_settings(), *views.periodic_settings())

@@ -115,18 +115,14 @@ def acting_job() -> Column:
 
 
 def job_events(lineage: DataFrame) -> DataFrame:
-    """The lineage events caused by jobs, with the nested job_id and run_id as plain columns."""
-    job = "entity_metadata.job_info"
-    events = lineage.where((F.col("entity_type") == "JOB") & F.col(f"{job}.job_id").isNotNull())
-    return events.select(
-        f"{job}.job_id",
-        F.col(f"{job}.job_run_id").alias("run_id"),
-        SOURCE,
-        TARGET,
-        "created_by",
-        "event_date",
-        "event_time",
-    )
+    """The lineage events caused by jobs, with the nested job id added as `job_id`."""
+    job_id = F.col("entity_metadata.job_info.job_id")
+    return lineage.where((F.col("entity_type") == "JOB") & job_id.isNotNull()).withColumn("job_id", job_id)
+
+
+def acting_run() -> Column:
+    """The run behind a job's lineage event."""
+    return F.col("entity_metadata.job_info.job_run_id").alias("run_id")
 
 
 def accesses(events: DataFrame) -> DataFrame:

@@ -68,14 +68,15 @@ def trigger_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage events that jobs caused."""
-    return views.job_events(Sources.in_folder(spark, data_dir).lineage)
+    return views.job_events(Sources.in_folder(spark, data_dir).lineage).select(
+        "job_id", views.acting_run(), views.SOURCE, views.TARGET, "created_by", "event_date", "event_time"
+    )
 
 
 def asked_job_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage events of every job whose lineage was asked for."""
-    sources = Sources.in_folder(spark, data_dir)
-    asked = distinct_calls(sources.requests, tools.LINEAGE)
-    return lookup_join(views.job_events(sources.lineage), asked, ["job_id"], "semi")
+    asked = distinct_calls(Sources.in_folder(spark, data_dir).requests, tools.LINEAGE)
+    return lookup_join(job_events(spark, data_dir), asked, ["job_id"], "semi")
 
 
 def failed_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """A Spark session with the settings these jobs run best under. Results do not depend on them."""
 
+import re
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -20,7 +20,25 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
-    conf = SparkConf().setAppName("jobscope").setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("jobscope").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_open(spark, local_settings(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core does better than Spark's default of 200."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def set_if_open(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that nobody has chosen a value for, and return their keys."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    return open_keys

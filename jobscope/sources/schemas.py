@@ -81,6 +81,9 @@ METADATA_TABLES = ("jobs", "job_run_timeline", "job_tasks", "table_lineage")
 # Columns that a table may leave out altogether; they then read as null.
 _OPTIONAL_COLUMNS = {"questions": {"thread_id", "asked_at"}, "requests": {"thread_id"}}
 
+# Columns that the lookups do without. An analysis that needs one stops with its name if it is absent.
+_ANALYSIS_COLUMNS = {("event_time",), ("entity_metadata", "job_info", "job_run_id")}
+
 _INTEGERS_BY_WIDTH = [T.ByteType(), T.ShortType(), _INT, _LONG]
 
 
@@ -107,7 +110,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     found = dict(leaves(rows.schema))
     repairs = {}
     for path, wanted in leaves(SCHEMAS[table]):
-        if found.get(path) != wanted:
+        if found.get(path) != wanted and (path in found or path not in _ANALYSIS_COLUMNS):
             repairs[path[0]] = _repair(table, path, found.get(path), wanted)
     return rows.withColumns(repairs) if repairs else rows
 

@@ -1,13 +1,13 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from jobscope.session import local_settings, set_if_open
 from jobscope.storage import KeyedTable
 
 # State that never expires belongs on disk, and each batch should upload only what it changed.
@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 class StreamingJob(ABC):
     """A stream and the table that it maintains, both kept in `folder`."""
@@ -34,8 +36,14 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume. `trigger` is as for `DataStreamWriter.trigger`; by default, catch up and stop."""
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
+        # A stream keeps the settings that it started under, so the session needs them only for a moment.
+        with _STARTING:
+            borrowed = set_if_open(self.spark, _STATE_SETTINGS | local_settings(self.spark))
+            try:
+                return writer.trigger(**(trigger or {"availableNow": True})).start()
+            finally:
+                for key in borrowed:
+                    self.spark.conf.unset(key)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -66,16 +74,3 @@ class UpsertingJob(StreamingJob):
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self._changes(*streams).writeStream.outputMode(self._output_mode).foreachBatch(self._store)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves open. A stream keeps the ones it started under."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

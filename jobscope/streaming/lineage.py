@@ -53,7 +53,9 @@ class FailedRunWrites(UpsertingJob):
             .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(self._shares - 1))))
         )
         writes = views.writes(views.job_events(lineage)).select(
-            *self.keys,
+            "job_id",
+            views.acting_run(),
+            "table_name",
             F.col("event_time").alias("last_write_at"),
             F.pmod(F.hash("table_name", "event_time"), F.lit(self._shares)).alias("share"),
         )

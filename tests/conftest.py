@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from jobscope import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import settings
+from tests.support import MANY_PARTITIONS, settings
 
 
 @pytest.fixture(scope="session")
@@ -27,9 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
-    """Keeps small shuffles from merging into one partition, so that keys span tasks as they do at scale."""
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
-    with settings(spark, unmerged):
+    with settings(spark, MANY_PARTITIONS):
         yield
 
 

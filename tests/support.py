@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -17,6 +18,9 @@ from jobscope.sources.schemas import SCHEMAS
 
 NOW = datetime(2024, 1, 31)
 
+# Keeps small shuffles from merging into one partition, so that keys span tasks as they do at scale.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+
 
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -56,6 +60,16 @@ def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def run_plans(spark: SparkSession, plans: Mapping[str, Callable], folder: str) -> dict[str, Future]:
+    """Each plan's finished result as an Arrow table. On small data a plan mostly waits, so several run at once."""
+
+    def run(plan: Callable) -> pa.Table:
+        return plan(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, plan) for name, plan in plans.items()}
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each input table in `folder`."""
     connection = duckdb.connect()

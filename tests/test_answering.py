@@ -8,8 +8,9 @@ from jobscope.answering.facts import Facts, StoredFacts
 from jobscope.answering.free_form import answer_in_prose
 from jobscope.answering.transcript import Transcript
 from jobscope.answering.understanding import understand
+from jobscope.plans.catalog import PLANS, sql_definition
 from jobscope.sources import Sources
-from tests.support import NOW, ago, frame, rows, sample_folder, sources_of, table
+from tests.support import NOW, ago, duckdb_over, frame, rows, sample_folder, sources_of, table
 
 NAMES = {"1": "nightly_load", "2": "export", "3": "audit"}
 
@@ -186,3 +187,21 @@ def test_later_steps_use_earlier_results(spark):
         (6, 2, 1, "job_status", None, "not_found"),
         (7, 1, None, None, None, "error"),
     ]
+
+
+def test_the_steps_of_the_sample_questions_get_the_answers_of_typed_requests(spark):
+    folder = sample_folder("sf0.001")
+    steps = PLANS["answer_compound_questions"](spark, folder).toArrow()
+    connection = duckdb_over(folder)
+    connection.register("steps", steps)
+    assert connection.sql("SELECT request_id FROM questions EXCEPT SELECT request_id FROM steps").fetchall() == []
+    compared = connection.sql(f"""
+        WITH requests AS (
+            SELECT request_id * 100 + step AS request_id, thread_id, tool, job_id, answer AS given,
+                   NULL::VARCHAR AS job_name, NULL::INT AS n, NULL::INT AS hours, NULL::BIGINT AS expected_seconds
+            FROM steps
+            WHERE job_id IS NOT NULL AND tool IN ('job_creator', 'job_status', 'job_task_list', 'job_schedule')
+        )
+        SELECT given, answer FROM requests JOIN ({sql_definition(PLANS["answer_requests"])}) USING (request_id)
+    """).fetchall()
+    assert len(compared) > 50 and all(given == answer for given, answer in compared)

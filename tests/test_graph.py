@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobscope.analytics import data_flow, task_graphs
 from jobscope.operators import graph
 from jobscope.sources import Sources
-from tests.support import frame, rows, table
+from tests.support import ago, frame, rows, table
 
 CHAIN = [(node, node + 1) for node in range(120)]
 
@@ -85,6 +85,24 @@ def test_strong_components(spark, steps):
     assert len(steps) < len(CHAIN) / 2
 
 
+def test_root_causes_follow_a_long_chain_and_its_shortcut_in_few_steps(spark, monkeypatch):
+    def event(job: int, source: int) -> dict:
+        tables = {"source_table_full_name": f"t{source}", "target_table_full_name": f"t{job}"}
+        return {"entity_type": "JOB", "entity_metadata": {"job_info": {"job_id": str(job)}}, **tables}
+
+    saved, save = [], data_flow.save_step
+    monkeypatch.setattr(data_flow, "save_step", lambda step: saved.append(1) or save(step))
+    failures = [
+        {"job_id": str(job), "result_state": "FAILED", "period_start_time": ago(minutes=99 - job)} for job in range(40)
+    ]
+    lineage = table(spark, "table_lineage", [*[event(job, job - 1) for job in range(40)], event(39, 3)])
+    result = data_flow.failure_root_causes(table(spark, "job_run_timeline", failures), lineage, ago(hours=0))
+    assert rows(result, "job_id", "root_job_id", "hops") == sorted(
+        (str(job), "0", 4 if job == 39 else job) for job in range(40)
+    )
+    assert len(saved) < 12
+
+
 def test_table_importance_is_page_rank_against_the_flow(spark, awkward_folder):
     lineage = Sources.in_folder(spark, awkward_folder).lineage
     pairs = set(rows(lineage, "source_table_full_name", "target_table_full_name"))

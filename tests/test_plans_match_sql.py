@@ -3,26 +3,27 @@
 import pytest
 
 from jobscope.plans.catalog import PLANS, sql_definition
-from tests.support import assert_same_table, duckdb_over, sample_folder
+from tests.support import MANY_PARTITIONS, assert_same_table, duckdb_over, run_plans, sample_folder, settings
 
 DEFINED = [name for name, plan in PLANS.items() if sql_definition(plan)]
 
-# The sample tables add realistic values; they matter most where results are rendered or aggregated.
-ON_SAMPLES = [name for name in DEFINED if PLANS[name].__module__.endswith(("lookups", "reports", "jobs", "runs"))]
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, awkward_folder) -> str:
+    return awkward_folder if request.param == "awkward" else sample_folder("sf0.001")
 
-def check(spark, name: str, folder: str) -> None:
-    assert_same_table(PLANS[name](spark, folder).toArrow(), duckdb_over(folder), sql_definition(PLANS[name]))
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The results of those plans whose tests were selected."""
+    selected = {item.callspec.params.get("plan_name") for item in request.session.items if hasattr(item, "callspec")}
+    with settings(spark, MANY_PARTITIONS):
+        return run_plans(spark, {name: PLANS[name] for name in DEFINED if name in selected}, folder)
 
-@pytest.mark.parametrize("name", [*ON_SAMPLES, "answer_questions"])
-def test_on_sample_tables(spark, name):
-    check(spark, name, sample_folder("sf0.001"))
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, many_partitions, awkward_folder, name):
-    check(spark, name, awkward_folder)
+@pytest.mark.parametrize("plan_name", DEFINED)
+def test_a_plan_matches_its_sql(results, folder, plan_name):
+    assert_same_table(results[plan_name].result(), duckdb_over(folder), sql_definition(PLANS[plan_name]))
 
 
 def test_awkward_tables_give_every_plan_something_to_return(awkward_folder):

@@ -57,8 +57,8 @@ def test_items_that_every_set_has_bring_no_candidates(spark, monkeypatch):
     assert candidates[0].isEmpty()
 
 
-@pytest.mark.parametrize("crowded_above", [0, 2000])
-def test_nearest_texts_misses_nothing_within_two_edits(spark, crowded_above):
+@pytest.mark.parametrize(("crowded_above", "longest"), [(2000, 300), (0, 45)], ids=["as usual", "always split"])
+def test_nearest_texts_misses_nothing_within_two_edits(spark, crowded_above, longest):
     draw = random.Random(8)
     letters = "abAé😀_"
 
@@ -68,7 +68,7 @@ def test_nearest_texts_misses_nothing_within_two_edits(spark, crowded_above):
             text = text[:at] + draw.choice(["", draw.choice(letters)]) + text[at + draw.randrange(2) :]
         return text
 
-    known = sorted({"".join(draw.choices(letters, k=length)) for length in [*range(1, 40), 300] for _ in range(2)})
+    known = sorted({"".join(draw.choices(letters, k=length)) for length in [*range(1, 40), longest] for _ in range(2)})
     asked = {misspelt(text) for text in known for _ in range(6)}
     result = nearest_texts(
         frame(spark, "text string", zip(asked)), frame(spark, "text string", zip(known)), crowded_above

@@ -7,10 +7,11 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jobscope.plans.jobs import check_sources
 from jobscope.sources import SchemaError, Sources
 from jobscope.sources.endpoint import EndpointIntake, parse_calls
 from jobscope.sources.profile import profile_tables
-from tests.support import NOW, frame, in_order, rows, sample_folder, table
+from tests.support import NOW, duckdb_over, frame, in_order, rows, sample_folder, table
 
 
 def test_a_table_can_be_a_catalog_name_a_path_or_a_dataframe(spark, tmp_path):
@@ -68,6 +69,20 @@ def test_profile_counts_nulls_empties_and_repeats(spark):
     ]
 
 
+def test_the_profile_of_the_sample_tables(spark):
+    folder = sample_folder("sf0.001")
+    connection, profile = duckdb_over(folder), rows(check_sources(spark, folder))
+    assert ("jobs", "trigger.periodic.units") in [row[:2] for row in profile]
+    for name, column, *counts in profile:
+        value = ".".join(f'"{part}"' for part in column.split("."))
+        query = f"""
+            SELECT count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})),
+                   count(*) FILTER ({value} IS NULL), count(*) FILTER (to_json({value})::VARCHAR IN ('""', '[]'))
+            FROM {name}
+        """
+        assert [tuple(counts)] == connection.sql(query).fetchall(), (name, column)
+
+
 def strict_verdicts(body: str | None) -> list[tuple]:
     """(record_no, verdict, question, thread_id) according to Python's JSON parser."""
 
