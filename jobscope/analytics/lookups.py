@@ -63,7 +63,8 @@ def job_run_history(
     """
     if isinstance(n, int) and n < 0:
         raise ValueError(f"n must not be negative, got {n}")
-    return top_rows(_only(timeline, job_id), ["job_id"], history_order(), n, "run_rank").select(*history_columns())
+    shown = _only(timeline, job_id).drop("period_end_time")
+    return top_rows(shown, ["job_id"], history_order(), n, "run_rank").select(*history_columns())
 
 
 def failure_log(failures: DataFrame, jobs: DataFrame) -> DataFrame:

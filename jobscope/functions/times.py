@@ -24,8 +24,10 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def to_utc_clock(zoned: Column) -> Column:
-    """The UTC clock time of a timestamp with a zone."""
+def to_utc_clock(zoned: Column, session_zone: str) -> Column:
+    """The UTC clock time of a timestamp with a zone. In a UTC session, filters on it still reach the scan."""
+    if session_zone in ("UTC", "Etc/UTC"):
+        return zoned.cast("timestamp_ntz")
     return instant(datetime(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(zoned)
 
 

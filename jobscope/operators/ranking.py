@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jobscope.operators.partitioning import shuffle_partitions
 
+_SMALL_LIMIT = 20
+
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], *columns: Column | str) -> DataFrame:
     """The keys and `columns` of each key's greatest row, comparing `columns` in order with nulls lowest.
@@ -26,16 +28,16 @@ def top_rows(
 ) -> DataFrame:
     """The first `limit` rows of each key in `order`, numbered from 1 in the new column `rank`.
 
-    `limit` may be a column that is constant within a key. Spark applies a small literal limit before the
-    shuffle by itself; for any other, each key is first dealt into shares that are cut down separately.
+    `limit` may be a column that is constant within a key. Spark applies a literal limit within every input
+    task, which thins out a hot key enough if the limit is small. Otherwise each key is first dealt into
+    shares that are cut down separately.
     """
 
     def keep_best(candidates: DataFrame, *group: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
 
-    pushed_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if isinstance(limit, Column) or limit > pushed_up_to:
-        share = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(shuffle_partitions(rows)))
+    if isinstance(limit, Column) or limit > _SMALL_LIMIT:
+        share = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(4 * shuffle_partitions(rows)))
         rows = keep_best(rows.withColumn("_share", share), *keys, "_share").drop("_share")
     return keep_best(rows, *keys).withColumn(rank, F.col(rank).cast("long"))

@@ -15,7 +15,7 @@ from jobscope.storage import KeyedTable
 
 def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the schemas of the metadata tables, and count their missing values and repeated rows."""
-    return profile_tables(Sources.in_folder(spark, data_dir).metadata())
+    return profile_tables(Sources.in_folder(spark, data_dir).check_metadata())
 
 
 def job_overview(spark: SparkSession, data_dir: str) -> DataFrame:

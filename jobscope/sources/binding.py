@@ -29,15 +29,18 @@ class Sources:
         """Bind every table to `<folder>/<table>.parquet`, except those given in `overrides`."""
         return cls(spark, **{table: f"{folder}/{table}.parquet" for table in SCHEMAS} | overrides)
 
+    def reopened(self) -> Self:
+        """The same tables as they are now. An open Parquet table does not see files that came later."""
+        return type(self)(self.spark, **self._locations)
+
     def table(self, name: str) -> DataFrame:
-        """The checked rows of one table."""
-        if name not in self._opened:
-            self._opened[name] = conform(self._open(name), name)
-        return self._opened[name]
+        """The declared columns of one table. Any others are left out, so that they cannot get in a job's way."""
+        rows = self._checked(name)
+        return rows.select(*[column for column in SCHEMAS[name].names if column in rows.columns])
 
-    def metadata(self) -> dict[str, DataFrame]:
-        """The four scheduler tables by name. Calling this first makes a job fail before it does any work."""
-        return {name: self.table(name) for name in METADATA_TABLES}
+    def check_metadata(self) -> dict[str, DataFrame]:
+        """Check the four scheduler tables now, before a job does any work, and return them with all their columns."""
+        return {name: self._checked(name) for name in METADATA_TABLES}
 
     @property
     def jobs(self) -> DataFrame:
@@ -63,6 +66,11 @@ class Sources:
     def requests(self) -> DataFrame:
         return self.table("requests")
 
+    def _checked(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = conform(self._open(name), name)
+        return self._opened[name]
+
     def _open(self, name: str) -> DataFrame:
         if name not in self._locations:
             raise ValueError(f"no location was given for table {name}")

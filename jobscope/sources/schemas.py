@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,23 +110,21 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     found = dict(leaves(rows.schema))
     repairs = {}
     for path, wanted in leaves(SCHEMAS[table]):
-        if found.get(path) != wanted and (path in found or path not in _ANALYSIS_COLUMNS):
-            repairs[path[0]] = _repair(table, path, found.get(path), wanted)
+        name, kind = ".".join(path), found.get(path)
+        if kind == wanted or (kind is None and path in _ANALYSIS_COLUMNS):
+            continue
+        if kind is None and name in _OPTIONAL_COLUMNS.get(table, ()):
+            repairs[name] = F.lit(None).cast(wanted)
+        elif kind is None:
+            raise SchemaError(f"{table}: column {name} is missing")
+        elif (kind, wanted) == (T.TimestampType(), _TIME):
+            repairs[name] = to_utc_clock(F.col(name), rows.sparkSession.conf.get("spark.sql.session.timeZone"))
+        elif len(path) == 1 and _is_narrower_integer(kind, wanted):
+            repairs[name] = F.col(name).cast(wanted)
+        else:
+            raise SchemaError(f"{table}: column {name} is {kind.simpleString()}, expected {wanted.simpleString()}")
     return rows.withColumns(repairs) if repairs else rows
 
 
-def _repair(table: str, path: tuple[str, ...], found: T.DataType | None, wanted: T.DataType) -> Column:
-    name = ".".join(path)
-    if found is None:
-        if name in _OPTIONAL_COLUMNS.get(table, ()):
-            return F.lit(None).cast(wanted)
-        raise SchemaError(f"{table}: column {name} is missing")
-    if len(path) == 1 and (found, wanted) == (T.TimestampType(), _TIME):
-        return to_utc_clock(F.col(name))
-    if len(path) == 1 and _is_narrower_integer(found, wanted):
-        return F.col(name).cast(wanted)
-    raise SchemaError(f"{table}: column {name} is {found.simpleString()}, expected {wanted.simpleString()}")
-
-
 def _is_narrower_integer(found: T.DataType, wanted: T.DataType) -> bool:
     return wanted in _INTEGERS_BY_WIDTH and found in _INTEGERS_BY_WIDTH[: _INTEGERS_BY_WIDTH.index(wanted)]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobscope.answering.answers import AnswerStore, answer_questions
 from jobscope.answering.facts import StoredFacts
 from jobscope.functions.text import thread_or_default
-from jobscope.functions.times import floor_time, utc_now
+from jobscope.functions.times import HOUR, floor_time, utc_now
 from jobscope.sources import Sources
 from jobscope.storage import KeyedTable, materialize
 from jobscope.streaming.job import StreamingJob, UpsertingJob
@@ -21,18 +21,21 @@ class AnswerStream(StreamingJob):
 
     Each thread's job is kept in a table that never expires. A batch reads that table as it was before the
     batch, so one that is replayed after a crash gives the same answers. `clock` supplies each batch's "now".
-    The metadata tables are condensed once per instance; resume with a new instance to pick up newer data.
+    The metadata tables are not read for every batch, but condensed anew once `refresh_every` has passed.
     """
 
     inputs = ("questions",)
 
-    def __init__(self, sources: Sources, folder: str, clock: Callable[[], datetime] = utc_now):
+    def __init__(
+        self, sources: Sources, folder: str, clock: Callable[[], datetime] = utc_now, refresh_every: timedelta = HOUR
+    ):
         super().__init__(sources.spark, folder)
-        sources.metadata()
+        sources.check_metadata()
         self.store = AnswerStore(sources.spark, folder)
         self._memory = KeyedTable(sources.spark, f"{folder}/thread_memory", ["thread_id"])
-        self._facts = StoredFacts(sources)
         self._clock = clock
+        self._refresh_every = refresh_every
+        self._facts, self._refreshed_at = StoredFacts(sources), clock()
 
     def read(self) -> DataFrame:
         return self.store.answers.read()
@@ -41,9 +44,12 @@ class AnswerStream(StreamingJob):
         return questions.writeStream.foreachBatch(self._answer)
 
     def _answer(self, questions: DataFrame, batch_id: int) -> None:
+        now = self._clock()
+        if now - self._refreshed_at >= self._refresh_every:
+            self._facts, self._refreshed_at = StoredFacts(self._facts.sources.reopened()), now
         threads = questions.select(thread_or_default().alias("thread_id"))
         memory = self._memory.read(before=batch_id, matching=threads) if self._memory.exists(before=batch_id) else None
-        answers = answer_questions(questions, self._facts, self._clock(), memory)
+        answers = answer_questions(questions, self._facts, now, memory)
         self.store.save(answers, batch_id)
         self._memory.upsert(answers.memory, batch_id)
 

@@ -10,7 +10,7 @@ from jobscope.analytics import views
 from jobscope.analytics.lookups import DEFAULT_LOOKBACK_HOURS
 from jobscope.functions.states import has_result, is_failure, is_success
 from jobscope.functions.times import HOUR, floor_time, time_steps
-from jobscope.storage import save_step
+from jobscope.storage import KeyedTable
 from jobscope.streaming.job import StreamingJob, UpsertingJob
 
 
@@ -41,7 +41,7 @@ class RunAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame, limit: timedelta = HOUR):
         super().__init__(spark, folder)
-        self._names = save_step(views.current_names(jobs))
+        self._names = KeyedTable(spark, f"{folder}/job_names", ["job_id"]).upsert(views.current_names(jobs))
         self._limit_seconds = int(limit.total_seconds())
 
     def read(self) -> DataFrame:

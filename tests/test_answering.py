@@ -1,11 +1,14 @@
 """Stored answers, transcripts, prose and multi-step answers. All conversations are made up for the tests."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from jobscope.answering.answers import AnswerStore, run_requests
 from jobscope.answering.compound import answer_in_steps
 from jobscope.answering.facts import Facts, StoredFacts
 from jobscope.answering.free_form import answer_in_prose
+from jobscope.answering.responses import respond
 from jobscope.answering.transcript import Transcript
 from jobscope.answering.understanding import understand
 from jobscope.plans.catalog import PLANS, sql_definition
@@ -87,6 +90,23 @@ def test_a_transcript_takes_each_question_once(spark, tmp_path):
     ]
 
 
+def test_every_call_gets_one_response_in_the_order_of_its_records(spark):
+    def call(call_id: int, minutes_ago: int, body: str) -> dict:
+        return {"call_id": call_id, "received_at": ago(minutes=minutes_ago), "body": body}
+
+    follow_up = call(1, 1, json.dumps({"inputs": [{"question": "Who owns it?"}]}))
+    opening = call(2, 9, json.dumps({"inputs": [{"question": "job id of audit"}, 5, {"question": "job id of export"}]}))
+    calls = table(
+        spark, "endpoint_calls", [follow_up, opening, opening, call(3, 0, '{"inputs": []}'), call(4, 0, "ping")]
+    )
+    assert [json.loads(response) for _, response in rows(respond(calls, Facts(estate(spark)), NOW))] == [
+        {"predictions": ["Job 2 was created by: user2"]},
+        {"predictions": ["3", "Error: question and thread_id must be strings", "2"]},
+        {"predictions": []},
+        {"error": 'the body must be a JSON object with an "inputs" array'},
+    ]
+
+
 def test_free_wordings_are_understood(spark):
     expected = {
         "WHO  set\u00a0job #12 up": {"tool": "job_creator", "job_id": "12"},

@@ -7,11 +7,15 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jobscope.analytics.lookups import failed_jobs
+from jobscope.answering.answers import answer_requests
+from jobscope.answering.facts import Facts
 from jobscope.plans.jobs import check_sources
 from jobscope.sources import SchemaError, Sources
 from jobscope.sources.endpoint import EndpointIntake, parse_calls
 from jobscope.sources.profile import profile_tables
-from tests.support import NOW, duckdb_over, frame, in_order, rows, sample_folder, table
+from jobscope.sources.schemas import SCHEMAS
+from tests.support import NOW, duckdb_over, frame, in_order, physical_plan, rows, sample_folder, settings, table
 
 
 def test_a_table_can_be_a_catalog_name_a_path_or_a_dataframe(spark, tmp_path):
@@ -19,7 +23,7 @@ def test_a_table_can_be_a_catalog_name_a_path_or_a_dataframe(spark, tmp_path):
     jobs.createOrReplaceTempView("bound_jobs")
     jobs.write.parquet(str(tmp_path / "jobs"))
     for location in ("bound_jobs", str(tmp_path / "jobs"), jobs):
-        assert rows(Sources(spark, jobs=location).jobs, "job_id", "extra") == [("1", 1)]
+        assert rows(Sources(spark, jobs=location).jobs) == rows(jobs.drop("extra"))
 
 
 @pytest.mark.parametrize(
@@ -52,6 +56,24 @@ def test_zoned_times_narrow_integers_and_a_missing_thread_are_accepted(spark):
     assert rows(bound, "asked_at", "thread_id") == [(asked_at, None)]
 
 
+def test_a_look_back_on_zoned_times_reaches_the_scan(spark, awkward_folder, tmp_path):
+    plain, path = Sources.in_folder(spark, awkward_folder), str(tmp_path / "timeline")
+    utc = {"spark.sql.session.timeZone": "UTC", "spark.sql.maxMetadataStringLength": "2000"}
+    with settings(spark, utc):
+        plain.timeline.withColumn("period_start_time", F.col("period_start_time").cast("timestamp")).write.parquet(path)
+        failures = failed_jobs(Sources(spark, job_run_timeline=path).timeline, plain.jobs, NOW)
+        assert "GreaterThanOrEqual(period_start_time" in physical_plan(failures)
+    assert rows(failures) == rows(failed_jobs(plain.timeline, plain.jobs, NOW))
+
+
+def test_extra_columns_change_no_answer(spark, awkward_folder):
+    plain = Sources.in_folder(spark, awkward_folder)
+    extras = {"tags": F.create_map(F.lit("team"), F.rand()), "report": F.lit(0), "job_label": F.lit(0)}
+    wide = Sources(spark, **{name: plain.table(name).withColumns(extras) for name in SCHEMAS})
+    with_extras, without = [answer_requests(sources.requests, Facts(sources), NOW).rows for sources in (wide, plain)]
+    assert rows(with_extras) == rows(without)
+
+
 def test_profile_counts_nulls_empties_and_repeats(spark):
     ddl = "`odd.name` string, keys array<string>, parent struct<child: int>"
     values = [

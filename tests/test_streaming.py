@@ -80,6 +80,21 @@ def test_an_interrupted_backfill_resumes_and_a_finished_one_only_catches_up(
     assert rows(backfill.backfill(job, sources)) == [*rows(finished), ("zz", NOW, NOW, 1)]
 
 
+def test_the_answer_stream_picks_up_newer_metadata(spark, tmp_path, awkward_folder):
+    jobs, times = tmp_path / "jobs", [NOW]
+    jobs.mkdir()
+    pq.write_table(arrow_table("jobs", []), jobs / "0.parquet")
+    sources = Sources.in_folder(spark, awkward_folder, jobs=str(jobs))
+    job = AnswerStream(sources, str(tmp_path / "stream"), clock=lambda: times[-1])
+    pq.write_table(arrow_table("jobs", [{"job_id": "77", "change_time": NOW}]), jobs / "1.parquet")
+    for minutes in (59, 60):
+        times.append(ago(minutes=-minutes))
+        # A question made up for the test.
+        deliver(job, "questions", [{"request_id": minutes, "question": "Who owns job 77?"}])
+        catch_up(job)
+    assert rows(job.read(), "request_id", "status") == [(59, "not_found"), (60, "ok")]
+
+
 def test_a_late_question_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     job = ThreadSessions(spark, str(tmp_path))
     deliver(job, "questions", [{"request_id": 1, "asked_at": ago(minutes=60)}, {"request_id": 2, "asked_at": NOW}])
