@@ -57,9 +57,13 @@ def status_report(asked: DataFrame, facts: Facts) -> DataFrame:
 
 def history_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id and n, the last n runs."""
-    runs = facts.history(asked)
+    return report_on(asked, history_listing(facts.history(asked)), F.col("text"), wording.NO_HISTORY)
+
+
+def history_listing(runs: DataFrame) -> DataFrame:
+    """(job_id, n, text): rows of `job_run_history`, with the `n` that they were asked for, as one text each."""
     text = _join_lines(fill(wording.HISTORY_HEADING, runs), fill(wording.HISTORY_ITEM, runs), "run_rank")
-    return report_on(asked, runs.groupBy("job_id", "n").agg(text.alias("text")), F.col("text"), wording.NO_HISTORY)
+    return runs.groupBy("job_id", "n").agg(text.alias("text"))
 
 
 def sla_report(asked: DataFrame, facts: Facts) -> DataFrame:
@@ -78,14 +82,9 @@ def sla_verdict(limit: Column) -> Column:
 
 def tasks_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id, the tasks with their direct dependencies."""
-    listings = task_listing(lookup_join(facts.tasks, asked, ["job_id"], "semi"))
-    return report_on(asked, listings, F.col("text"), wording.NO_TASKS)
-
-
-def task_listing(task_list: DataFrame) -> DataFrame:
-    """(job_id, text): the rows of `job_task_list` as one text per job."""
-    text = _join_lines(fill(wording.TASKS_HEADING, task_list), fill(wording.TASK_ITEM, task_list), "task_key")
-    return task_list.groupBy("job_id").agg(text.alias("text"))
+    tasks = lookup_join(facts.tasks, asked, ["job_id"], "semi")
+    text = _join_lines(fill(wording.TASKS_HEADING, tasks), fill(wording.TASK_ITEM, tasks), "task_key")
+    return report_on(asked, tasks.groupBy("job_id").agg(text.alias("text")), F.col("text"), wording.NO_TASKS)
 
 
 def schedule_report(asked: DataFrame, facts: Facts) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from jobscope.analytics import views
 from jobscope.functions.states import is_failure, is_success, time_spent
+from jobscope.storage.dated_table import DatedTable, distinct_dates, shifted
 
 
 def dates_of(timeline: DataFrame) -> list[date]:
-    """The dates on which some rows count. The list is as long as a calendar, whatever the number of rows."""
-    return sorted(row.run_date for row in timeline.select(_run_date()).distinct().collect())
+    """The dates on which some timeline rows count, and which they therefore make due for a refresh."""
+    return distinct_dates(timeline, _run_date())
 
 
 class DailyOutcomes:
@@ -25,13 +26,13 @@ class DailyOutcomes:
     _TRAILING_DAYS = 7
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = _TableByDate(spark, path, self._SCHEMA)
+        self._table = DatedTable(spark, path, self._SCHEMA, "run_date")
 
     def refresh(self, timeline: DataFrame, dates: Collection[date] | None = None) -> None:
         """Recompute all dates, or else `dates` and the following days whose trailing week holds one of them."""
         if dates is not None:
-            dates = _shifted(dates, range(self._TRAILING_DAYS))
-            timeline = _on_dates(timeline, _shifted(dates, range(0, -self._TRAILING_DAYS, -1)))
+            dates = shifted(dates, range(self._TRAILING_DAYS))
+            timeline = _on_dates(timeline, shifted(dates, range(0, -self._TRAILING_DAYS, -1)))
         days = (
             views.outcomes(timeline)
             .groupBy("job_id", _run_date())
@@ -60,7 +61,7 @@ class ActiveJobs:
     _LOG_REGISTERS = 14
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = _TableByDate(spark, path, self._SCHEMA)
+        self._table = DatedTable(spark, path, self._SCHEMA, "run_date")
 
     def refresh(self, timeline: DataFrame, dates: Collection[date] | None = None) -> None:
         """Recompute the sketches of all dates, or of `dates`."""
@@ -88,28 +89,10 @@ class ActiveJobs:
         )
 
 
-class _TableByDate:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
-
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the folders of the dates in `rows`, and leave all others in place."""
-        writer = rows.hint("rebalance", "run_date").write.partitionBy("run_date")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
-
-    def read(self) -> DataFrame:
-        columns = [column.split()[0] for column in self._schema.split(", ")]
-        return self._spark.read.schema(self._schema).parquet(self._path).select(*columns)
-
-
 def _run_date() -> Column:
     return F.col("period_start_time").cast("date").alias("run_date")
 
 
-def _shifted(dates: Collection[date], offsets: range) -> list[date]:
-    return sorted({day + timedelta(days=offset) for day in dates for offset in offsets})
-
-
 def _on_dates(timeline: DataFrame, dates: Collection[date]) -> DataFrame:
     if not dates:
         return timeline.where(F.lit(False))

@@ -1,5 +1,6 @@
 WITH prepared AS MATERIALIZED (
-    SELECT request_id, context.thread_id, r.tool AS asked_tool, context.job_id, job_name, n, hours, expected_seconds, fault,
+    SELECT request_id, context.thread_id, r.tool AS asked_tool, context.job_id, job_name, n, hours, expected_seconds,
+           fault,
            CASE WHEN fault IS NOT NULL THEN NULL
                 WHEN r.tool <> 'failed_jobs' AND context.job_id IS NULL THEN 'job_id_by_name'
                 ELSE r.tool END AS tool

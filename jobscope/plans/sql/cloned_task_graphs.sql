@@ -1,5 +1,6 @@
 WITH graphs AS (
-    SELECT job_id, count(DISTINCT task_key) AS task_count, list([task_key, dependency] ORDER BY task_key, dependency) AS links
+    SELECT job_id, count(DISTINCT task_key) AS task_count,
+           list([task_key, dependency] ORDER BY task_key, dependency) AS links
     FROM {{views/current_tasks}} LEFT JOIN {{views/task_dependencies}} USING (job_id, task_key)
     GROUP BY job_id
 )

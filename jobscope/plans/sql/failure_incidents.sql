@@ -7,7 +7,8 @@ WITH entries AS (
     )
     WINDOW in_order AS (PARTITION BY job_id ORDER BY period_start_time, run_id, result_state)
 ),
-streaks AS (SELECT *, place - row_number() OVER (PARTITION BY job_id ORDER BY place) AS streak FROM entries WHERE failed)
+streaks AS (SELECT *, place - row_number() OVER (PARTITION BY job_id ORDER BY place) AS streak
+    FROM entries WHERE failed)
 SELECT job_id, row_number() OVER (PARTITION BY job_id ORDER BY streak) AS incident_no, count(*) AS failures,
        min(period_start_time) AS first_failure_at, max(period_start_time) AS last_failure_at,
        last(next_start ORDER BY place) AS recovered_at,

@@ -19,5 +19,6 @@ levels AS (
 )
 SELECT hour_start, active_runs, sum(micros * active) / 1e6 AS busy_seconds, max(active) AS peak_runs
 FROM levels
-JOIN (SELECT hour_start, count(DISTINCT (job_id, run_id)) AS active_runs FROM pieces GROUP BY hour_start) USING (hour_start)
+JOIN (SELECT hour_start, count(DISTINCT (job_id, run_id)) AS active_runs FROM pieces GROUP BY hour_start)
+    USING (hour_start)
 GROUP BY hour_start, active_runs

@@ -1,4 +1,5 @@
-SELECT job_id, row_number() OVER by_age AS version_no, change_time AS valid_from, lead(change_time) OVER by_age AS valid_to,
+SELECT job_id, row_number() OVER by_age AS version_no, change_time AS valid_from,
+       lead(change_time) OVER by_age AS valid_to,
        delete_time IS NOT NULL AS is_deleted, name, run_as_user_name, trigger_type, paused
 FROM (
     SELECT * FROM jobs

@@ -9,7 +9,8 @@ WITH newest AS (
 waiting AS (
     SELECT job_id,
            periodic_interval::BIGINT
-           * CASE periodic_units WHEN 'HOURS' THEN 3600 WHEN 'DAYS' THEN 86400 WHEN 'WEEKS' THEN 604800 END AS interval_seconds,
+           * CASE periodic_units WHEN 'HOURS' THEN 3600 WHEN 'DAYS' THEN 86400 WHEN 'WEEKS'
+               THEN 604800 END AS interval_seconds,
            greatest(change_time, (SELECT max(period_start_time) FROM job_run_timeline t WHERE t.job_id = j.job_id))
                AS waiting_since
     FROM newest j

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT thread_id, asked_at,
-           asked_at > lag(asked_at) OVER (PARTITION BY thread_id ORDER BY asked_at) + INTERVAL 30 MINUTES AS follows_pause
+           asked_at > lag(asked_at) OVER (PARTITION BY thread_id ORDER BY asked_at) + INTERVAL 30 MINUTES
+               AS follows_pause
     FROM {{threaded_questions}}
     WHERE asked_at IS NOT NULL
 )

@@ -1,4 +1,5 @@
-WITH RECURSIVE edges AS (SELECT *, count(DISTINCT task_key) OVER (PARTITION BY job_id) AS size FROM {{views/task_edges}}),
+WITH RECURSIVE edges AS (SELECT *, count(DISTINCT task_key) OVER (PARTITION BY job_id) AS size
+    FROM {{views/task_edges}}),
 walks AS (
     SELECT job_id, task_key, dependency AS upstream_key, 1 AS hops FROM edges
     UNION

@@ -1,6 +1,7 @@
 WITH uses AS (
     SELECT *, coalesce(nullif(created_by, ''), 'Unknown') AS user_name, string_split(table_name, '.') AS parts,
-           if(len(parts) = 3, parts[1], '(other)') AS catalog_name, if(len(parts) = 3, parts[2], '(other)') AS schema_name
+           if(len(parts) = 3, parts[1], '(other)') AS catalog_name,
+               if(len(parts) = 3, parts[2], '(other)') AS schema_name
     FROM {{views/accesses}}
 )
 SELECT user_name,

@@ -6,7 +6,8 @@ SELECT job_id, expected_seconds,
                 '  Expected:  <= ' || expected_seconds || 's',
                 '  Actual:    ' || coalesce(run_duration_seconds, 0) || 's',
                 '  Status:    ' || result_state,
-                '  SLA:       ' || if(coalesce(run_duration_seconds, 0) <= expected_seconds, '✅ COMPLIANT', '❌ BREACHED')
+                '  SLA:       ' || if(coalesce(run_duration_seconds, 0) <= expected_seconds, '✅ COMPLIANT',
+                    '❌ BREACHED')
             ) END AS report
 FROM (
     SELECT DISTINCT job_id, expected_seconds

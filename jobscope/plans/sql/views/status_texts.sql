@@ -6,7 +6,8 @@ SELECT job_id,
                 '  Status:   ' || coalesce(result_state, 'None'),
                 '  Trigger:  ' || coalesce(trigger_type, 'None'),
                 '  Started:  ' || replace(strftime(period_start_time, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''),
-                '  Ended:    ' || coalesce(replace(strftime(period_end_time, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''), 'None'),
+                '  Ended:    ' || coalesce(replace(strftime(period_end_time, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''),
+                    'None'),
                 '  Duration: ' || duration_seconds || 's'
             ) END AS report
 FROM (SELECT DISTINCT job_id FROM requests WHERE tool = 'job_status' AND job_id IS NOT NULL)

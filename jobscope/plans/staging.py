@@ -199,6 +199,7 @@ def displayed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def task_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task report of every job, asked for or not."""
-    return reports.task_listing(lookups.job_task_list(Sources.in_folder(spark, data_dir).tasks))
+def history_listings(spark: SparkSession, data_dir: str, *, n: int = lookups.DEFAULT_HISTORY_LENGTH) -> DataFrame:
+    """The run history report of every job, asked for or not."""
+    runs = lookups.job_run_history(Sources.in_folder(spark, data_dir).timeline, n)
+    return reports.history_listing(runs.withColumn("n", F.lit(n)))

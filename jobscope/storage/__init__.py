@@ -1,4 +1,4 @@
-"""Where results go: scratch space on shared storage, and Parquet tables that take upserts."""
+"""Where results go: scratch space on shared storage, and Parquet tables by key or by date."""
 
 from jobscope.storage.keyed_table import KeyedTable
 from jobscope.storage.scratch import materialize, new_folder, save_step

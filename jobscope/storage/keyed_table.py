@@ -21,8 +21,10 @@ _IS_DELETED = "_is_deleted"
 
 
 class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
+    """A folder with the changes of the versions from `first` to `last`."""
+
+    first: int
+    last: int
     path: str
 
 
@@ -31,15 +33,14 @@ class KeyedTable:
 
     Writes are numbered automatically. A stream passes its batch id as `version` instead: a batch that
     is replayed after a crash then sees the table as it was before, and takes the place of its first
-    attempt. After `compact_every` writes the table is rewritten as one snapshot, which bounds the number
-    of folders that a reader opens.
+    attempt. Whenever readers would have to open `max_folders` folders, the newest are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 20):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.max_folders = max_folders
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything was written, or written with a version below `before`."""
@@ -53,13 +54,7 @@ class KeyedTable:
         commits = self._current_commits(before)
         if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self.spark.read.parquet(*[commit.path for commit in commits])
-        if matching is not None:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "semi")
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION), _IS_DELETED)
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return rows.where(~F.col(_IS_DELETED)).drop(_VERSION, _IS_DELETED)
+        return self._newest_changes(commits, matching).where(~F.col(_IS_DELETED)).drop(_VERSION, _IS_DELETED)
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | bool = False) -> DataFrame:
         """Insert or update `rows`, which have unique keys. Rows that satisfy `delete_if` delete their key.
@@ -68,10 +63,11 @@ class KeyedTable:
         """
         commits = self._current_commits(version)
         if version is None:
-            version = commits[-1].version + 1 if commits else 0
-        if len(commits) >= self.compact_every:
-            self._write(self.read(before=version), commits[-1].version, "snapshot", False)
-        return self._write(rows, version, "changes", delete_if)
+            version = commits[-1].last + 1 if commits else 0
+        if len(commits) >= self.max_folders:
+            self._compact(commits)
+        stamps = {_IS_DELETED: F.lit(delete_if).eqNullSafe(True), _VERSION: F.lit(version).cast("long")}
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows.withColumns(stamps), version, version))
 
     def merge(
         self,
@@ -97,27 +93,38 @@ class KeyedTable:
         """Folders that current reads no longer open, for a retention job to expire."""
         return [commit.path for commit in sorted(set(self._commits()) - set(self._current_commits(None)))]
 
-    def _write(self, rows: DataFrame, version: int, kind: str, is_deleted: Column | bool) -> DataFrame:
-        stamps = {_IS_DELETED: F.lit(is_deleted).eqNullSafe(True), _VERSION: F.lit(version).cast("long")}
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.withColumns(stamps).write.options(**files.MARK_SUCCESS).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def _newest_changes(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        rows = self.spark.read.parquet(*[commit.path for commit in commits])
+        if matching is not None:
+            rows = lookup_join(rows, matching.distinct(), matching.columns, "semi")
+        if len(commits) == 1:
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION), _IS_DELETED)
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _compact(self, commits: list[_Commit]) -> None:
+        """Spare old folders that span more versions than all later ones, so history is rewritten ever more rarely."""
+        while len(commits) > 2 and commits[0].last - commits[0].first > commits[-1].last - commits[1].first:
+            commits = commits[1:]
+        self._write(self._newest_changes(commits), commits[0].first, commits[-1].last)
+
+    def _write(self, changes: DataFrame, first: int, last: int) -> str:
+        folder = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        changes.write.options(**files.MARK_SUCCESS).parquet(folder)
+        return folder
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in files.glob(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
+        for marker in files.glob(self.spark, f"{self.path}/[0-9]*-[0-9]*-*/_SUCCESS"):
             folder = posixpath.dirname(marker)
-            version, kind, _ = posixpath.basename(folder).split("-")
-            commits.append(_Commit(int(version), kind == "snapshot", folder))
-        return sorted(commits)
+            first, last, _ = posixpath.basename(folder).split("-")
+            commits.append(_Commit(int(first), int(last), folder))
+        return commits
 
     def _current_commits(self, before: int | None) -> list[_Commit]:
-        """The newest snapshot and one attempt of each later version, oldest first."""
-        by_version: dict[int, _Commit] = {}
-        for commit in self._commits():
-            if before is not None and commit.version >= before:
-                break
-            if commit.is_snapshot:
-                by_version.clear()
-            by_version[commit.version] = commit
-        return list(by_version.values())
+        """The fewest folders that hold each version once, oldest first."""
+        current: list[_Commit] = []
+        for commit in sorted(self._commits(), key=lambda commit: (commit.first, -commit.last, commit.path)):
+            if (before is None or commit.last < before) and (not current or commit.first > current[-1].last):
+                current.append(commit)
+        return current

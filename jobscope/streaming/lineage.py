@@ -1,5 +1,6 @@
 """Live views of the lineage events."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,14 @@ from pyspark.sql import functions as F
 
 from jobscope.analytics import views
 from jobscope.functions.states import is_failure
+from jobscope.operators.joins import lookup_join
+from jobscope.operators.ordered import look_back
 from jobscope.storage import materialize
+from jobscope.storage.dated_table import DatedTable, distinct_dates, shifted
 from jobscope.streaming.job import UpsertingJob
 
+_RUN = ["job_id", "run_id"]
+
 
 class LineageEdges(UpsertingJob):
     """Each job's edges with their first and last date and the number of days seen.
@@ -32,40 +38,47 @@ class LineageEdges(UpsertingJob):
 class FailedRunWrites(UpsertingJob):
     """Tables that a run wrote `within` some time of a failure, and so may have left half written.
 
-    Failures and writes wait for each other in the state of a stream-stream join. A run has few failures but
-    may write very often, so its writes are dealt into `shares` and its failures are copied to each.
+    Failures and writes are logged by date, where each waits for the other without any limit. A batch looks
+    only at the dates within reach of its own rows, and there only at the failed runs that it touches. A
+    stream-stream join would instead hold all history as state, and pair every write of a run with every
+    failure. Repeats in the log change nothing, so a batch can safely be replayed.
     """
 
     inputs = ("job_run_timeline", "table_lineage")
-    keys = ("job_id", "run_id", "table_name")
+    keys = (*_RUN, "table_name")
     _output_mode = "append"
+    _LOG_SCHEMA = "job_id string, run_id string, table_name string, time timestamp_ntz, date date"
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24), shares: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._within = within
-        self._shares = shares
+        self._log = DatedTable(spark, f"{folder}/events", self._LOG_SCHEMA, "date")
 
     def _changes(self, timeline: DataFrame, lineage: DataFrame) -> DataFrame:
-        failures = (
-            timeline.where(is_failure())
-            .select("job_id", "run_id", F.col("period_start_time").alias("failed_at"))
-            .distinct()
-            .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(self._shares - 1))))
-        )
+        failures = timeline.where(is_failure()).select(*_RUN, F.col("period_start_time").alias("time"))
         writes = views.writes(views.job_events(lineage)).select(
-            "job_id",
-            views.acting_run(),
-            "table_name",
-            F.col("event_time").alias("last_write_at"),
-            F.pmod(F.hash("table_name", "event_time"), F.lit(self._shares)).alias("share"),
+            "job_id", views.acting_run(), "table_name", F.col("event_time").alias("time")
         )
-        failed_at = F.col("failed_at")
-        matches = writes.join(failures, ["job_id", "run_id", "share"])
-        return matches.where(F.col("last_write_at").between(failed_at - self._within, failed_at + self._within))
-
-    def _store(self, matches: DataFrame, batch_id: int) -> None:
-        # The merge reads its input twice, and a batch with state must be computed only once.
-        self.table.merge(materialize(self._summarise(matches)), self._summarise, batch_id)
+        events = writes.where(F.isnotnull("run_id")).unionByName(failures, allowMissingColumns=True)
+        return events.withColumn("date", F.col("time").cast("date"))
+
+    def _store(self, events: DataFrame, batch_id: int) -> None:
+        events = materialize(events.distinct())
+        self._log.append(events)
+        reach = math.ceil(self._within / timedelta(days=1))
+        nearby = self._log.read(shifted(distinct_dates(events, F.col("date")), range(-reach, reach + 1)))
+        failed_runs = nearby.where("table_name IS NULL").select(*_RUN).distinct()
+        touched = failed_runs.join(events.select(*_RUN).distinct(), _RUN)
+        self.table.merge(self._matches(lookup_join(nearby, touched, _RUN, "semi")), self._summarise, batch_id)
+
+    def _matches(self, events: DataFrame) -> DataFrame:
+        """Each write with its run's earliest failure that is near enough, found by walking back in time."""
+        time, is_write = F.col("time"), F.isnotnull("table_name")
+        # A write takes its place where its reach begins, so the last failure before it is the earliest in reach.
+        place = F.when(is_write, time - self._within).otherwise(time)
+        walked = look_back(events, _RUN, [place.desc(), is_write], latest={"failed_at": F.when(~is_write, time)})
+        matched = walked.where(is_write & (F.col("failed_at") <= time + self._within))
+        return matched.select(*self.keys, time.alias("last_write_at"), "failed_at")
 
     def _summarise(self, matches: DataFrame) -> DataFrame:
         return matches.groupBy(*self.keys).agg(

@@ -12,7 +12,7 @@ from tests.support import frame, rows
 
 @pytest.fixture
 def counters(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "counters"), ["key"], compact_every=3)
+    return KeyedTable(spark, str(tmp_path / "counters"), ["key"], max_folders=3)
 
 
 def counts(spark, *values):
@@ -39,7 +39,7 @@ def test_a_replayed_version_counts_once(spark, counters):
 
 def test_a_failed_write_is_never_seen(spark, counters):
     counters.upsert(counts(spark, ("a", 1)))
-    unfinished = Path(counters.path, "0000000001-changes-0")
+    unfinished = Path(counters.path, "0000000001-0000000001-0")
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("deliberately corrupt, made up for the test")
     assert rows(counters.read()) == [("a", 1)]
@@ -57,6 +57,14 @@ def test_compaction_keeps_the_rows_and_frees_old_folders(spark, counters):
     assert rows(counters.read()) == [("a", 5), *[(f"only in {version}", 1) for version in range(5)]]
 
 
+def test_compaction_spares_old_history_and_keeps_deletions_that_hide_it(spark, counters):
+    for version in range(6):
+        counters.upsert(counts(spark, ("a" if version in (0, 3) else "b", version)), delete_if=F.col("n") == 3)
+    spans = {tuple(map(int, Path(file).parent.name.split("-")[:2])) for file in counters.read().inputFiles()}
+    assert spans == {(0, 2), (3, 4), (5, 5)}
+    assert rows(counters.read()) == [("b", 5)]
+
+
 def test_replace_groups_drops_rows_that_a_group_no_longer_has(spark, tmp_path):
     lists = KeyedTable(spark, str(tmp_path), ["key", "n"])
     lists.replace_groups(counts(spark, ("a", 1), ("a", 2), ("b", 1)), ["key"])
