@@ -21,7 +21,7 @@ _IS_DELETED = "_is_deleted"
 
 
 class _Commit(NamedTuple):
-    """A folder with the changes of the versions from `first` to `last`."""
+    """A folder with the changes of the versions from `first` to `last`. Paths sort in the order of attempts."""
 
     first: int
     last: int
@@ -32,8 +32,8 @@ class KeyedTable:
     """A stored table with one row per key, for a single writer. Nulls in a key equal each other.
 
     Writes are numbered automatically. A stream passes its batch id as `version` instead: a batch that
-    is replayed after a crash then sees the table as it was before, and takes the place of its first
-    attempt. Whenever readers would have to open `max_folders` folders, the newest are folded into one.
+    is replayed after a crash then sees the table as it was before, and its first finished attempt is the
+    one that counts. Whenever readers would have to open `max_folders` folders, the newest are folded into one.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 20):
@@ -109,7 +109,9 @@ class KeyedTable:
         self._write(self._newest_changes(commits), commits[0].first, commits[-1].last)
 
     def _write(self, changes: DataFrame, first: int, last: int) -> str:
-        folder = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        versions = f"{self.path}/{first:010d}-{last:010d}"
+        attempt = len(files.glob(self.spark, f"{versions}-*"))
+        folder = f"{versions}-{attempt:04d}.{uuid.uuid4().hex}"
         changes.write.options(**files.MARK_SUCCESS).parquet(folder)
         return folder
 

@@ -37,6 +37,12 @@ def test_a_replayed_version_counts_once(spark, counters):
     assert rows(counters.read()) == [("a", 2)]
 
 
+def test_a_replay_does_not_revise_what_readers_have_seen(spark, counters):
+    for attempt in range(4):
+        counters.upsert(counts(spark, ("a", attempt)), version=0)
+        assert rows(counters.read()) == [("a", 0)]
+
+
 def test_a_failed_write_is_never_seen(spark, counters):
     counters.upsert(counts(spark, ("a", 1)))
     unfinished = Path(counters.path, "0000000001-0000000001-0")
