@@ -3,8 +3,8 @@
     SELECT * FROM job_run_history('7', n => 10)
     SELECT * FROM failed_jobs(hours => 6)
 
-Each function filters a view of its all-jobs lookup. Spark folds the arguments into the plan, so a call
-reads no more than the DataFrame function does.
+Each function filters a view of its all-jobs lookup. Spark folds the arguments into the plan, so a job
+id or a look-back reaches the scan. As with any table, rows come in no order without an ORDER BY.
 """
 
 from datetime import datetime

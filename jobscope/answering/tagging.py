@@ -16,11 +16,14 @@ def _word(pattern: str) -> str:
     return f"{_START}(?:{pattern}){_END}"
 
 
+# Later ones can add no match, and trying each of them would take quadratic time on a pasted log.
+_FIRST_JOBS_OF_A_LINE = rf"(?:\A|\n)(?>[^\n]*?{_word('jobs')})"
+
 # A question asks for the first lookup whose pattern occurs in it.
 KEYWORD_RULES = {
     tools.JOB_ID: _word("job id (of|for)"),
     tools.SLA: _word("sla"),
-    tools.FAILED_JOBS: _word("jobs") + rf"[^\n]*{_START}(fail|error)|" + _word(r"(fail|error)\w* jobs"),
+    tools.FAILED_JOBS: rf"{_FIRST_JOBS_OF_A_LINE}[^\n]*{_START}(fail|error)|" + _word(r"(fail|error)\w* jobs"),
     tools.HISTORY: _word("history|runs"),
     tools.CREATOR: _word("created|creator|owner|owns"),
     tools.TASKS: _word(r"tasks?|depend\w*"),
@@ -45,7 +48,7 @@ def tag_questions(questions: DataFrame, rules: Mapping[str, str] = KEYWORD_RULES
         {
             "tool": F.coalesce(*[F.when(words.rlike(pattern), tool) for tool, pattern in rules.items()]),
             "job_id": first_match(words, _word(r"job (\d+)")),
-            "job_name": first_match(question, '"([^"]+)"', rf"(?i){_START}job id (?:of|for) ([^\n]+?)\??\z"),
+            "job_name": _job_name(question),
             "n": first_match(words, _word(f"last {INTEGER} runs?")).try_cast("int"),
             "hours": first_match(words, f"{INTEGER} hours?{_END}").try_cast("int"),
             "expected_seconds": first_match(words, f"{INTEGER} seconds?{_END}").try_cast("long"),
@@ -54,6 +57,13 @@ def tag_questions(questions: DataFrame, rules: Mapping[str, str] = KEYWORD_RULES
     return tagged.drop("question", "_words")
 
 
+def _job_name(question: Column) -> Column:
+    """The first quoted text, else whatever follows "job id of" at the end of the question."""
+    last_line = F.substring_index(question, "\n", -1)
+    unquoted = first_match(last_line, rf"(?is){_START}job id (?:of|for) (.+?)\??\z")
+    return F.coalesce(first_match(question, '"([^"]+)"'), unquoted)
+
+
 def first_match(text: Column, *patterns: str) -> Column:
     """The first group of the first of `patterns` that occurs in `text`, else null."""
     return F.coalesce(*[blank_to_null(F.regexp_extract(text, pattern, 1)) for pattern in patterns])

@@ -21,6 +21,9 @@ from jobscope.storage import save_step
 # A table of paths may be this many times larger than the edge scans that it saves.
 _PATH_BUDGET = 4
 
+# Beyond this, the paths along one long chain would grow with the square of its length.
+_MAX_STRIDE = 128
+
 
 def hops_from_each(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, origin, hops): the distance to every node from each origin among the (node, origin) `seeds`."""
@@ -54,7 +57,7 @@ def _lengthening_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     paths, stride = save_step(edges.select("src", "dst", F.lit(1).alias("length"))), 1
     yield paths, stride
     edge_count = paths.count()
-    while True:
+    while stride < _MAX_STRIDE:
         heads = paths.where(F.col("length") == stride).select("src", F.col("dst").alias("via"))
         tails = paths.select(F.col("src").alias("via"), "dst", (F.col("length") + stride).alias("length"))
         if _join_size(heads, tails, "via") > _PATH_BUDGET * stride * edge_count:
