@@ -9,7 +9,7 @@ splittable joins.
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, repeat
+from itertools import chain, count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ _PATH_BUDGET = 4
 # Beyond this, the paths along one long chain would grow with the square of its length.
 _MAX_STRIDE = 128
 
+# Labels mostly settle within this many steps along single edges; only then are longer paths worth building.
+_PLAIN_STEPS = 7
+
 
 def hops_from_each(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, origin, hops): the distance to every node from each origin among the (node, origin) `seeds`."""
@@ -134,15 +137,17 @@ def _trim(edges: DataFrame) -> DataFrame:
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """(node, ancestor, descendant): the first of each, the node itself included, in the order `seed` picks."""
-    links = edges.select(F.lit(True).alias("forward"), F.col("src").alias("sender"), F.col("dst").alias("node"))
-    links = links.union(edges.select(F.lit(False), "dst", "src"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     labels = nodes.withColumn("forward", F.explode(F.lit([True, False]))).withColumn("label", _shuffled("node", seed))
-    while True:
-        # A node also listens to the node that it is labelled with, so labels travel ever farther per step.
-        shortcuts = labels.select("forward", F.col("label.node").alias("sender"), "node")
+    for routes in chain(repeat(edges, _PLAIN_STEPS), (paths for paths, _ in _lengthening_paths(edges))):
+        # A node listens to the node that it is labelled with, as well as to its neighbours.
+        links = (
+            labels.select("forward", F.col("label.node").alias("sender"), "node")
+            .union(routes.select(F.lit(True), "src", "dst"))
+            .union(routes.select(F.lit(False), "dst", "src"))
+        )
         senders = labels.select("forward", F.col("node").alias("sender"), "label")
-        heard = lookup_join(links.union(shortcuts), senders, ["forward", "sender"], "inner").drop("sender")
+        heard = lookup_join(links, senders, ["forward", "sender"], "inner").drop("sender")
         offers = heard.unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
         labels = save_step(
             offers.groupBy("forward", "node").agg(F.min("label").alias("label"), F.min("before").alias("before"))

@@ -85,6 +85,13 @@ def test_strong_components(spark, steps):
     assert len(steps) < len(CHAIN) / 2
 
 
+def test_a_long_two_way_chain_is_one_component_found_in_few_steps(spark, steps):
+    edges = [edge for node in range(300) for edge in ((node, node + 1), (node + 1, node))]
+    members = rows(graph.strong_components(frame(spark, "src int, dst int", edges)))
+    assert (len(members), len({component for _, component in members})) == (301, 1)
+    assert len(steps) < 30
+
+
 def test_root_causes_follow_a_long_chain_and_its_shortcut_in_few_steps(spark, monkeypatch):
     def event(job: int, source: int) -> dict:
         tables = {"source_table_full_name": f"t{source}", "target_table_full_name": f"t{job}"}
