@@ -1,4 +1,4 @@
-"""The two file operations that DataFrames lack, on whatever file system Spark is configured for."""
+"""The few file operations that DataFrames lack, on whatever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application created removed when the application ends."""
+    path = _path(spark, own_folder)
+    _file_system(spark, path).deleteOnExit(path)
+
+
 def _path(spark: SparkSession, text: str):
     return spark._jvm.org.apache.hadoop.fs.Path(text)
 

@@ -1,29 +1,47 @@
 """Intermediate results that survive the loss of executors.
 
-Everything is written below the shared folder named by `spark.checkpoint.dir`.
+Everything is written below the shared folder named by `spark.checkpoint.dir`, or below the warehouse if that is
+unset.
 """
 
-import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.session import is_local
+from jobscope.session import is_local, set_if_open
+from jobscope.storage.files import remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder below `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The folder with a random name that Spark creates for this application below `shared_folder`."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="jobscope-"))
+    with _SETTINGS_LOCK:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(spark))
+            # A warehouse has no retention rule for scratch data.
+            if not spark.conf.get(CHECKPOINT_SETTING, None):
+                remove_at_exit(spark, context.getCheckpointDir())
     return context.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The configured checkpoint folder, else one in the warehouse, unless a cluster cannot share that."""
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"{warehouse.rstrip('/')}/jobscope-scratch"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A scratch path that nothing has used yet."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -43,5 +61,18 @@ def save_step(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, instead of whenever the JVM next collects garbage."""
+    with _SETTINGS_LOCK:
+        changed = set_if_open(spark, _RELEASE_SHUFFLES)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
