@@ -28,8 +28,6 @@ MASKS = ("111111", "11101011", "110100111", "1100011011", "1110000000111")
 # The Bloom filter of benchmark seeds. A larger benchmark only lets more seeds through to the join.
 _FILTER_BITS_PER_SEED, _FILTER_MAX_BYTES, _FILTER_PROBES = 128, 1 << 26, 6
 
-_OVERLAP = StructType.fromDDL("start long, end long, words long, matches long")
-
 
 def _seeds(words: Words) -> Iterator[tuple[int, np.ndarray]]:
     """For each mask, its length and its seed at every position where it fits, even across the end of a text."""
@@ -160,7 +158,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = lookup_join(hits, items.drop("seeds"), ["item_id", "item_version"], "inner")
     pairs = lookup_join(pairs, suspects.drop("seeds"), ["doc_id", "version"], "inner")
     pairs = pairs.select("doc_id", "item_id", "text", "item")
-    names = ["doc_id", "item_id", *_OVERLAP.names]
+    schema = StructType([*pairs.schema[:2], *StructType.fromDDL("start long, end long, words long, matches long")])
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +170,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield pa.record_batch([chunk["doc_id"].take(row), chunk["item_id"].take(row), *columns], names)
 
     dealt = pairs.repartition(shuffle_partitions(pairs), "doc_id", "item_id")
-    return dealt.mapInArrow(run, StructType([*pairs.schema[:2], *_OVERLAP])).distinct()
+    return dealt.mapInArrow(run, schema).distinct()
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
