@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,8 +23,13 @@ NOW = datetime(2024, 1, 31)
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
 
 
+def folder_named_by(variable: str) -> str:
+    """The value of an environment variable. A test that needs it is skipped if it is not set."""
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")
+
+
 def sample_folder(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), scale)
 
 
 def ago(**span: float) -> datetime:
