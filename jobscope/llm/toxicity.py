@@ -7,6 +7,7 @@ text, and the same rule lets the network learn from labels of whole texts.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,8 +26,10 @@ _NGRAMS, _AFFIXES = (4,), (4, 5, 6, 7)
 _WORD_DIMENSIONS, _SPELLING_DIMENSIONS, _HIDDEN = 6, 4, 12
 _VOCABULARY_MIN_TEXTS = 2
 _WINDOWS_PER_BATCH = 256
-_STEPS, _TEXTS_PER_STEP = 300, 32
-_NETWORK_RATE, _EMBEDDING_RATES = 0.02, {"words": 0.001, "spelling": 0.0003}
+_STEPS, _TEXTS_PER_STEP = 500, 32
+_NETWORK_RATE, _EMBEDDING_RATES = 0.02, {"words": 2e-4, "spelling": 3e-5}
+# For `_association`: how unlikely a feature is to be toxic, and how often a toxic one strays into clean texts.
+_PRIOR_LOG_ODDS, _STRAY_SHARE = -6, 0.02
 
 
 class Windows:
@@ -100,16 +103,19 @@ def fit_toxicity_model(sample: Sample) -> ToxicityModel:
     words = Words(sample.texts)
     hashes, ids, spellings = spell(words, _NGRAMS, _AFFIXES)
     labels, lengths = np.array(sample.labels, np.float32), np.diff(words.offsets)
-    text, word = np.divmod(np.unique(words.owners * len(hashes) + ids), max(len(hashes), 1))
-    uses, toxic_uses = (np.bincount(word, counted, len(hashes)) for counted in (None, labels[text]))
-    is_listed = uses >= _VOCABULARY_MIN_TEXTS
+    word_uses, spelling_uses = np.zeros((2, len(hashes))), np.zeros((2, BUCKETS))
+    for label, (start, end) in zip(sample.labels, pairwise(words.offsets)):
+        word_uses[label, ids[start:end]] += 1
+        spelling_uses[label, spellings.take(ids[start:end]).buckets] += 1
+    is_listed = word_uses.sum(axis=0) >= _VOCABULARY_MIN_TEXTS
 
     rng = np.random.default_rng(0)
     weights = initial_weights(rng, _WORD_DIMENSIONS + _SPELLING_DIMENSIONS, _HIDDEN)
     rates = dict.fromkeys(weights, _NETWORK_RATE) | _EMBEDDING_RATES
     weights["words"] = np.zeros((is_listed.sum() + 1, _WORD_DIMENSIONS), np.float32)
-    weights["words"][:-1, 0] = _association(toxic_uses, uses)[is_listed]
+    weights["words"][:-1, 0] = _association(*word_uses)[is_listed]
     weights["spelling"] = np.zeros((_SPELLING_DIMENSIONS, BUCKETS), np.float32)
+    weights["spelling"][0] = _association(*spelling_uses) / 2
     weights["output_bias"] -= 2
     model = ToxicityModel(hashes[is_listed], weights)
     if not len(hashes):
@@ -132,17 +138,19 @@ def fit_toxicity_model(sample: Sample) -> ToxicityModel:
         np.add.at(gradients["words"], entries[seen], of_words)
         gradients["spelling"] = spellings.take(seen).table_gradient(of_spellings)
         descent.step(gradients)
+    # Training drew both labels equally often. This restores their real odds.
+    weights["output_bias"] += np.log((sample.totals.get(1, 0) + 1) / (sample.totals.get(0, 0) + 1))
     return model
 
 
-def _association(toxic_uses: np.ndarray, uses: np.ndarray) -> np.ndarray:
-    """How surely each word is confined to toxic texts, from 0 upwards.
+def _association(clean_uses: np.ndarray, toxic_uses: np.ndarray) -> np.ndarray:
+    """The probability that each feature belongs to toxic texts, given how many texts of either kind have it.
 
     Starting one embedding dimension from this points the first steps at the right windows of long texts.
     """
-    usual = (toxic_uses.sum() + 1) / (uses.sum() - toxic_uses.sum() + 1)
-    prior = 2 * (1 + usual) ** 0.5
-    return np.maximum(np.log((toxic_uses + prior) / ((uses - toxic_uses) * usual + prior)) - 0.7, 0)
+    usual = (toxic_uses.sum() + 1) / (toxic_uses.sum() + clean_uses.sum() + 2)
+    typical = 1 - _STRAY_SHARE * (1 - usual)
+    return sigmoid(_PRIOR_LOG_ODDS + toxic_uses * np.log(typical / usual) + clean_uses * np.log(_STRAY_SHARE))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
