@@ -1,23 +1,14 @@
-"""The dependency graphs of the tasks that exist now.
-
-Nearly every job has a small graph, which one task can walk after a single shuffle. Jobs are measured
-first, and any that exceeds `max_local_size` goes through the distributed graph operators instead.
-"""
-
-from collections.abc import Callable
+"""The dependency graphs of the tasks that exist now. All jobs together are one graph, so a job may be of any size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import views
 from jobscope.functions.states import is_tombstone
-from jobscope.operators import graph, small_graphs
+from jobscope.operators import graph
 from jobscope.operators.joins import lookup_join
 from jobscope.operators.similarity import identical_sets
-from jobscope.storage import materialize
-
-# Tasks plus dependencies of the largest job that is walked within one Spark task.
-MAX_LOCAL_SIZE = 5_000
+from jobscope.storage import materialize, save_step
 
 _TASK = ["job_id", "task_key"]
 
@@ -33,27 +24,19 @@ def dependency_faults(tasks: DataFrame) -> DataFrame:
     return checked.select(*_TASK, "dependency", fault.alias("fault"))
 
 
-def task_levels(tasks: DataFrame, max_local_size: int = MAX_LOCAL_SIZE) -> DataFrame:
+def task_levels(tasks: DataFrame) -> DataFrame:
     """The stage in which each task can run. A task on or behind a dependency cycle is blocked and has none."""
+    links = _sound_links(tasks)
+    nodes = links.where("dependency IS NULL").select(_node("task_key").alias("node"))
+    levels = graph.topological_levels(nodes, _edges(links, "dependency", "task_key"))
+    return levels.select("node.*", F.isnull("level").alias("is_blocked"), F.col("level").alias("stage"))
 
-    def distributed(links: DataFrame) -> DataFrame:
-        nodes = links.where("dependency IS NULL").select(_node("task_key").alias("node"))
-        levels = graph.topological_levels(nodes, _edges(links, "dependency", "task_key"))
-        return levels.select("node.job_id", "node.task_key", "level")
-
-    stages = _solve(tasks, max_local_size, small_graphs.levels, distributed).toDF(*_TASK, "stage")
-    return stages.select(*_TASK, F.col("stage").isNull().alias("is_blocked"), "stage")
 
-
-def upstream_closure(tasks: DataFrame, max_local_size: int = MAX_LOCAL_SIZE) -> DataFrame:
+def upstream_closure(tasks: DataFrame) -> DataFrame:
     """Every task that a task waits for, with the least number of steps. A task on a cycle waits for itself."""
-
-    def distributed(links: DataFrame) -> DataFrame:
-        edges = _edges(links, "task_key", "dependency")
-        reached = graph.hops_from_each(edges.toDF("origin", "node"), edges)
-        return reached.select("origin.job_id", "origin.task_key", "node.task_key", F.col("hops") + 1)
-
-    return _solve(tasks, max_local_size, small_graphs.closure, distributed).toDF(*_TASK, "upstream_key", "hops")
+    edges = _edges(_sound_links(tasks), "task_key", "dependency")
+    reached = graph.hops_from_each(edges.toDF("origin", "node"), edges)
+    return reached.select("origin.*", F.col("node.task_key").alias("upstream_key"), (F.col("hops") + 1).alias("hops"))
 
 
 def cloned_graphs(tasks: DataFrame, min_tasks: int = 2) -> DataFrame:
@@ -87,19 +70,9 @@ def _with_dependency_state(tasks: DataFrame) -> DataFrame:
     return lookup_join(_links(tasks), states, ["job_id", "dependency"])
 
 
-def _solve(
-    tasks: DataFrame,
-    max_local_size: int,
-    local: Callable[[DataFrame], DataFrame],
-    distributed: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Apply `local` to the links of small jobs and `distributed` to the rest, leaving out faulty dependencies."""
-    links = materialize(_with_dependency_state(tasks).where("dependency IS NULL OR NOT is_deleted").drop("is_deleted"))
-    large_jobs = links.groupBy("job_id").count().where(F.col("count") > max_local_size)
-    if large_jobs.isEmpty():
-        return local(links)
-    small_links, large_links = [lookup_join(links, large_jobs, ["job_id"], how) for how in ("anti", "semi")]
-    return local(small_links).union(distributed(materialize(large_links)))
+def _sound_links(tasks: DataFrame) -> DataFrame:
+    """`_links` without the dependencies on tasks that do not exist."""
+    return save_step(_with_dependency_state(tasks).where("dependency IS NULL OR NOT is_deleted").drop("is_deleted"))
 
 
 def _node(task_key: str) -> Column:

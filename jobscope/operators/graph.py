@@ -14,7 +14,7 @@ from itertools import chain, count, repeat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.operators.joins import lookup_join
+from jobscope.operators.joins import block_join, lookup_join
 from jobscope.operators.ranking import greatest_row, least_row
 from jobscope.storage import save_step
 
@@ -24,6 +24,9 @@ _PATH_BUDGET = 4
 # Beyond this, the paths along one long chain would grow with the square of its length.
 _MAX_STRIDE = 128
 
+# A step that gives more rows than this is cut into blocks, since its inputs may be small enough for one task.
+_MAX_PLAIN_STEP_ROWS = 200_000
+
 # Labels mostly settle within this many steps along single edges; only then are longer paths worth building.
 _PLAIN_STEPS = 7
 
@@ -39,14 +42,20 @@ def hops_from_nearest(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _breadth_first(seeds: DataFrame, edges: DataFrame, keys: list[str], least: list[str]) -> DataFrame:
-    reached = save_step(least_row(seeds.withColumn("hops", F.lit(0)), keys, *least))
-    frontier, depth = reached, 0
+    """Each step saves only what it reached for the first time, and the search goes on from the farthest of that."""
+    reached = frontier = save_step(least_row(seeds.withColumn("hops", F.lit(0)), keys, *least))
+    depth = 0
     for paths, stride in _lengthening_paths(edges):
-        steps = lookup_join(frontier.withColumnRenamed("node", "src"), paths, ["src"], "inner")
+        starts = frontier.withColumnRenamed("node", "src")
+        size = _join_size(starts, paths, "src")
+        if not size:
+            break
+        is_large = size > _MAX_PLAIN_STEP_ROWS
+        steps = block_join(starts, paths, "src") if is_large else lookup_join(starts, paths, ["src"], "inner")
         found = steps.select(F.col("dst").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops"))
-        reached = save_step(least_row(reached.unionByName(found), keys, *least))
-        depth += stride
-        frontier = reached.where(F.col("hops") == depth)
+        new = save_step(least_row(found, keys, *least).join(reached, keys, "anti"))
+        reached, depth = reached.unionByName(new), depth + stride
+        frontier = new.where(F.col("hops") == depth)
         if frontier.isEmpty():
             break
     return reached
@@ -89,13 +98,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = edges.select(F.explode(F.array("src", "dst")).alias("node"), preferred.alias("preferred"))
         merges = save_step(choices.groupBy("node").agg(F.min("preferred")["node"].alias("component")))
         history.append(merges)
-        contracted = _follow(_follow(edges, "src", merges), "dst", merges).where(F.col("src") != F.col("dst"))
-        undirected = contracted.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        edges = save_step(undirected.distinct())
+        undirected = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        edges = save_step(contract(edges, merges).select(*undirected).distinct())
     # Composing the merges from the last and smallest backwards touches each of them once.
     return reduce(lambda later, earlier: _follow(earlier, "component", later), reversed(history))
 
 
+def contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges between different components, given the (node, component) `merges`; they may repeat."""
+    return _follow(_follow(edges, "src", merges), "dst", merges).where(F.col("src") != F.col("dst"))
+
+
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """`rows` with each node in `column` replaced by the node that it was merged into, if any."""
     joined = lookup_join(rows, merges.toDF(column, "_merged_into"), [column])
@@ -175,16 +188,16 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     on_cycle = strong_components(edges.where(~is_loop)).select("node").union(edges.where(is_loop).select("src"))
     blocked = hops_from_nearest(on_cycle.withColumn("origin", F.lit(0)), edges).select("node")
     acyclic_edges = lookup_join(edges, blocked.toDF("dst"), ["dst"], "anti")
-    paths = _longest_paths(nodes.join(blocked, "node", "anti"), acyclic_edges)
-    return paths.select("dst", "length").union(blocked.select("node", F.lit(None))).toDF("node", "level")
+    levels = longest_paths(nodes.join(blocked, "node", "anti"), acyclic_edges.withColumn("length", F.lit(1)))
+    return levels.union(blocked.select("node", F.lit(None))).toDF("node", "level")
 
 
-def _longest_paths(nodes: DataFrame, acyclic_edges: DataFrame) -> DataFrame:
-    """(dst, length, src): a longest path to each node.
+def longest_paths(nodes: DataFrame, acyclic_edges: DataFrame) -> DataFrame:
+    """(node, length): the longest path to each node, along edges that have a `length` of 0 or more.
 
     A node's path is extended by way of each incoming edge, and also by the path to where it begins.
     """
-    single_steps = save_step(acyclic_edges.select("dst", F.lit(1).alias("length"), "src"))
+    single_steps = save_step(acyclic_edges.select("dst", "length", "src"))
     paths = save_step(nodes.select("node", F.lit(0), "node").toDF("dst", "length", "src"))
     previous_total, total = None, 0
     while total != previous_total:
@@ -192,7 +205,7 @@ def _longest_paths(nodes: DataFrame, acyclic_edges: DataFrame) -> DataFrame:
         candidates = extended.selectExpr("dst", "length + lead AS length", "start AS src")
         paths = save_step(greatest_row(candidates, ["dst"], "length", "src"))
         previous_total, total = total, paths.agg(F.sum("length")).first()[0]
-    return paths
+    return paths.select(F.col("dst").alias("node"), "length")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

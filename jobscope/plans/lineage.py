@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.analytics import data_flow, governance, table_use
+from jobscope.analytics import data_flow, governance, recovery, table_use
 from jobscope.analytics.lookups import DEFAULT_LOOKBACK_HOURS
 from jobscope.plans.defaults import SNAPSHOT_TIME
 from jobscope.sources import Sources
@@ -56,6 +56,14 @@ def failure_root_causes(
     return data_flow.failure_root_causes(sources.timeline, sources.lineage, now, hours)
 
 
+def plan_job_reruns(
+    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, hours: int = DEFAULT_LOOKBACK_HOURS
+) -> DataFrame:
+    """The jobs to run again after the recent failures, in waves."""
+    sources = Sources.in_folder(spark, data_dir)
+    return recovery.plan_reruns(sources.jobs, sources.timeline, sources.lineage, now, hours)
+
+
 def table_root_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the data of each table originally comes from."""
     return data_flow.root_sources(Sources.in_folder(spark, data_dir).lineage)

@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from jobscope.analytics import data_flow, task_graphs
 from jobscope.operators import graph
 from jobscope.sources import Sources
+from tests.estate import task
 from tests.support import ago, frame, rows, table
 
 CHAIN = [(node, node + 1) for node in range(120)]
@@ -128,12 +131,28 @@ def test_table_importance_is_page_rank_against_the_flow(spark, awkward_folder):
     assert {name: count for name, _, count in result if count} == Counter(src for src, _ in edges)
 
 
-@pytest.mark.parametrize("analysis", [task_graphs.task_levels, task_graphs.upstream_closure])
-def test_large_task_graphs_get_the_same_result_as_small_ones(spark, awkward_folder, analysis):
-    tasks = Sources.in_folder(spark, awkward_folder).tasks
-    ladder = [
-        {"job_id": "deep", "task_key": str(n), "depends_on_keys": [str(n - 1), str(n - 2), "0" if n else None]}
-        for n in range(40)
-    ]
-    tasks = tasks.union(table(spark, "job_tasks", ladder).withColumn("change_time", F.localtimestamp()))
-    assert rows(analysis(tasks, max_local_size=8)) == rows(analysis(tasks))
+def test_task_levels_and_closure_equal_a_plain_search(spark):
+    rng = random.Random(0)
+    graphs = {"ladder": {str(n): [str(n - back) for back in (1, 2, n) if 0 < back <= n] for n in range(40)}}
+    for job in range(30):
+        graphs[str(job)] = {key: rng.sample("abcdefg", rng.choice([0, 0, 1, 1, 2])) for key in "abcdefg"}
+    closure, levels = [], []
+    for job_id, needs in graphs.items():
+        for key in needs:
+            walks = [set(needs[key])]
+            while walks[-1] and len(walks) <= len(needs):
+                walks.append({further for reached in walks[-1] for further in needs[reached]})
+            nearest = {reached: hops for hops, ends in reversed(list(enumerate(walks, 1))) for reached in ends}
+            closure += [(job_id, key, *pair) for pair in nearest.items()]
+            levels.append((job_id, key, bool(walks[-1]), None if walks[-1] else len(walks) - 1))
+    tasks = table(spark, "job_tasks", [task(job_id, *pair) for job_id in graphs for pair in graphs[job_id].items()])
+    assert rows(task_graphs.upstream_closure(tasks)) == sorted(closure)
+    assert rows(task_graphs.task_levels(tasks)) == sorted(levels)
+
+
+def test_the_closure_of_a_few_long_chains_is_made_by_many_tasks(spark):
+    chains = [task(job_id, str(n), [str(n - 1)]) for job_id in "abcd" for n in range(800)]
+    closure = task_graphs.upstream_closure(table(spark, "job_tasks", chains))
+    assert closure.agg(F.count("*"), F.sum(F.expr("abs(int(task_key) - int(upstream_key) - hops)"))).first() == (1_278_400, 0)
+    written = [pq.read_metadata(urlparse(path).path).num_rows for path in closure.inputFiles()]
+    assert max(written) < sum(written) / 6
