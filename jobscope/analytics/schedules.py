@@ -17,8 +17,9 @@ from jobscope.storage import materialize
 # The units of a periodic trigger, in seconds.
 UNIT_SECONDS = {"HOURS": 3_600, "DAYS": 86_400, "WEEKS": 604_800}
 
-# Every zone's offset from UTC is a multiple of this many minutes.
-_OFFSET_MINUTES = 15
+# Every zone's offset from UTC is a multiple of a quarter of an hour.
+_QUARTER_MINUTES = 15
+_QUARTER = timedelta(minutes=_QUARTER_MINUTES)
 
 
 def overdue_periodic_jobs(jobs: DataFrame, timeline: DataFrame, now: datetime) -> DataFrame:
@@ -52,17 +53,24 @@ def missed_cron_runs(
     if timedelta(days=1) % grace:
         raise ValueError(f"grace must divide a day evenly, got {grace}")
     schedules = cron_schedules(jobs)
-    due = F.col("due")
+    slot, tick = F.col("slot"), timedelta(microseconds=1)
+    slots = time_steps(floor_time(F.col("first"), grace), math.ceil(_QUARTER / grace) + 1, grace)
     checked = (
-        due_times(schedules, now - lookback, now)
-        .withColumn("slot", floor_time(due, grace))
+        due_quarters(schedules, now - lookback, now)
+        .withColumn("slot", F.explode(slots))
+        .withColumns({"first": F.greatest("first", slot), "until": F.least("until", slot + grace)})
+        .withColumn("due", _count_due(F.col("first"), F.col("until")))
+        .where("due > 0")
         .join(_starts_by_slot(timeline, now - lookback, now, grace), ["job_id", "slot"], "left")
+        # What is missed in a slot is one stretch: after its last start, and too early for the next slot's first.
+        .withColumn("first", F.greatest("first", F.col("last_in_slot") + tick))
+        .withColumn("until", F.least("until", F.col("first_in_next") - grace + tick))
+        .withColumn("missed", _count_due(F.col("first"), F.col("until")))
     )
-    served = F.coalesce((F.col("last_in_slot") >= due) | (F.col("first_in_next") < due + grace), F.lit(False))
     counts = checked.groupBy("job_id").agg(
-        F.count("*").alias("due_count"),
-        F.count_if(~served).alias("missed_count"),
-        F.min(F.when(~served, due)).alias("first_missed"),
+        F.sum("due").alias("due_count"),
+        F.sum("missed").alias("missed_count"),
+        F.min(F.when(F.col("missed") > 0, _next_due(F.col("first")))).alias("first_missed"),
     )
     never_due = F.when(F.col("is_readable"), 0)
     return schedules.join(counts, "job_id", "left").select(
@@ -75,13 +83,14 @@ def missed_cron_runs(
 
 def upcoming_cron_runs(jobs: DataFrame, now: datetime, horizon: timedelta = timedelta(days=7)) -> DataFrame:
     """For every active cron job that is due within `horizon` from `now`: when first (in UTC), and how often."""
-    due = due_times(cron_schedules(jobs), now, now + horizon)
-    return due.groupBy("job_id").agg(F.min("due").alias("next_due"), F.count("*").alias("due_count"))
+    quarters = due_quarters(cron_schedules(jobs), now, now + horizon)
+    due = quarters.withColumn("due", _count_due(F.col("first"), F.col("until"))).where("due > 0")
+    return due.groupBy("job_id").agg(F.min(_next_due(F.col("first"))).alias("next_due"), F.sum("due").alias("due_count"))
 
 
 def cron_schedules(jobs: DataFrame) -> DataFrame:
     """(job_id, change_time, timezone, schedule, is_readable) for every active cron job."""
-    active = _active_jobs(jobs, "CRON", views.cron_settings())
+    active = _active_jobs(jobs, "CRON", views.cron_settings()).replace(cron.ZONE_LINKS, subset=["timezone"])
     # A schedule is a few bytes but may expand into many due times, so schedules are spread over all tasks.
     parsed = spread(active, "job_id").select(
         "job_id", "change_time", "timezone", cron.parse_cron(F.col("cron")).alias("schedule")
@@ -90,36 +99,90 @@ def cron_schedules(jobs: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("is_readable", is_readable))
 
 
-def due_times(schedules: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """(job_id, due): the UTC times from `start` until `end` at which each of `cron_schedules` fires.
+def due_quarters(schedules: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The quarters of an hour from `start` until `end` in which each of `cron_schedules` fires.
+
+    A row has the job_id, the `quarter`'s beginning in UTC, and the part of it that counts, from `first` to `until`.
+    It is due at the `minutes` of the quarter and the `seconds` of those minutes whose bits are set, so a schedule
+    that fires every second costs no more than any other.
 
     Schedules are matched against a calendar of real instants, so a local time that daylight saving skips
     is never due and one that it repeats is due twice.
     """
-    schedule, local = F.col("schedule"), F.col("local_time")
+    schedule, local, quarter = F.col("schedule"), F.col("local_time"), F.col("quarter")
     readable = schedules.where("is_readable")
-    step = timedelta(minutes=_OFFSET_MINUTES)
-    steps = time_steps(floor_time(instant(start), step), math.ceil((end - start) / step) + 1, step)
+    steps = time_steps(floor_time(instant(start), _QUARTER), math.ceil((end - start) / _QUARTER) + 1, _QUARTER)
     calendar = (
         readable.select("timezone")
         .distinct()
-        .withColumn("utc_time", F.explode(steps))
-        .withColumn("local_time", F.convert_timezone(F.lit("UTC"), F.col("timezone"), "utc_time"))
+        .withColumn("quarter", F.explode(steps))
+        .withColumn("local_time", F.convert_timezone(F.lit("UTC"), F.col("timezone"), quarter))
         .withColumn("hour", F.hour(local))
     )
-    minutes_in = F.col("minute") - F.minute(local)
+    hours = readable.select(
+        "job_id",
+        "change_time",
+        "timezone",
+        _bits(schedule["minute"]).alias("minutes"),
+        _bits(schedule["second"]).alias("seconds"),
+        schedule.dropFields("minute", "second").alias("schedule"),
+    ).withColumn("hour", F.explode(schedule["hour"]))
     return (
-        lookup_join(readable.withColumn("hour", F.explode(schedule["hour"])), calendar, ["timezone", "hour"], "inner")
-        .where(cron.allows_date(schedule, local.cast("date")))
-        .withColumn("minute", F.explode(schedule["minute"]))
-        .where(minutes_in.between(0, _OFFSET_MINUTES - 1))
-        .withColumn("second", F.explode(schedule["second"]))
-        .withColumn("due", F.col("utc_time") + F.make_dt_interval(mins=minutes_in, secs="second"))
-        .where((F.col("due") >= F.greatest("change_time", instant(start))) & (F.col("due") < instant(end)))
-        .select("job_id", "due")
+        lookup_join(hours, calendar, ["timezone", "hour"], "inner")
+        .withColumn("minutes", _from_bit(F.col("minutes"), F.minute(local)).bitwiseAND((1 << _QUARTER_MINUTES) - 1))
+        .where((F.col("minutes") != 0) & cron.allows_date(schedule, local.cast("date")))
+        .select(
+            "job_id",
+            "quarter",
+            F.greatest(quarter, "change_time", instant(start)).alias("first"),
+            F.least(quarter + _QUARTER, instant(end)).alias("until"),
+            "minutes",
+            "seconds",
+        )
     )
 
 
+def _bits(values: Column) -> Column:
+    one = F.lit(1).cast("long")
+    return F.aggregate(values, one - 1, lambda bits, value: bits.bitwiseOR(F.call_function("shiftleft", one, value)))
+
+
+def _from_bit(bits: Column, position: Column) -> Column:
+    return F.call_function("shiftright", bits, position.cast("int"))
+
+
+def _lowest_bit(bits: Column) -> Column:
+    return F.bit_count(bits.bitwiseAND(-bits) - 1)
+
+
+def _minute_and_second(time: Column) -> tuple[Column, Column]:
+    """Where in a row of `due_quarters` the first whole second at or after `time` lies."""
+    offset = whole_seconds(F.col("quarter"), time + timedelta(microseconds=999_999))
+    return F.floor(offset / 60), offset % 60
+
+
+def _count_due(first: Column, until: Column) -> Column:
+    """How often a row of `due_quarters` is due from `first` up to `until`, neither of which reaches beyond it."""
+
+    def still_to_come(time: Column) -> Column:
+        minute, second = _minute_and_second(time)
+        minutes, seconds = _from_bit(F.col("minutes"), minute), F.col("seconds")
+        in_this_minute = minutes.bitwiseAND(1) * F.bit_count(_from_bit(seconds, second))
+        return in_this_minute + F.bit_count(F.shiftright(minutes, 1)) * F.bit_count(seconds)
+
+    return F.when(first < until, still_to_come(first) - still_to_come(until)).otherwise(0)
+
+
+def _next_due(time: Column) -> Column:
+    """The first due time of a row of `due_quarters` at or after `time`, given that there is one."""
+    minute, second = _minute_and_second(time)
+    minutes, seconds = _from_bit(F.col("minutes"), minute), F.col("seconds")
+    left = _from_bit(seconds, second) * minutes.bitwiseAND(1)
+    in_later_minute = 60 * (1 + _lowest_bit(F.shiftright(minutes, 1))) + _lowest_bit(seconds)
+    offset = 60 * minute + F.when(left != 0, second + _lowest_bit(left)).otherwise(in_later_minute)
+    return F.col("quarter") + F.lit(timedelta(seconds=1)) * offset
+
+
 def _starts_by_slot(timeline: DataFrame, start: datetime, end: datetime, grace: timedelta) -> DataFrame:
     """Per job and slot of length `grace`, the last start in it and the first start in the next slot.
 

@@ -31,6 +31,9 @@ _FIELDS = (
     _Field("year", 1970, 2099),
 )
 
+# IANA names that Java lacks, with the zones that they are links to.
+ZONE_LINKS = {"ROC": "Asia/Taipei"}
+
 # Stands for `L` among the allowed days.
 _LAST_DAY = -1
 

@@ -65,7 +65,7 @@ def test_due_and_missed_times(spark):
         "0 0 0 L * ?",
         "0 0 12 * * SUN/3 2023",
     ]
-    zones = ["UTC", "Asia/Kathmandu", "Pacific/Kiritimati", "America/Los_Angeles"]
+    zones = ["UTC", "Asia/Kathmandu", "Pacific/Kiritimati", "America/Los_Angeles", "ROC"]
     schedules = [(cron, zone, ago(days=400)) for cron in crons for zone in zones]
     schedules += [("* * 12 * * ?", "UTC", ago(hours=36, seconds=-1.5)), ("0 0 12 * * ? */2", "UTC", ago(hours=36))]
     starts = [
@@ -131,6 +131,16 @@ def test_upcoming_runs(spark):
     ]
 
 
+def test_a_thousand_every_second_jobs_are_counted_without_a_row_per_second(spark):
+    jobs = table(spark, "jobs", [cron_job(number, "* * * * * ?", "UTC") for number in range(1000)])
+    start = ago(days=7, seconds=-90.5)
+    timeline = table(spark, "job_run_timeline", [{"job_id": str(n), "period_start_time": start} for n in range(1000)])
+    week = 7 * 24 * 3600
+    counts = rows(missed_cron_runs(jobs, timeline, NOW), "due_count", "missed_count", "first_missed")
+    assert counts == 1000 * [(week, week - 91, ago(days=7, seconds=-91))]
+    assert rows(upcoming_cron_runs(jobs, start), "next_due", "due_count") == 1000 * [(ago(days=7, seconds=-91), week)]
+
+
 def test_sample_schedules(spark):
     folder = sample_folder("sf0.01")
     active = duckdb_over(folder).sql("""
