@@ -18,6 +18,8 @@ from jobscope.operators.ranking import greatest_row, top_rows
 DEFAULT_HISTORY_LENGTH = 5
 DEFAULT_LOOKBACK_HOURS = 24
 
+HISTORY_ORDER = ("period_start_time", "run_id", "result_state", "trigger_type", "run_duration_seconds", "termination_code")
+
 
 def job_id_by_name(jobs: DataFrame, name: str | None = None, exclude_deleted: bool = False) -> DataFrame:
     """Every job's current name and id. Former names never match, and several jobs may share a name."""
@@ -44,8 +46,7 @@ def job_status(timeline: DataFrame, job_id: str | None = None) -> DataFrame:
 
 def history_order() -> list[Column]:
     """Newest first, with ties broken by everything that a history shows."""
-    shown = ["period_start_time", "run_id", "result_state", "trigger_type", "run_duration_seconds", "termination_code"]
-    return [F.desc(column) for column in shown]
+    return [F.desc(column) for column in HISTORY_ORDER]
 
 
 def history_columns() -> list[Column | str]:

@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.analytics import lookups, views
-from jobscope.functions.states import is_failure
+from jobscope.functions.states import duration_or_zero, is_failure
+from jobscope.operators.partitioning import shuffle_partitions
 from jobscope.sources import Sources
 
 _JOB_PARAMETER = "job_id STRING DEFAULT NULL"
 
 
 class _TableFunction(NamedTuple):
-    """In `columns` and `condition`, `v` is the view of `rows`, and `{f}` qualifies the function's parameters."""
+    """In `columns` and `condition`, `v` is the view of `rows`, and `{f}` qualifies the function's parameters.
+
+    `query` is the function's body, in which `{rows}` stands for those columns of the rows that meet the condition.
+    """
 
     comment: str
     rows: DataFrame
@@ -30,6 +34,7 @@ class _TableFunction(NamedTuple):
     columns: str = "v.*"
     condition: str = "true"
     subject: str = "{f}.job_id IS NULL OR v.job_id = {f}.job_id"
+    query: str = "{rows}"
 
 
 def register_lookups(sources: Sources) -> list[str]:
@@ -38,7 +43,8 @@ def register_lookups(sources: Sources) -> list[str]:
     for name, function in functions.items():
         view = f"jobscope_{name}"
         function.rows.createOrReplaceTempView(view)
-        body = f"SELECT {function.columns} FROM {view} v WHERE ({function.subject}) AND {function.condition}"
+        rows = f"SELECT {function.columns} FROM {view} v WHERE ({function.subject}) AND {function.condition}"
+        body = function.query.replace("{rows}", rows)
         sources.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({', '.join(function.parameters)}) "
             f"RETURNS TABLE COMMENT '{function.comment}' RETURN {body.format(f=name)}"
@@ -46,10 +52,25 @@ def register_lookups(sources: Sources) -> list[str]:
     return list(functions)
 
 
+def _history_function(timeline: DataFrame) -> _TableFunction:
+    """Runs are ranked within shares of a job first, so that no task sorts the whole timeline of a busy job."""
+    share = F.pmod(F.xxhash64(*lookups.HISTORY_ORDER), F.lit(4 * shuffle_partitions(timeline)))
+    share_rank = F.row_number().over(Window.partitionBy("job_id", share).orderBy(*lookups.history_order()))
+    order = ", ".join(f"{column} DESC" for column in lookups.HISTORY_ORDER)
+    return _TableFunction(
+        "The last n runs of a job",
+        timeline.withColumns({"share_rank": share_rank, "duration_seconds": duration_or_zero()}),
+        parameters=(_JOB_PARAMETER, f"n INT DEFAULT {lookups.DEFAULT_HISTORY_LENGTH}"),
+        condition="v.share_rank <= if({f}.n < 0, raise_error('n must not be negative'), {f}.n)",
+        query="SELECT job_id, bigint(place) AS run_rank, run_id, result_state, trigger_type, period_start_time, "
+        "duration_seconds, termination_code "
+        f"FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY {order}) AS place FROM ({{rows}})) "
+        "WHERE place <= {f}.n",
+    )
+
+
 def _table_functions(sources: Sources) -> dict[str, _TableFunction]:
     jobs, timeline = sources.jobs, sources.timeline
-    rank = F.row_number().over(Window.partitionBy("job_id").orderBy(*lookups.history_order()))
-    history = timeline.withColumn("run_rank", rank).select(*lookups.history_columns())
     return {
         "job_id_by_name": _TableFunction(
             "The ids of the jobs that now bear a name",
@@ -59,13 +80,7 @@ def _table_functions(sources: Sources) -> dict[str, _TableFunction]:
         ),
         "job_creator": _TableFunction("Who made a job", lookups.job_creator(jobs)),
         "job_status": _TableFunction("The latest run of a job", lookups.job_status(timeline)),
-        "job_run_history": _TableFunction(
-            "The last n runs of a job",
-            history,
-            parameters=(_JOB_PARAMETER, f"n INT DEFAULT {lookups.DEFAULT_HISTORY_LENGTH}"),
-            columns="v.job_id, bigint(v.run_rank) AS run_rank, v.* EXCEPT (job_id, run_rank)",
-            condition="v.run_rank <= if({f}.n < 0, raise_error('n must not be negative'), {f}.n)",
-        ),
+        "job_run_history": _history_function(timeline),
         "failed_jobs": _TableFunction(
             "The failures of the last hours",
             lookups.failure_log(timeline.where(is_failure()), jobs),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobscope.answering.tagging import QUOTED
 from jobscope.functions.times import instant
 from jobscope.operators.partitioning import spread
-from jobscope.storage import save_step
+from jobscope.storage import files, save_step
 
 NO_TOOL = "none"
 
@@ -40,14 +40,19 @@ def route(model: PipelineModel, questions: DataFrame) -> DataFrame:
 
 
 def learn_and_route(questions: DataFrame, labels: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Train on the questions asked before `cutoff`, save the model, and route the others with the saved copy."""
+    """Train on the questions asked before `cutoff`, save the model, and route the others with the saved copy.
+
+    Each run saves its model in a new, numbered folder below `model_path`, so that earlier ones stay usable.
+    """
     is_early = F.coalesce(F.col("asked_at") < instant(cutoff), F.lit(False))
     examples = save_step(labels.join(questions.where(is_early), "request_id").select("question", "tool"))
     others = questions.where(~is_early)
     if examples.isEmpty():
         return others.select("request_id", F.lit(NO_TOOL).alias("predicted_tool"), F.lit(0.0).alias("confidence"))
-    train_router(examples).save(model_path)
-    return route(PipelineModel.load(model_path), others)
+    earlier = files.glob(questions.sparkSession, f"{model_path}/version-[0-9]*")
+    version = 1 + max((int(path.rpartition("-")[2]) for path in earlier), default=0)
+    train_router(examples).save(folder := f"{model_path}/version-{version:05d}")
+    return route(PipelineModel.load(folder), others)
 
 
 def _with_features(questions: DataFrame) -> DataFrame:

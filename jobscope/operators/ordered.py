@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from jobscope.storage import materialize
 
+_NO_KEY = "_all"
+
+# An ascending id holds the number of its partition above this many bits of position within it.
+_POSITION_BITS = 33
+
 
 class _Summary(NamedTuple):
     """One kind of summary: as a window function, over a whole slice, and joined up with an earlier part."""
@@ -50,7 +55,7 @@ def look_back(
     inputs = {name: value for _, values in requested for name, value in values.items()}
     kinds = {name: kind for kind, values in requested for name in values}
     if not keys:
-        keys, inputs = ["_all"], inputs | {"_all": F.lit(0)}
+        keys, inputs = [_NO_KEY], inputs | {_NO_KEY: F.lit(0)}
 
     sliced = _sorted_slices(rows.withColumns(inputs), [*keys, *order])
     within_slice = _over_earlier(kinds, [*keys, "_slice"], "_position")
@@ -77,10 +82,14 @@ def _carries(sliced: DataFrame, keys: Sequence[str], kinds: Mapping[str, _Summar
     """What a key brings along into a slice from its earlier slices.
 
     Only the first key of a slice can have begun earlier, so there is at most one row per slice, however
-    large the data. That is what makes the result safe to broadcast.
+    large the data. That is what makes those keys, and the result, safe to broadcast.
     """
     summaries = [kind.of_slice(F.col(name)).alias(name) for name, kind in kinds.items()]
     is_continued = F.row_number().over(Window.partitionBy(*keys).orderBy("_slice")) > 1
+    if keys != [_NO_KEY]:
+        is_first = F.col("_position") == F.shiftleft(F.col("_slice").cast("long"), _POSITION_BITS)
+        first_keys = sliced.where(is_first).select(F.struct(*keys).alias("_first"))
+        sliced = sliced.join(F.broadcast(first_keys), F.struct(*keys) == F.col("_first"), "semi")
     return (
         sliced.groupBy(*keys, "_slice")
         .agg(*summaries)

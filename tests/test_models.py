@@ -45,7 +45,9 @@ def test_the_router_ignores_the_labels_of_routed_questions(spark, tmp_path, earl
         spark, "questions", [{"request_id": 1, "question": "sla", "asked_at": LAST_WEEK}, {"request_id": 2}]
     )
     labels = table(spark, "question_labels", [*early_labels, {"request_id": 2, "tool": "job_status"}])
-    assert rows(learn_and_route(questions, labels, NOW, str(tmp_path / "router")), "predicted_tool") == [(expected,)]
+    for _ in ("first run", "rerun"):
+        routed = learn_and_route(questions, labels, NOW, str(tmp_path / "router"))
+        assert rows(routed, "predicted_tool") == [(expected,)]
 
 
 def test_failure_risk_ranks_held_out_runs(sources):

@@ -175,6 +175,13 @@ def test_endpoint_bodies_are_parsed_strictly(spark):
     assert_parsed_strictly(calls_of(spark, bodies))
 
 
+def test_a_very_long_number_spoils_only_its_own_record(spark):
+    digits = "7" * 2000
+    body = f'{{"inputs": [{{"question": {digits}}}, {{"question": "{digits}", "extra": -0.{digits}e{digits}}}]}}'
+    parsed = parse_calls(table(spark, "endpoint_calls", [{"call_id": 1, "body": body}]))
+    assert rows(parsed, "record_no", "verdict", "question") == [(1, "bad_record", None), (2, "ok", digits)]
+
+
 def test_sample_calls_are_parsed_strictly(spark):
     assert_parsed_strictly(Sources.in_folder(spark, sample_folder("sf0.01")).table("endpoint_calls"))
 

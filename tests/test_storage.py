@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobscope.storage import KeyedTable, new_folder
-from jobscope.storage.scratch import scratch_root
+from jobscope.storage.scratch import scratch_root, shared_folder
 from tests.support import frame, rows
 
 
@@ -99,4 +99,9 @@ def cluster_session(configured: dict):
 def test_a_cluster_must_name_a_shared_folder():
     assert scratch_root(cluster_session({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(cluster_session({}))
+        scratch_root(cluster_session({"spark.sql.warehouse.dir": "file:/home/ana/warehouse"}))
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used(spark):
+    assert shared_folder(cluster_session({"spark.sql.warehouse.dir": "hdfs:///w/"})) == "hdfs:///w/jobscope-scratch"
+    assert scratch_root(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
