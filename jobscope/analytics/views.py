@@ -10,7 +10,7 @@ from jobscope.functions.states import FAILED_STATES, has_result, is_failure, is_
 from jobscope.functions.text import first_non_blank
 from jobscope.functions.times import lookback_cutoff
 from jobscope.operators.joins import lookup_join
-from jobscope.operators.ranking import greatest_row
+from jobscope.operators.ranking import greatest_row, top_rows
 from jobscope.sources.schemas import SCHEMAS
 
 READ = "read"
@@ -33,6 +33,20 @@ def newest_task_version(tasks: DataFrame, *columns: Column | str) -> DataFrame:
     return greatest_row(tasks, ["job_id", "task_key"], "change_time", *columns)
 
 
+def deciding_versions(jobs: DataFrame) -> DataFrame:
+    """The rows that any lookup of a job's present state needs: its newest edits and its newest tombstones."""
+    marked = jobs.withColumn("_is_deleted", is_tombstone())
+    newest = top_rows(marked, ["job_id", "_is_deleted"], [F.desc("change_time")], 1, "_rank", ties=True)
+    return newest.select(*jobs.columns)
+
+
+def deciding_periods(timeline: DataFrame, n: int | Column) -> DataFrame:
+    """The rows that a status, an SLA check and a history of `n` need: the newest `n` with a result and without."""
+    marked = timeline.withColumn("_has_result", has_result())
+    order = [F.desc("period_start_time"), F.desc("run_id")]
+    return top_rows(marked, ["job_id", "_has_result"], order, n, "_rank", ties=True).select(*timeline.columns)
+
+
 def without_tombstones(log: DataFrame) -> DataFrame:
     """The rows of a change log that describe a version rather than a deletion."""
     return log.where(~is_tombstone())

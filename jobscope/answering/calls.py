@@ -1,19 +1,18 @@
 """Sharing work between requests: however many make the same call, it is looked up once."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.answering import tools
 from jobscope.answering.facts import Facts
-from jobscope.operators.joins import lookup_join
-from jobscope.storage import materialize
+from jobscope.operators.joins import block_join, lookup_join
+from jobscope.session import side_by_side
+from jobscope.storage import materialize, save_step
 
-# Turns the distinct arguments of one lookup into text.
+# Turns the distinct arguments of one lookup into text: either one `report` each, or numbered pieces.
 Reporter = Callable[[DataFrame, Facts], DataFrame]
 
 _ALL_ARGUMENTS = sorted({argument for arguments in tools.ARGUMENTS.values() for argument in arguments})
@@ -35,24 +34,35 @@ def with_call(prepared: DataFrame) -> DataFrame:
     return materialize(prepared.withColumn("call", F.when(F.isnull("fault"), call)))
 
 
-def report(calling: DataFrame, reporters: Mapping[str, Reporter], facts: Facts) -> dict[str, DataFrame]:
-    """Each lookup's reports on its distinct calls. The lookups are independent, so their jobs run side by side."""
-    made = materialize(calling.where(F.isnotnull("call")).select("call.*").distinct())
+def reply_pieces(calling: DataFrame, reporters: Mapping[str, Reporter], facts: Facts) -> DataFrame:
+    """(call, piece_no, piece, found): the reply to each distinct call. The lookups run side by side."""
+    made = save_step(calling.where(F.isnotnull("call")).select("call.*").distinct())
+    facts = facts.for_calls(made)
 
-    @inheritable_thread_target(calling.sparkSession)
-    def report_for(tool: str) -> DataFrame:
-        asked = made.where(F.col("tool") == tool).select(*tools.ARGUMENTS[tool])
-        return materialize(reporters[tool](asked, facts))
+    def pieces_for(tool: str) -> DataFrame:
+        taken = tools.ARGUMENTS[tool]
+        texts = reporters[tool](made.where(F.col("tool") == tool).select(*taken), facts)
+        if "report" in texts.columns:
+            texts = texts.withColumns({"piece_no": F.lit(0), "piece": F.col("report")})
+        call = F.struct(F.lit(tool), *[name if name in taken else F.lit(None) for name in _ALL_ARGUMENTS])
+        columns = call.cast(made.schema).alias("call"), F.col("piece_no").cast("long"), "piece", "found"
+        return materialize(texts.select(*columns))
 
-    with ThreadPoolExecutor(len(reporters)) as pool:
-        return dict(zip(reporters, pool.map(report_for, reporters)))
+    return reduce(DataFrame.union, side_by_side(calling.sparkSession, *[partial(pieces_for, tool) for tool in reporters]))
 
 
-def with_reports(calling: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the `report` and `status` of each request's call, given every lookup's reports."""
-    tagged = [report.withColumn("tool", F.lit(tool)) for tool, report in reports.items()]
-    by_call = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).select(
-        F.struct("tool", *_ALL_ARGUMENTS).alias("call"), "found", "report"
-    )
+def with_first_piece(calling: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add the first `piece` of the reply to each request's call, and the request's `status`."""
     status = F.when(F.isnotnull("fault"), tools.ERROR).when(F.col("found"), tools.OK).otherwise(tools.NOT_FOUND)
-    return lookup_join(calling, by_call, ["call"]).withColumn("status", status)
+    first = pieces.where("piece_no = 0").select("call", "piece", "found")
+    return lookup_join(calling, first, ["call"]).withColumn("status", status).drop("found")
+
+
+def with_later_pieces(replies: DataFrame, pieces: DataFrame, key: str = "call") -> DataFrame:
+    """Each row of `replies` (key, piece, ...) as `piece_no` 0, and a copy of it for each later piece under its key.
+
+    Very many requests may ask for one very long list, so the join is cut into blocks.
+    """
+    items = pieces.where("piece_no > 0").select(key, "piece_no", "piece")
+    later = block_join(replies.where(F.isnotnull(key)).drop("piece"), items, key)
+    return replies.withColumn("piece_no", F.lit(0)).unionByName(later).drop(key)

@@ -1,86 +1,169 @@
 """What answers are made from: the lookups over all jobs, as they stand at one moment."""
 
-from functools import cached_property
+import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import lookups, views
+from jobscope.answering import tools
 from jobscope.functions.states import is_failure
 from jobscope.operators.joins import lookup_join
 from jobscope.sources import Sources
 from jobscope.storage import save_step
 
+# Up to this many job ids are given to a scan as a filter, so that it can skip files.
+_MAX_FILTER_IDS = 1000
+
+
+def _once(build: Callable[["Facts"], DataFrame]) -> property:
+    """A property that is built on first use, by one thread, while any others wait for it."""
+
+    def get(facts: "Facts") -> DataFrame:
+        with facts._locks[build.__name__]:
+            if build.__name__ not in facts._built:
+                facts._built[build.__name__] = build(facts)
+            return facts._built[build.__name__]
+
+    return property(get)
+
 
 class Facts:
-    """The lookups as plans over the source tables, for answering one batch."""
+    """The lookups as plans over the source tables. Each of them scans its tables anew."""
 
     def __init__(self, sources: Sources):
         self.sources = sources
+        self._built: dict[str, DataFrame] = {}
+        self._locks = defaultdict(Lock)
+
+    def for_batch(self) -> "Facts":
+        """The same facts, arranged so that all lookups of one batch share their scans."""
+        return _BatchFacts(self.sources, save_step(views.deciding_versions(self.sources.jobs)))
 
-    @cached_property
+    def for_calls(self, calls: DataFrame) -> "Facts":
+        """Facts that suffice for these (tool, job_id, n) calls."""
+        return self
+
+    @_once
     def directory(self) -> DataFrame:
-        return self._keep(views.name_directory(self.sources.jobs))
+        return self._keep(views.name_directory(self._jobs))
 
-    @cached_property
+    @_once
     def creators(self) -> DataFrame:
-        return self._keep(lookups.job_creator(self.sources.jobs))
+        return self._keep(lookups.job_creator(self._jobs))
 
-    @cached_property
+    @_once
     def statuses(self) -> DataFrame:
-        return self._keep(lookups.job_status(self.sources.timeline))
+        return self._keep(lookups.job_status(self._periods))
 
-    @cached_property
+    @_once
     def failures(self) -> DataFrame:
-        return self._keep(lookups.failure_log(self.sources.timeline.where(is_failure()), self.sources.jobs))
+        return self._keep(lookups.failure_log(self.sources.timeline.where(is_failure()), self._jobs))
 
-    @cached_property
+    @_once
     def last_finished(self) -> DataFrame:
-        return self._keep(lookups.last_finished(self.sources.timeline))
+        return self._keep(lookups.last_finished(self._periods))
 
-    @cached_property
+    @_once
     def tasks(self) -> DataFrame:
         return self._keep(lookups.job_task_list(self.sources.tasks))
 
-    @cached_property
+    @_once
     def schedules(self) -> DataFrame:
-        return self._keep(lookups.job_schedule(self.sources.jobs))
+        return self._keep(lookups.job_schedule(self._jobs))
 
-    @cached_property
+    @_once
     def edges(self) -> DataFrame:
         return self._keep(lookups.lineage_edges(self.sources.lineage))
 
     def history(self, asked: DataFrame) -> DataFrame:
-        """The last n runs for each (job_id, n). A job's runs are ranked once, as far as its greatest n."""
-        return lookup_join(self._ranked_runs(asked), asked, ["job_id"], "inner").where("run_rank <= n")
+        """The last n runs for each (job_id, n)."""
+        return _history(self._periods, asked)
+
+    @property
+    def _jobs(self) -> DataFrame:
+        return self.sources.jobs
 
-    def _ranked_runs(self, asked: DataFrame) -> DataFrame:
-        longest = asked.groupBy("job_id").agg(F.max("n").alias("greatest_n"))
-        wanted = lookup_join(self.sources.timeline, longest, ["job_id"], "inner")
-        return lookups.job_run_history(wanted, F.col("greatest_n"))
+    @property
+    def _periods(self) -> DataFrame:
+        return self.sources.timeline
 
     def _keep(self, lookup: DataFrame) -> DataFrame:
         return lookup
 
 
+class _BatchFacts(Facts):
+    """Facts from the saved newest `versions` of the jobs, and from the newest periods of those that `calls` name."""
+
+    def __init__(self, sources: Sources, versions: DataFrame, calls: DataFrame | None = None):
+        super().__init__(sources)
+        self._versions, self._calls = versions, calls
+
+    def for_batch(self) -> Facts:
+        return self
+
+    def for_calls(self, calls: DataFrame) -> Facts:
+        return _BatchFacts(self.sources, self._versions, calls)
+
+    @property
+    def _jobs(self) -> DataFrame:
+        return self._versions
+
+    @_once
+    def _periods(self) -> DataFrame:
+        if self._calls is None:
+            return self.sources.timeline
+        about_runs = self._calls.where(F.col("tool").isin(tools.STATUS, tools.SLA, tools.HISTORY))
+        wanted = _with_greatest_n(self.sources.timeline, about_runs.withColumn("n", F.greatest("n", F.lit(1))))
+        return save_step(views.deciding_periods(wanted, F.col("greatest_n")).drop("greatest_n"))
+
+
 class StoredFacts(Facts):
     """The lookups computed once and saved, for answering batch after batch without rescanning the sources.
 
-    Only a batch that asks for a history of more than `history_length` runs goes back to the timeline.
+    Only a request for a history of more than `history_length` runs goes back to the timeline. `edition` tells
+    these facts from those of any other moment.
     """
 
     def __init__(self, sources: Sources, history_length: int = 100):
         super().__init__(sources)
+        self.edition = uuid.uuid4().hex
         self._history_length = history_length
 
-    @cached_property
-    def _recent_runs(self) -> DataFrame:
-        return self._keep(lookups.job_run_history(self.sources.timeline, self._history_length))
+    def for_batch(self) -> Facts:
+        return self
 
-    def _ranked_runs(self, asked: DataFrame) -> DataFrame:
-        if asked.where(F.col("n") > self._history_length).isEmpty():
-            return self._recent_runs
-        return super()._ranked_runs(asked)
+    def history(self, asked: DataFrame) -> DataFrame:
+        is_long = F.col("n") > self._history_length
+        stored = super().history(asked.where(~is_long))
+        job_ids = [row.job_id for row in asked.where(is_long).select("job_id").take(_MAX_FILTER_IDS + 1)]
+        if not job_ids:
+            return stored
+        timeline = self.sources.timeline
+        if len(job_ids) <= _MAX_FILTER_IDS:
+            timeline = timeline.where(F.col("job_id").isin(job_ids))
+        return stored.union(_history(timeline, asked.where(is_long)))
+
+    @_once
+    def _jobs(self) -> DataFrame:
+        return self._keep(views.deciding_versions(self.sources.jobs))
+
+    @_once
+    def _periods(self) -> DataFrame:
+        return self._keep(views.deciding_periods(self.sources.timeline, max(self._history_length, 1)))
 
     def _keep(self, lookup: DataFrame) -> DataFrame:
         return save_step(lookup)
+
+
+def _history(timeline: DataFrame, asked: DataFrame) -> DataFrame:
+    """A job's runs are ranked once, as far as its greatest n."""
+    ranked = lookups.job_run_history(_with_greatest_n(timeline, asked), F.col("greatest_n"))
+    return lookup_join(ranked, asked, ["job_id"], "inner").where("run_rank <= n")
+
+
+def _with_greatest_n(timeline: DataFrame, asked: DataFrame) -> DataFrame:
+    return lookup_join(timeline, asked.groupBy("job_id").agg(F.max("n").alias("greatest_n")), ["job_id"], "inner")

@@ -1,8 +1,8 @@
 """The nine lookups as text.
 
 `asked` holds the distinct arguments to report on. Most reports return those columns with `report` and
-`found`. Failure and lineage lists grow with the data, so they come as numbered pieces instead: piece 0
-is the heading, and the pieces joined by newlines are the report.
+`found`. Lists grow with the data, so they come as numbered pieces instead: piece 0 is the heading, and the
+pieces joined by newlines are the report. Task lists and run histories are also offered as one text each.
 """
 
 from datetime import datetime
@@ -15,28 +15,26 @@ from jobscope.analytics import lookups, views
 from jobscope.answering import tools, wording
 from jobscope.answering.calls import Reporter
 from jobscope.answering.facts import Facts
+from jobscope.answering.lookbacks import failures_within_reach, list_within
 from jobscope.functions.states import duration_or_zero, has_result, keeps_limit
 from jobscope.functions.text import fill, first_non_blank
 from jobscope.functions.times import lookback_cutoff
 from jobscope.operators.joins import lookup_join
-from jobscope.operators.ordered import look_back, number_rows
+from jobscope.operators.ordered import number_rows
 
-# The failures that one join key pairs with a look-back.
-_BLOCK_ROWS = 1000
 
-
-def reporters(now: datetime) -> dict[str, Reporter]:
-    """The report of each lookup."""
+def reporters(now: datetime, headings_only: bool = False) -> dict[str, Reporter]:
+    """The report of each lookup. With `headings_only`, failure and lineage lists come without their items."""
     return {
         tools.JOB_ID: job_id_report,
         tools.CREATOR: creator_report,
         tools.STATUS: status_report,
-        tools.HISTORY: history_report,
-        tools.FAILED_JOBS: partial(failure_pieces, now=now),
+        tools.HISTORY: history_pieces,
+        tools.FAILED_JOBS: partial(failure_heading if headings_only else failure_pieces, now=now),
         tools.SLA: sla_report,
-        tools.TASKS: tasks_report,
+        tools.TASKS: task_pieces,
         tools.SCHEDULE: schedule_report,
-        tools.LINEAGE: lineage_pieces,
+        tools.LINEAGE: lineage_heading if headings_only else lineage_pieces,
     }
 
 
@@ -60,6 +58,13 @@ def history_report(asked: DataFrame, facts: Facts) -> DataFrame:
     return report_on(asked, history_listing(facts.history(asked)), F.col("text"), wording.NO_HISTORY)
 
 
+def history_pieces(asked: DataFrame, facts: Facts) -> DataFrame:
+    """(job_id, n, piece_no, piece, found): the same, with a piece for each run."""
+    runs = facts.history(asked)
+    items = runs.withColumns({"piece_no": F.col("run_rank"), "piece": fill(wording.HISTORY_ITEM, runs)})
+    return _under_heading(asked, items, wording.HISTORY_HEADING, wording.NO_HISTORY)
+
+
 def history_listing(runs: DataFrame) -> DataFrame:
     """(job_id, n, text): rows of `job_run_history`, with the `n` that they were asked for, as one text each."""
     text = _join_lines(fill(wording.HISTORY_HEADING, runs), fill(wording.HISTORY_ITEM, runs), "run_rank")
@@ -87,6 +92,13 @@ def tasks_report(asked: DataFrame, facts: Facts) -> DataFrame:
     return report_on(asked, tasks.groupBy("job_id").agg(text.alias("text")), F.col("text"), wording.NO_TASKS)
 
 
+def task_pieces(asked: DataFrame, facts: Facts) -> DataFrame:
+    """(job_id, piece_no, piece, found): the same, with a piece for each task."""
+    tasks = lookup_join(facts.tasks, asked, ["job_id"], "semi")
+    items = number_rows(tasks, ["job_id"], ["task_key"], "piece_no").withColumn("piece", fill(wording.TASK_ITEM, tasks))
+    return _under_heading(asked, items, wording.TASKS_HEADING, wording.NO_TASKS)
+
+
 def schedule_report(asked: DataFrame, facts: Facts) -> DataFrame:
     """Per job_id, how the job is triggered."""
     schedules = facts.schedules
@@ -101,33 +113,22 @@ def schedule_report(asked: DataFrame, facts: Facts) -> DataFrame:
 
 
 def failure_pieces(asked: DataFrame, facts: Facts, now: datetime) -> DataFrame:
-    """(hours, piece_no, piece, found): the failures within each look-back, newest first.
-
-    A shorter list is the beginning of every longer one. So the failures are numbered once, and each
-    look-back is sorted in among them to learn how many it takes.
-    """
-    failures = failures_within_reach(asked, facts, now)
+    """(hours, piece_no, piece, found): the failures within each look-back, newest first."""
+    failures, lookbacks = failures_within_reach(asked, facts, now)
     lines = failures.select("period_start_time", fill(wording.FAILURE_ITEM, failures).alias("piece"))
-    cutoffs = asked.withColumn("period_start_time", lookback_cutoff(now, F.col("hours")))
-    is_line, newer = F.isnull("hours"), F.col("newer")
-    counted = look_back(
-        lines.unionByName(cutoffs, allowMissingColumns=True),
-        [],
-        [F.desc("period_start_time"), "hours", "piece"],
-        sums={"newer": is_line.cast("int")},
-    )
-    block = F.floor(newer / _BLOCK_ROWS)
-    numbered = counted.where(is_line).select(block.alias("block"), (newer + 1).alias("piece_no"), "piece")
-    lists = counted.where(~is_line).select("hours", "newer")
-    items = lists.withColumn("block", F.explode(F.sequence(F.lit(0), block))).join(numbered, "block")
-    titles = lists.select("hours", F.when(newer > 0, fill(wording.FAILURES_HEADING, lists)).alias("report"))
-    return _pieces("hours", or_not_found(titles, wording.NO_FAILURES), items.where("piece_no <= newer"))
+    sizes, items = list_within(asked, lookbacks, lines, now)
+    return as_pieces(_failure_titles(sizes, F.col("size") > 0), items)
+
 
+def failure_heading(asked: DataFrame, facts: Facts, now: datetime) -> DataFrame:
+    """Per look-back, the first of its `failure_pieces`, which only the newest failure decides."""
+    newest = facts.failures.agg(F.max("period_start_time")).scalar()
+    return _failure_titles(asked, newest >= lookback_cutoff(now, F.col("hours")))
 
-def failures_within_reach(asked: DataFrame, facts: Facts, now: datetime) -> DataFrame:
-    """The failures within the longest look-back that was asked for. As a literal, that reaches the scan."""
-    longest = asked.agg(F.max("hours")).first()[0] or 0
-    return facts.failures.where(F.col("period_start_time") >= lookback_cutoff(now, longest))
+
+def _failure_titles(lookbacks: DataFrame, has_failures: Column) -> DataFrame:
+    heading = F.when(has_failures, fill(wording.FAILURES_HEADING, lookbacks))
+    return or_not_found(lookbacks.select("hours", heading.alias("report")), wording.NO_FAILURES)
 
 
 def lineage_pieces(asked: DataFrame, facts: Facts) -> DataFrame:
@@ -140,13 +141,13 @@ def lineage_pieces(asked: DataFrame, facts: Facts) -> DataFrame:
     )
     lines = edges.select("job_id", "event_date", fill(wording.LINEAGE_ITEM, edges).alias("piece"))
     items = number_rows(lines, ["job_id"], [F.desc("event_date"), "piece"], "piece_no")
-    titles = report_on(asked, items.where("piece_no = 1"), fill(wording.LINEAGE_HEADING, items), wording.NO_LINEAGE)
-    return _pieces("job_id", titles, items)
+    return _under_heading(asked, items, wording.LINEAGE_HEADING, wording.NO_LINEAGE)
 
 
-def headings(pieces: DataFrame) -> DataFrame:
-    """The first piece of each list, in the shape of the other reports."""
-    return pieces.where("piece_no = 0").drop("piece_no").withColumnRenamed("piece", "report")
+def lineage_heading(asked: DataFrame, facts: Facts) -> DataFrame:
+    """Per job_id, the first of its `lineage_pieces`."""
+    active = facts.edges.select("job_id").distinct()
+    return report_on(asked, active, fill(wording.LINEAGE_HEADING, active), wording.NO_LINEAGE)
 
 
 def report_on(asked: DataFrame, known: DataFrame, text: Column, not_found: str) -> DataFrame:
@@ -167,6 +168,12 @@ def _join_lines(heading: Column, line: Column, order: str) -> Column:
     return F.concat_ws("\n", heading, lines["line"])
 
 
-def _pieces(key: str, titles: DataFrame, items: DataFrame) -> DataFrame:
-    later = items.select(key, "piece_no", "piece", F.lit(True).alias("found"))
-    return later.union(titles.select(key, F.lit(0), "report", "found"))
+def as_pieces(titles: DataFrame, items: DataFrame) -> DataFrame:
+    """The reports in `titles` as piece 0, followed by the numbered `items` for the same arguments."""
+    arguments = titles.drop("report", "found").columns
+    later = items.select(*arguments, "piece_no", "piece", F.lit(True).alias("found"))
+    return later.union(titles.select(*arguments, F.lit(0), "report", "found"))
+
+
+def _under_heading(asked: DataFrame, items: DataFrame, heading: str, not_found: str) -> DataFrame:
+    return as_pieces(report_on(asked, items.where("piece_no = 1"), fill(heading, items), not_found), items)

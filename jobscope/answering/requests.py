@@ -18,6 +18,7 @@ FAULTS = {
     "no_job": "no job was named",
     "negative_n": "the number of runs must not be negative",
     "no_limit": "an SLA check needs a time limit in seconds",
+    "unread_amount": "the number or span of time could not be read",
 }
 
 
@@ -86,12 +87,12 @@ def validate(carried: DataFrame) -> DataFrame:
 
 def prepare(requests: DataFrame, directory: DataFrame, memory: DataFrame | None = None) -> DataFrame:
     """All of the above in order, with defaults filled in."""
-    return validate(carry_thread_context(resolve_job_names(_with_defaults(requests), directory), memory))
+    return validate(carry_thread_context(resolve_job_names(with_defaults(requests), directory), memory))
 
 
 def distinct_calls(requests: DataFrame, tool: str) -> DataFrame:
     """The distinct, complete and valid arguments with which `requests` call one lookup."""
-    calls = _with_defaults(_without_blanks(requests.where(F.col("tool") == tool))).select(*tools.ARGUMENTS[tool])
+    calls = with_defaults(_without_blanks(requests.where(F.col("tool") == tool))).select(*tools.ARGUMENTS[tool])
     if tool == tools.HISTORY:
         calls = calls.where("n >= 0")
     return calls.dropna().distinct()
@@ -116,5 +117,6 @@ def _without_blanks(requests: DataFrame) -> DataFrame:
     return requests.withColumns({column: blank_to_null(column) for column in ("job_id", "job_name")})
 
 
-def _with_defaults(requests: DataFrame) -> DataFrame:
+def with_defaults(requests: DataFrame) -> DataFrame:
+    """`requests` with the default history length and look-back where they give none."""
     return requests.fillna({"n": DEFAULT_HISTORY_LENGTH, "hours": DEFAULT_LOOKBACK_HOURS})

@@ -25,6 +25,8 @@ ARGUMENTS = {
 
 ALL = tuple(ARGUMENTS)
 ABOUT_A_JOB = tuple(tool for tool in ALL if "job_id" in ARGUMENTS[tool])
+# The lookups whose reply grows with the data.
+LISTS = (HISTORY, FAILED_JOBS, TASKS, LINEAGE)
 
 OK = "ok"
 NOT_FOUND = "not_found"

@@ -24,17 +24,17 @@ def least_row(rows: DataFrame, keys: Sequence[str], *columns: Column | str) -> D
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int | Column, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int | Column, rank: str, ties: bool = False
 ) -> DataFrame:
     """The first `limit` rows of each key in `order`, numbered from 1 in the new column `rank`.
 
     `limit` may be a column that is constant within a key. Spark applies a literal limit within every input
     task, which thins out a hot key enough if the limit is small. Otherwise each key is first dealt into
-    shares that are cut down separately.
+    shares that are cut down separately. With `ties`, rows that `order` does not tell apart share a rank.
     """
 
     def keep_best(candidates: DataFrame, *group: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        position = (F.rank() if ties else F.row_number()).over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
 
     if isinstance(limit, Column) or limit > _SMALL_LIMIT:

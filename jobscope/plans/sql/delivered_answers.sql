@@ -1 +1 @@
-SELECT request_id, coalesce(answer, error) AS reply FROM {{answer_questions}}
+SELECT request_id, piece_no, coalesce(piece, error) AS piece FROM {{views/reply_pieces}}

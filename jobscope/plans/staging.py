@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from jobscope.analytics import lookups, views
 from jobscope.analytics.lookups import DEFAULT_LOOKBACK_HOURS
 from jobscope.answering import reports, tools
-from jobscope.answering.answers import run_questions
+from jobscope.answering.answers import as_requests, store_answers
 from jobscope.answering.facts import Facts
 from jobscope.answering.requests import distinct_calls
 from jobscope.functions import states, text
-from jobscope.functions.times import instant, lookback_cutoff
+from jobscope.functions.times import instant, lookback_cutoff, whole_seconds
 from jobscope.operators.joins import lookup_join
 from jobscope.operators.ordered import number_rows
 from jobscope.plans.defaults import SLA_SECONDS, SNAPSHOT_TIME, output_folder
@@ -50,9 +50,10 @@ def threaded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_answers(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, output: str | None = None
 ) -> DataFrame:
-    """Store the answers, and return what each sender gets to see: one text per question, in arrival order."""
-    answers = run_questions(Sources.in_folder(spark, data_dir), output_folder(spark, output), now)
-    return answers.select("request_id", F.coalesce("answer", "error").alias("reply")).orderBy("request_id")
+    """Store the answers, and read back all that each sender gets to see, in numbered pieces."""
+    sources = Sources.in_folder(spark, data_dir)
+    stored = store_answers(as_requests(sources.questions), sources, output_folder(spark, output), now)
+    return stored.in_full().select("request_id", "piece_no", "piece")
 
 
 def run_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +153,16 @@ def name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_cutoffs(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """How far back each request for failures reaches, within the years 1 to 9999."""
+    """How far back each request for failures reaches: in seconds since 1970, and as a time if it has a date."""
     asked = Sources.in_folder(spark, data_dir).requests.where(F.col("tool") == tools.FAILED_JOBS)
     hours = F.coalesce("hours", F.lit(DEFAULT_LOOKBACK_HOURS))
-    cutoff = F.least(F.greatest(lookback_cutoff(now, hours), instant(datetime.min)), instant(datetime.max))
-    return asked.select("request_id", hours.alias("hours"), cutoff.alias("cutoff"))
+    cutoff = lookback_cutoff(now, hours)
+    return asked.select(
+        "request_id",
+        hours.alias("hours"),
+        whole_seconds(instant(datetime(1970, 1, 1)), cutoff).alias("cutoff_seconds"),
+        F.when(cutoff.between(instant(datetime.min), instant(datetime.max)), cutoff).alias("cutoff"),
+    )
 
 
 def version_creators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """A Spark session with the settings these jobs run best under. Results do not depend on them."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -42,3 +44,10 @@ def set_if_open(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for key in open_keys:
         spark.conf.set(key, settings[key])
     return open_keys
+
+
+def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of independent `actions`, whose Spark jobs are submitted at the same time."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

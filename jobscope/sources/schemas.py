@@ -61,6 +61,7 @@ SCHEMAS = {
         event_time=_TIME,
     ),
     "questions": _struct(request_id=_LONG, thread_id=_TEXT, question=_TEXT, asked_at=_TIME),
+    "compound_questions": _struct(request_id=_LONG, thread_id=_TEXT, question=_TEXT, asked_at=_TIME),
     "question_labels": _struct(request_id=_LONG, tool=_TEXT),
     "requests": _struct(
         request_id=_LONG,
@@ -79,7 +80,11 @@ SCHEMAS = {
 METADATA_TABLES = ("jobs", "job_run_timeline", "job_tasks", "table_lineage")
 
 # Columns that a table may leave out altogether; they then read as null.
-_OPTIONAL_COLUMNS = {"questions": {"thread_id", "asked_at"}, "requests": {"thread_id"}}
+_OPTIONAL_COLUMNS = {
+    "questions": {"thread_id", "asked_at"},
+    "compound_questions": {"thread_id", "asked_at"},
+    "requests": {"thread_id"},
+}
 
 # Columns that the lookups do without. An analysis that needs one stops with its name if it is absent.
 _ANALYSIS_COLUMNS = {("event_time",), ("entity_metadata", "job_info", "job_run_id")}

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobscope.answering.answers import AnswerStore, answer_questions
+from jobscope.answering import calls, reports, tools
+from jobscope.answering.answers import AnswerStore, answers_from, as_requests
 from jobscope.answering.facts import StoredFacts
+from jobscope.answering.requests import prepare, thread_memory
 from jobscope.functions.text import thread_or_default
 from jobscope.functions.times import HOUR, floor_time, utc_now
+from jobscope.operators.joins import lookup_join
+from jobscope.session import side_by_side
 from jobscope.sources import Sources
 from jobscope.storage import KeyedTable, materialize
 from jobscope.streaming.job import StreamingJob, UpsertingJob
@@ -22,6 +26,7 @@ class AnswerStream(StreamingJob):
     Each thread's job is kept in a table that never expires. A batch reads that table as it was before the
     batch, so one that is replayed after a crash gives the same answers. `clock` supplies each batch's "now".
     The metadata tables are not read for every batch, but condensed anew once `refresh_every` has passed.
+    Until then a list is built and stored once; a list of failures, once for each "now".
     """
 
     inputs = ("questions",)
@@ -38,7 +43,7 @@ class AnswerStream(StreamingJob):
         self._facts, self._refreshed_at = StoredFacts(sources), clock()
 
     def read(self) -> DataFrame:
-        return self.store.answers.read()
+        return self.store.read().rows
 
     def _writer(self, questions: DataFrame) -> DataStreamWriter:
         return questions.writeStream.foreachBatch(self._answer)
@@ -49,9 +54,18 @@ class AnswerStream(StreamingJob):
             self._facts, self._refreshed_at = StoredFacts(self._facts.sources.reopened()), now
         threads = questions.select(thread_or_default().alias("thread_id"))
         memory = self._memory.read(before=batch_id, matching=threads) if self._memory.exists(before=batch_id) else None
-        answers = answer_questions(questions, self._facts, now, memory)
-        self.store.save(answers, batch_id)
-        self._memory.upsert(answers.memory, batch_id)
+        calling = calls.with_call(prepare(as_requests(questions), self._facts.directory, memory))
+
+        moment = F.when(F.col("call.tool") == tools.FAILED_JOBS, now.isoformat())
+        edition = F.concat_ws(" ", F.lit(self._facts.edition), moment)
+        stored = self.store.headings(calling, edition, before=batch_id)
+        unanswered = calling if stored is None else lookup_join(calling, stored, ["call"], "anti")
+        answers = answers_from(calling, calls.reply_pieces(unanswered, reports.reporters(now), self._facts), stored)
+        side_by_side(
+            self.spark,
+            lambda: self.store.save(answers, batch_id, edition),
+            lambda: self._memory.upsert(thread_memory(calling), batch_id),
+        )
 
 
 class ThreadSessions(UpsertingJob):

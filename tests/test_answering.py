@@ -4,64 +4,30 @@ import json
 
 from pyspark.sql import functions as F
 
-from jobscope.answering.answers import AnswerStore, run_requests
+from jobscope.answering.answers import AnswerStore, answer_questions, run_requests
 from jobscope.answering.compound import answer_in_steps
 from jobscope.answering.facts import Facts, StoredFacts
 from jobscope.answering.free_form import answer_in_prose
-from jobscope.answering.responses import respond
+from jobscope.answering.replies import ReplyArchive
+from jobscope.answering.responses import as_json, respond
 from jobscope.answering.transcript import Transcript
 from jobscope.answering.understanding import understand
 from jobscope.plans.catalog import PLANS, sql_definition
 from jobscope.sources import Sources
-from tests.support import NOW, ago, duckdb_over, frame, rows, sample_folder, sources_of, table
+from jobscope.sources.schemas import METADATA_TABLES
+from tests.estate import FAILURE_REPORT, LINEAGE_REPORT, estate, joined, questions_of
+from tests.support import NOW, ago, duckdb_over, frame, physical_plan, rows, sample_folder, table
 
-NAMES = {"1": "nightly_load", "2": "export", "3": "audit"}
-
-
-def period(job_id: str, hours_ago: float, state: str, seconds: int) -> dict:
-    return {
-        "job_id": job_id,
-        "run_id": str(hours_ago),
-        "period_start_time": ago(hours=hours_ago),
-        "result_state": state,
-        "run_duration_seconds": seconds,
-    }
-
-
-def estate(spark, **more) -> Sources:
-    event = {"entity_type": "JOB", "entity_metadata": {"job_info": {"job_id": "1"}}, "event_date": NOW.date()}
-    return sources_of(
-        spark,
-        jobs=[
-            {"job_id": key, "name": name, "creator_id": f"user{key}", "change_time": NOW} for key, name in NAMES.items()
-        ],
-        job_run_timeline=[
-            period("1", 1, "SUCCEEDED", 100),
-            period("1", 30, "FAILED", 20),
-            period("2", 2, "FAILED", 700),
-            period("2", 4, "FAILED", 1),
-            period("3", 3, "ERROR", 1),
-        ],
-        job_tasks=[{"job_id": "1", "task_key": "fetch", "change_time": NOW}],
-        table_lineage=[{**event, "source_table_full_name": "a.b.c", "event_time": NOW}],
-        **more,
-    )
-
-
-def questions_of(spark, *threads_and_texts: tuple[str | None, str | None]):
-    records = [
-        {"request_id": i, "thread_id": thread, "question": text} for i, (thread, text) in enumerate(threads_and_texts)
-    ]
-    return table(spark, "questions", records)
+LIST_QUESTIONS = [(None, "Which jobs failed?"), (None, "Which tables does job 1 read?")]
 
 
 def test_a_rerun_replaces_answers_and_lists(spark, tmp_path):
     sources = estate(spark, requests=[{"request_id": i, "tool": "failed_jobs"} for i in range(3)])
     store = AnswerStore(spark, str(tmp_path))
     assert rows(run_requests(sources, str(tmp_path), NOW), "status") == 3 * [("ok",)]
-    assert rows(store.failure_lists.read(), "hours", "piece_no") == [(24, piece_no) for piece_no in range(4)]
+    assert rows(store.lists.read(), "call.hours", "piece_no") == [(24, piece_no) for piece_no in range(4)]
     assert rows(run_requests(sources, str(tmp_path), ago(days=-9)), "status") == 3 * [("not_found",)]
-    assert rows(store.failure_lists.read(), "hours", "piece_no") == [(24, 0)]
+    assert rows(store.lists.read(), "call.hours", "piece_no") == [(24, 0)]
 
 
 def test_stored_facts_read_the_timeline_only_for_long_histories(spark, awkward_folder):
@@ -71,6 +37,27 @@ def test_stored_facts_read_the_timeline_only_for_long_histories(spark, awkward_f
         asked = frame(spark, "job_id string, n int", [("1", n), ("10", 1)])
         assert rows(stored.history(asked)) == rows(Facts(sources).history(asked))
         assert any("job_run_timeline" in path for path in stored.history(asked).inputFiles()) == reads_timeline
+    assert "EqualTo(job_id,1)" in physical_plan(stored.history(asked))
+
+
+def test_delivered_answers_hold_whole_lists(spark, tmp_path):
+    for name in METADATA_TABLES:
+        estate(spark).table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    questions_of(spark, *LIST_QUESTIONS).write.parquet(f"{tmp_path}/questions.parquet")
+    assert joined(rows(PLANS["delivered_answers"](spark, str(tmp_path)))) == [FAILURE_REPORT, LINEAGE_REPORT]
+
+
+def test_an_archive_keeps_equal_replies_once_and_reads_them_back(spark, tmp_path):
+    alike = [(None, "owner of job 9"), (None, "schedule of job 9"), (None, "hello")]
+    questions = questions_of(spark, *LIST_QUESTIONS, *LIST_QUESTIONS, *alike)
+    answers = answer_questions(questions, Facts(estate(spark)), NOW)
+    for _ in range(2):
+        ReplyArchive(spark, str(tmp_path)).save(answers)
+    archive = ReplyArchive(spark, str(tmp_path))
+    assert [home for _, home in rows(archive.index.read(), "request_id", "stored_under")] == [0, 1, 0, 1, 4, 4, None]
+    assert (archive.pieces.read().count(), archive.contents().count()) == (4 + 2 + 1, 7 + 3 + 1)
+    replies = archive.replies(questions.where("request_id IN (2, 3, 5)")).collect()
+    assert joined(replies) == [FAILURE_REPORT, LINEAGE_REPORT, "No job found with ID '9'"]
 
 
 def test_a_transcript_takes_each_question_once(spark, tmp_path):
@@ -96,14 +83,17 @@ def test_every_call_gets_one_response_in_the_order_of_its_records(spark):
 
     follow_up = call(1, 1, json.dumps({"inputs": [{"question": "Who owns it?"}]}))
     opening = call(2, 9, json.dumps({"inputs": [{"question": "job id of audit"}, 5, {"question": "job id of export"}]}))
-    calls = table(
-        spark, "endpoint_calls", [follow_up, opening, opening, call(3, 0, '{"inputs": []}'), call(4, 0, "ping")]
-    )
-    assert [json.loads(response) for _, response in rows(respond(calls, Facts(estate(spark)), NOW))] == [
+    lists = call(5, 99, json.dumps({"inputs": [{"question": text} for _, text in LIST_QUESTIONS]}))
+    odd = [call(3, 0, '{"inputs": []}'), call(4, 0, "ping")]
+    calls = table(spark, "endpoint_calls", [follow_up, opening, opening, *odd, lists])
+    pieces = respond(calls, Facts(estate(spark)), NOW)
+    assert joined(rows(pieces.where("call_id = 5"), "record_no", "piece_no", "piece")) == [FAILURE_REPORT, LINEAGE_REPORT]
+    assert [json.loads(response) for _, response in rows(as_json(calls, pieces))] == [
         {"predictions": ["Job 2 was created by: user2"]},
         {"predictions": ["3", "Error: question and thread_id must be strings", "2"]},
         {"predictions": []},
-        {"error": 'the body must be a JSON object with an "inputs" array'},
+        {"error": 'Error: the body must be a JSON object with an "inputs" array'},
+        {"predictions": [FAILURE_REPORT, LINEAGE_REPORT]},
     ]
 
 
@@ -129,18 +119,20 @@ def test_free_wordings_are_understood(spark):
         "sla of 99999999999999999999 seconds": {"tool": "job_sla"},
         None: {},
     }
-    read = understand(frame(spark, "question string", zip(expected)))
-    found = {
-        row.question: {key: value for key, value in row.asDict().items() if value and key != "question"}
-        for row in read.collect()
-    }
-    assert found == expected
+    read = understand(questions_of(spark, *[(None, text) for text in expected]), Facts(estate(spark)).directory)
+    described = F.inline_outer("jobs"), F.array_join("tools", " ").alias("tool"), "n", "hours", "expected_seconds"
+    found = [{} for _ in expected]
+    for row in read.select("request_id", *described).collect():
+        found[row.request_id] |= {key: value for key, value in row.asDict().items() if value and key != "request_id"}
+    assert dict(zip(expected, found)) == expected
 
 
 def test_understanding_agrees_with_the_hand_labels(spark):
     sources = Sources.in_folder(spark, sample_folder("sf0.01"))
-    read = understand(sources.questions).select("request_id", F.coalesce("tool", F.lit("none")).alias("understood"))
-    compared = read.join(sources.table("question_labels"), "request_id")
+    first_tool = F.min_by(F.get("tools", 0), F.when(F.size("tools") > 0, F.col("clause")))
+    read = understand(sources.questions, Facts(sources).directory).groupBy("request_id")
+    compared = read.agg(F.coalesce(first_tool, F.lit("none")).alias("understood"))
+    compared = compared.join(sources.table("question_labels"), "request_id")
     assert compared.agg(F.avg((F.col("understood") == F.col("tool")).cast("int"))).first()[0] >= 0.93
 
 
@@ -152,8 +144,10 @@ def test_prose_answers_follow_the_thread(spark):
         "is it still going?": "The latest run of job 1, at 2024-01-30 23:00:00, ended as SUCCEEDED after 100 seconds.",
         "how has it been doing": "Of the last 2 runs of job 1, 1 succeeded and 1 failed. "
         "A finished run took 60 seconds on average. The newest is from 2024-01-30 23:00:00.",
-        "where does it get its data": "Job 1 reads 1 table (most recently a.b.c) and writes 0 tables.",
-        "list its steps": 'Job 1 has 1 task, 0 of them with dependencies. It can begin with "fetch".',
+        "where does it get its data": "Job 1 reads 1 table (most recently a.b.c) and writes 0 tables. "
+        "It reads a.b.c, last on 2024-01-31.",
+        "list its steps": 'Job 1 has 1 task, 0 of them with dependencies. It can begin with "fetch". '
+        '"fetch" waits for nothing.',
         "did it keep the deadline": "Which time limit should I check against?",
         "done within 10 minutes?": "Job 1 kept the limit of 600 seconds: "
         "its latest finished run took 100 seconds and ended as SUCCEEDED.",
@@ -162,7 +156,9 @@ def test_prose_answers_follow_the_thread(spark):
         'who made "adit"': 'No job is named "adit", so I took "audit". Job 3 was created by user3.',
         "how often does it start": "Job 3 has no schedule and runs only when started by hand.",
         "what broke?": "The last 24 h saw 3 failures in 2 jobs. "
-        "The most recent was export at 2024-01-30 22:00:00 (no reason given).",
+        "The most recent was export at 2024-01-30 22:00:00 (no reason given). "
+        "export (job 2) last failed at 2024-01-30 22:00:00 (no reason given). "
+        "audit (job 3) last failed at 2024-01-30 21:00:00 (no reason given).",
         "any failures in 1 hour?": "Nothing has failed in the last 1 h.",
         'id of "export"': 'The job named "export" has the id 2.',
         "Find the id of audit. Also: who owns it?": 'The job named "audit" has the id 3. Job 3 was created by user3.',
@@ -170,7 +166,8 @@ def test_prose_answers_follow_the_thread(spark):
     }
     questions = questions_of(spark, *[("t", text) for text in expected], ("new", "status?"), (None, None))
     result = answer_in_prose(questions, history, Facts(estate(spark)), NOW)
-    answers = [answer for _, answer in rows(result, "request_id", "answer")]
+    pieces = rows(result.select("request_id", F.struct("step", "piece_no"), "answer"))
+    answers = [text.replace("\n", " ") for text in joined(pieces)]
     assert answers[:-2] == list(expected.values())
     assert answers[-2].startswith("Which job do you mean?") and answers[-1].startswith("I can look up")
 
@@ -186,8 +183,12 @@ def test_later_steps_use_earlier_results(spark):
         ("e", "What broke in 48 hours? Who owns each? Status of job 1?"),
         ("f", 'Status of "then; also?"'),
         ("g", None),
+        *LIST_QUESTIONS,
     )
     steps = answer_in_steps(questions, Facts(estate(spark)), NOW, max_steps=3)
+    lists = rows(steps.where("request_id > 7"), "request_id", "piece_no", "answer")
+    assert joined(lists) == [FAILURE_REPORT, LINEAGE_REPORT]
+    steps = steps.where("request_id <= 7 AND piece_no = 0")
     assert rows(steps, "request_id", "step", "uses_step", "tool", "job_id", "status") == [
         (0, 1, None, "job_id_by_name", "2", "ok"),
         (0, 2, 1, "job_creator", "2", "ok"),
@@ -217,10 +218,11 @@ def test_the_steps_of_the_sample_questions_get_the_answers_of_typed_requests(spa
     assert connection.sql("SELECT request_id FROM questions EXCEPT SELECT request_id FROM steps").fetchall() == []
     compared = connection.sql(f"""
         WITH requests AS (
-            SELECT request_id * 100 + step AS request_id, thread_id, tool, job_id, answer AS given,
-                   NULL::VARCHAR AS job_name, NULL::INT AS n, NULL::INT AS hours, NULL::BIGINT AS expected_seconds
+            SELECT request_id * 100 + step AS request_id, thread_id, tool, job_id, n, hours, expected_seconds,
+                   NULL::VARCHAR AS job_name, string_agg(answer, chr(10) ORDER BY piece_no) AS given
             FROM steps
-            WHERE job_id IS NOT NULL AND tool IN ('job_creator', 'job_status', 'job_task_list', 'job_schedule')
+            WHERE job_id IS NOT NULL AND status <> 'error' AND tool NOT IN ('job_id_by_name', 'job_lineage')
+            GROUP BY ALL
         )
         SELECT given, answer FROM requests JOIN ({sql_definition(PLANS["answer_requests"])}) USING (request_id)
     """).fetchall()
