@@ -167,7 +167,7 @@ def _from_base64(digits: Layer, skipped: int) -> Layer:
 
 def _inflated(layer: Layer, magic: re.Match, limit: int) -> Layer:
     """Up to `limit` bytes of the stream at `magic`, or as many as can be read. Each stands for the whole stream."""
-    stream, data = layer.data[magic.start() :], bytearray()
+    stream, data = memoryview(layer.data)[magic.start() :], bytearray()
     with suppress(EOFError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
         if magic.lastgroup == "zlib":
             data += zlib.decompressobj().decompress(stream, limit)

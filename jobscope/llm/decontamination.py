@@ -191,5 +191,5 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `documents`, with all their columns, whose id has no overlap with `benchmark`."""
-    contaminated = benchmark_overlaps(documents, benchmark).select("doc_id")
+    contaminated = save_step(benchmark_overlaps(documents, benchmark).select("doc_id").distinct())
     return documents.alias("own").join(contaminated.alias("found"), F.expr("own.doc_id <=> found.doc_id"), "anti")
