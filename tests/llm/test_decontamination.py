@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 from jobscope.llm import decontamination
 from jobscope.llm.decontamination import (
@@ -45,7 +45,8 @@ def test_pairs_equal_brute_force_even_with_a_full_filter(spark, many_partitions,
         rate = rng.random() * 0.45
         quoted = [word if rng.random() > rate else "other" for word in rng.choice(items)]
         texts.append(words(rng, rng.randrange(9)) + quoted[rng.randrange(2) :] + words(rng, rng.randrange(9)))
-    expected = [(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if overlaps_somewhere(text, item)]
+    pairs = product(range(len(texts)), range(len(items)))
+    expected = [(text, item) for text, item in pairs if overlaps_somewhere(texts[text], items[item])]
     assert 30 < len(expected) < 100
     tables = documents(spark, map(" ".join, texts)), benchmark_of(spark, enumerate(map(" ".join, items)))
     assert sorted(set(rows(benchmark_overlaps(*tables), "doc_id", "item_id"))) == expected

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobscope.llm import queries
-from jobscope.llm.quality import PASSAGE_WORDS, Passages, Pooling, keep_good_documents, score_quality, train_quality_model
+from jobscope.llm.quality import (
+    PASSAGE_WORDS,
+    Passages,
+    Pooling,
+    keep_good_documents,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.support import assert_gradient, by_id, documents, odd_documents, prose, words
 from tests.support import frame, rows, sample_folder
 

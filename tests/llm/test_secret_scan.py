@@ -22,6 +22,7 @@ from tests.support import rows, sample_folder
 
 KEY = "AKIA" + "MADEUP0123456789"
 PASSWORD = 'password = "Not-a-real-one-42'
+FRAGMENTS = ["Token", "ſecret", "apikey", "=", ": ", '"', "AKIA", "0123456", "f", "é", "%41", "\n"]
 
 WRAPPERS = {
     "url": lambda data: "".join(f"%{byte:02X}" for byte in data).encode(),
@@ -47,7 +48,7 @@ def carriers(text: str) -> list[tuple[str, str, str]]:
     return [(found.kind, text[found.start : found.end], found.layers) for found in find_secrets([text])[0]]
 
 
-@given(st.lists(st.sampled_from(["Token", "ſecret", "apikey", "=", ": ", '"', "AKIA", "0123456", "f", "é", "%41", "\n"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_plain_findings_follow_the_rules(parts):
     text = "".join(parts * 3)
     assert [found[:3] for found in find_secrets([text])[0] if not found.layers] == plain_spans(text)
@@ -68,7 +69,8 @@ def test_any_two_layers_are_unwrapped_and_mapped_back(outer, inner):
 def test_spans_cover_just_the_encoded_secret():
     assert carriers(f"see ?a={quote(PASSWORD)}&b=1") == [("assign", quote(PASSWORD), "url")]
     assert carriers(f"see ?a={quote_plus(PASSWORD)}&b=1") == [("assign", quote_plus(PASSWORD), "url")]
-    before, secret, after = (base64.b64encode(part.encode()).decode() for part in ("é is ", f"{KEY}X", " indeed, it is"))
+    parts = "é is ", f"{KEY}X", " indeed, it is"
+    before, secret, after = (base64.b64encode(part.encode()).decode() for part in parts)
     assert carriers(f"path/x{before}{secret}{after}") == [("access", secret, "base64")]
     disguised = f"\N{FULLWIDTH LATIN CAPITAL LETTER A}K\N{ZWSP}&#73;\\x41{KEY[4:]}"
     assert carriers(f"… {disguised} …") == [("access", disguised, "unicode")]

@@ -29,7 +29,11 @@ def test_shards_are_even_and_one_more_takes_keys_only_into_itself(shards):
 
 @pytest.mark.parametrize(
     ("name", "own", "siblings", "share"),
-    [("slot 5", [5], range(4, 8), 1 / 16), ("rack 1", range(4, 8), range(16), 1 / 4), ("region 0", range(16), range(32), 3 / 4)],
+    [
+        ("slot 5", [5], range(4, 8), 1 / 16),
+        ("rack 1", range(4, 8), range(16), 1 / 4),
+        ("region 0", range(16), range(32), 3 / 4),
+    ],
 )
 def test_a_greater_weight_draws_keys_only_from_siblings(name, own, siblings, share):
     before, after = place(KEYS, even_tree(32)), place(KEYS, reweighted(even_tree(32), name, 3))

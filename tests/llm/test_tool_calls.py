@@ -16,7 +16,8 @@ ADD = {"type": "object", "required": ["a"], "properties": {"a": {"type": "intege
 
 
 def tables(spark, messages):
-    tools = frame(spark, "name string, parameters string", [*2 * [("add", json.dumps(ADD))], ("torn", "{"), (None, None)])
+    schemas = [*2 * [("add", json.dumps(ADD))], ("torn", "{"), (None, None)]
+    tools = frame(spark, "name string, parameters string", schemas)
     clashing = dict.fromkeys(["place", "message", "json", "position", "call_id"], F.lit("extra"))
     return frame(spark, MESSAGES, messages).withColumns(clashing), tools
 
@@ -59,7 +60,8 @@ def test_a_conversation_is_ordered_and_written_canonically(spark):
 
 def test_calls_come_after_all_that_they_refer_to(spark):
     diamond = ("d", "add", json.dumps({"a": {"$ref": "b"}, "more": [{"$ref": "c"}]}))
-    message = calling(1, 0, add("x", "y"), diamond, add("c", "b"), add("y", "x"), add("b", "a"), add("z", "x"), add("a"))
+    calls = add("x", "y"), diamond, add("c", "b"), add("y", "x"), add("b", "a"), add("z", "x"), add("a")
+    message = calling(1, 0, *calls)
     linked = rows(link_tool_calls(*tables(spark, [message])), "position", "call_id", "problems")
     assert [(call_id, "cycle" in problems) for _, call_id, problems in linked] == [
         (call_id, call_id in "xyz") for call_id in "abcdxyz"
@@ -84,7 +86,8 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
         ([calling(10, 0, None)], [[]]),
         ([(None,) * 6, (None, None, "user", "x" * 1_000_000, None, None)], [[], []]),
     ]
-    linked = rows(link_tool_calls(*tables(spark, sum((case for case, _ in cases), []))), "conv_id", "position", "problems")
+    logged = [message for messages, _ in cases for message in messages]
+    linked = rows(link_tool_calls(*tables(spark, logged)), "conv_id", "position", "problems")
     for messages, problems in cases:
         assert [row[1:] for row in linked if row[0] == messages[0][0]] == list(enumerate(problems))
 
@@ -99,7 +102,7 @@ def test_a_long_conversation_comes_in_pieces(spark, many_partitions):
 def test_empty_tables(spark):
     messages, tools = tables(spark, [calling(1, 0, add("a"))])
     assert format_conversations(messages.limit(0), tools).isEmpty()
-    assert rows(format_conversations(messages, tools.limit(0)), "problems") == [(["0 missing_result", "0 unknown_tool"],)]
+    assert format_conversations(messages, tools.limit(0)).first().problems == ["0 missing_result", "0 unknown_tool"]
 
 
 def test_schema_keywords(spark):
@@ -122,7 +125,8 @@ def test_schema_keywords(spark):
         ({"required": ["a", "b"], "additionalProperties": False}, {"a": 0}, ["$.a: not allowed", "$.b: required"]),
         (deep_schema, deep_value, [f"${'.k[0]' * 6}: type"]),
     ]
-    table = frame(spark, "n int, rules string, value string", [(n, *map(json.dumps, case[:2])) for n, case in enumerate(cases)])
+    written = [(number, *map(json.dumps, case[:2])) for number, case in enumerate(cases)]
+    table = frame(spark, "n int, rules string, value string", written)
     broken = violations(parse_strictly(F.col("value")), parse_strictly(F.col("rules")), "$ref")
     assert [found for _, found in rows(table.select("n", broken))] == [case[2] for case in cases]
 
