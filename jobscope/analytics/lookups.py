@@ -18,7 +18,14 @@ from jobscope.operators.ranking import greatest_row, top_rows
 DEFAULT_HISTORY_LENGTH = 5
 DEFAULT_LOOKBACK_HOURS = 24
 
-HISTORY_ORDER = ("period_start_time", "run_id", "result_state", "trigger_type", "run_duration_seconds", "termination_code")
+HISTORY_ORDER = (
+    "period_start_time",
+    "run_id",
+    "result_state",
+    "trigger_type",
+    "run_duration_seconds",
+    "termination_code",
+)
 
 
 def job_id_by_name(jobs: DataFrame, name: str | None = None, exclude_deleted: bool = False) -> DataFrame:

@@ -33,7 +33,8 @@ def plan_reruns(
     affected = graph.hops_from_nearest(broken.select(job.alias("node"), F.lit(0).alias("origin")), edges)
     edges = save_step(lookup_join(edges, affected.select(F.col("node").alias("src")), ["src"], "semi"))
     circles = affected.join(graph.strong_components(edges), "node", "left")
-    groups = save_step(graph.name_components(circles.select("node", F.coalesce("component", "node").alias("component"))))
+    members = circles.select("node", F.coalesce("component", "node").alias("component"))
+    groups = save_step(graph.name_components(members))
 
     # Jobs sort before tables, so a group is named after a table only if it is that table alone.
     links = graph.contract(edges, groups.drop("size")).distinct()

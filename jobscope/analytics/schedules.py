@@ -85,7 +85,8 @@ def upcoming_cron_runs(jobs: DataFrame, now: datetime, horizon: timedelta = time
     """For every active cron job that is due within `horizon` from `now`: when first (in UTC), and how often."""
     quarters = due_quarters(cron_schedules(jobs), now, now + horizon)
     due = quarters.withColumn("due", _count_due(F.col("first"), F.col("until"))).where("due > 0")
-    return due.groupBy("job_id").agg(F.min(_next_due(F.col("first"))).alias("next_due"), F.sum("due").alias("due_count"))
+    next_due = F.min(_next_due(F.col("first")))
+    return due.groupBy("job_id").agg(next_due.alias("next_due"), F.sum("due").alias("due_count"))
 
 
 def cron_schedules(jobs: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def reply_pieces(calling: DataFrame, reporters: Mapping[str, Reporter], facts: F
         columns = call.cast(made.schema).alias("call"), F.col("piece_no").cast("long"), "piece", "found"
         return materialize(texts.select(*columns))
 
-    return reduce(DataFrame.union, side_by_side(calling.sparkSession, *[partial(pieces_for, tool) for tool in reporters]))
+    by_tool = side_by_side(calling.sparkSession, *[partial(pieces_for, tool) for tool in reporters])
+    return reduce(DataFrame.union, by_tool)
 
 
 def with_first_piece(calling: DataFrame, pieces: DataFrame) -> DataFrame:

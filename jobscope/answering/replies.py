@@ -26,16 +26,16 @@ class ReplyArchive:
         replies = answered.where("answer IS NOT NULL").groupBy("answer", "call")
         replies = materialize(replies.agg(F.min("request_id").alias("stored_under")))
         items = lookup_join(answers.lists.where("piece_no > 0"), replies.where("call IS NOT NULL"), ["call"], "inner")
-        pieces = items.select("stored_under", "piece_no", "piece").union(replies.select("stored_under", F.lit(0), "answer"))
+        first = replies.select("stored_under", F.lit(0), "answer")
+        pieces = items.select("stored_under", "piece_no", "piece").union(first)
         self.pieces.replace_groups(pieces, ["stored_under"])
         self.index.upsert(lookup_join(answered, replies, ["answer", "call"]).drop("answer", "call"))
 
     def contents(self) -> DataFrame:
         """Every request with the first piece of its reply; the one that it is stored under has all the pieces."""
         index = self.index.read()
-        later = lookup_join(
-            self.pieces.read().where("piece_no > 0"), index.where("request_id = stored_under"), ["stored_under"], "inner"
-        )
+        keepers = index.where("request_id = stored_under")
+        later = lookup_join(self.pieces.read().where("piece_no > 0"), keepers, ["stored_under"], "inner")
         rows = later.unionByName(self._with_first_piece(index).withColumn("piece_no", F.lit(0)))
         return rows.select("request_id", "piece_no", "status", "hours", "stored_under", "piece")
 

@@ -10,7 +10,9 @@ broken AS MATERIALIZED (
     WHERE result_state IN ('ERROR', 'FAILED', 'TIMEDOUT') AND period_start_time >= TIMESTAMP '2024-01-30'
 ),
 affected(job_id) AS (FROM broken UNION SELECT dst FROM affected JOIN links ON src = job_id),
-reach(origin, job_id) AS (SELECT job_id, job_id FROM affected UNION SELECT origin, dst FROM reach JOIN links ON src = job_id),
+reach(origin, job_id) AS (
+    SELECT job_id, job_id FROM affected UNION SELECT origin, dst FROM reach JOIN links ON src = job_id
+),
 members AS MATERIALIZED (
     SELECT there.job_id, min(there.origin) AS group_id
     FROM reach there JOIN reach back ON there.origin = back.job_id AND there.job_id = back.origin

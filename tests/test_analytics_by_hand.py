@@ -47,12 +47,21 @@ def lineage(spark):
 
 def test_job_overview(jobs, timeline, tasks, lineage):
     result = inventory.job_overview(
-        jobs(version("1", 1, name="z"), tombstone("1", 1, name="a", creator_user_name="", creator_id="7"), version("2", 1)),
+        jobs(
+            version("1", 1, name="z"),
+            tombstone("1", 1, name="a", creator_user_name="", creator_id="7"),
+            version("2", 1),
+        ),
         timeline(period("1", 5, "FAILED", run_id="10"), period("1", 5, None, run_id="9"), period("gone", 1)),
         tasks(task("1", "a"), task("1", "a", hours_ago=2), task("1", "b", delete_time=NOW)),
-        lineage(event("1", "s", ""), event("1", "s", "t"), event("1", "S", None), event("1", "x", "y", entity_type="job")),
+        lineage(
+            event("1", "s", ""), event("1", "s", "t"), event("1", "S", None), event("1", "x", "y", entity_type="job")
+        ),
     )
-    assert rows(result) == [("1", "a", True, "7", at(5), None, 1, 2, 1), ("2", None, False, "Unknown", None, None, 0, 0, 0)]
+    assert rows(result) == [
+        ("1", "a", True, "7", at(5), None, 1, 2, 1),
+        ("2", None, False, "Unknown", None, None, 0, 0, 0),
+    ]
 
 
 def test_creator_scorecard(jobs, timeline):
@@ -64,10 +73,17 @@ def test_creator_scorecard(jobs, timeline):
             version("3", 1, creator_id="idle"),
         ),
         timeline(
-            *2 * [period("1", 1, "FAILED", 10)], period("1", 2, "TIMED_OUT", -5), period("1", 3), period("x", 1, "ERROR")
+            *2 * [period("1", 1, "FAILED", 10)],
+            period("1", 2, "TIMED_OUT", -5),
+            period("1", 3),
+            period("x", 1, "ERROR"),
         ),
     )
-    assert rows(result) == [("Unknown", 1, 1, 1, 1, 0, 1.0), ("ana", 2, 1, 2, 1, 10, 0.5), ("idle", 1, 0, 0, 0, 0, None)]
+    assert rows(result) == [
+        ("Unknown", 1, 1, 1, 1, 0, 1.0),
+        ("ana", 2, 1, 2, 1, 10, 0.5),
+        ("idle", 1, 0, 0, 0, 0, None),
+    ]
 
 
 def test_unknown_job_references(jobs, timeline, tasks, lineage):
@@ -96,7 +112,8 @@ def test_dormant_jobs(jobs, timeline):
 
 
 def test_version_history(jobs):
-    log = jobs(*2 * [version("1", 3, name="a")], version("1", 2, name="z"), tombstone("1", 2), version("1", 1, name="a"))
+    named = [version("1", hours, name="a") for hours in (3, 3, 1)]
+    log = jobs(*named, version("1", 2, name="z"), tombstone("1", 2))
     assert rows(job_history.version_history(log), "version_no", "valid_from", "valid_to", "is_deleted", "name") == [
         (1, at(3), at(2), False, "a"),
         (2, at(2), at(1), True, None),
@@ -241,16 +258,23 @@ def test_sla_attainment(spark, timeline):
         for number, (job_id, seconds) in enumerate(asked)
     ]
     result = durations.sla_attainment(
-        timeline(period("1", 3, "FAILED", 100), *2 * [period("1", 2, "", 101)], period("1", 1, None, 999), period("2", 1, "")),
+        timeline(
+            period("1", 3, "FAILED", 100), *2 * [period("1", 2, "", 101)], period("1", 1, None, 999), period("2", 1, "")
+        ),
         last_asked_limits(table(spark, "requests", requests)),
     )
-    assert rows(result) == [("1", 100, 2, 1, 0.5, 1, at(2)), ("2", -1, 1, 1, 0.0, 1, at(1)), ("3", 1, 0, 0, None, None, None)]
+    assert rows(result) == [
+        ("1", 100, 2, 1, 0.5, 1, at(2)),
+        ("2", -1, 1, 1, 0.0, 1, at(1)),
+        ("3", 1, 0, 0, None, None, None),
+    ]
 
 
 def test_duration_trend(timeline):
     taken = [(200, 10), (169, 30), (168, 30), (168, 30), (5, 31), (4, 90), (3, 0), (2, None)]
     successes = [period("1", hours, "SUCCEEDED", seconds) for hours, seconds in taken]
-    result = durations.duration_trend(timeline(*successes, period("1", 1, "FAILED", 9), period("2", 1, "SUCCEEDED", 1)), NOW)
+    others = period("1", 1, "FAILED", 9), period("2", 1, "SUCCEEDED", 1)
+    result = durations.duration_trend(timeline(*successes, *others), NOW)
     assert rows(result) == [("1", 2, 3, 20.0, 31.0, 1.55, 2)]
 
 
@@ -299,7 +323,9 @@ def test_stale_inputs(lineage):
 
 
 def test_lineage_drift(lineage):
-    events = lineage(event("1", "kept", "t", 337), event("1", "kept", "", 336), event("1", "t", None, 0), event("2", "t", "u"))
+    events = lineage(
+        event("1", "kept", "t", 337), event("1", "kept", "", 336), event("1", "t", None, 0), event("2", "t", "u")
+    )
     assert rows(table_use.lineage_drift(events, NOW)) == [
         ("1", "read", "t", "added", NOW.date(), NOW.date()),
         ("1", "write", "t", "dropped", date(2024, 1, 16), date(2024, 1, 16)),
@@ -313,7 +339,9 @@ def test_job_dependencies(lineage):
 
 def test_user_access_rollup(lineage):
     events = lineage(
-        event(None, "c.s.t", "c.r.t", 0), event("1", "c.s.t", "a.b", 24, created_by=""), event("1", "", None, created_by="x")
+        event(None, "c.s.t", "c.r.t", 0),
+        event("1", "c.s.t", "a.b", 24, created_by=""),
+        event("1", "", None, created_by="x"),
     )
     assert rows(table_use.user_access_rollup(events)) == [
         ("Unknown", "catalog", "(other)", None, 0, 1, 1),
@@ -327,9 +355,10 @@ def test_user_access_rollup(lineage):
 
 def test_identity_mismatches(jobs, lineage):
     acts = [(10, "bo"), (9, "ana"), (8, "bo"), (6, "bo"), (5, "bo"), (4, ""), (4, None), (1, "bo")]
+    identities = [(9, "ana"), (5, "bo"), (5, None), (2, "")]
     result = governance.identity_mismatches(
         lineage(*[event("1", "t", None, hours, created_by=user) for hours, user in acts]),
-        jobs(*[version("1", hours, run_as_user_name=user) for hours, user in ((9, "ana"), (5, "bo"), (5, None), (2, ""))]),
+        jobs(*[version("1", hours, run_as_user_name=user) for hours, user in identities]),
     )
     assert rows(result) == [("1", "ana", "bo", at(8), at(6))]
 
@@ -341,7 +370,12 @@ def test_orphaned_tables(jobs, lineage):
             *[event(job_id, None, name, 400) for name in writers for job_id in writers[name]],
             *[event(None, name, None, 337 if name == "unread" else 336) for name in writers],
         ),
-        jobs(version("gone", 1), tombstone("gone", 1, paused=True), version("paused", 1, paused=True), version("active", 1)),
+        jobs(
+            version("gone", 1),
+            tombstone("gone", 1, paused=True),
+            version("paused", 1, paused=True),
+            version("active", 1),
+        ),
         NOW,
     )
     assert rows(result) == [("orphan", 1, 1, at(400), at(336))]
@@ -410,7 +444,10 @@ def test_plan_reruns(jobs, timeline, lineage):
             period("fine", 1, "SUCCEEDED"),
             period("old", 0, "FAILED", period_start_time=at(24) - TICK),
         ),
-        lineage(*[event(src, None, f"of {src}") for src, _ in feeds], *[event(dst, f"of {src}", "") for src, dst in feeds]),
+        lineage(
+            *[event(feeder, None, f"of {feeder}") for feeder, _ in feeds],
+            *[event(reader, f"of {feeder}", "") for feeder, reader in feeds],
+        ),
         NOW,
     )
     assert rows(result) == [

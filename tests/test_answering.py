@@ -87,7 +87,8 @@ def test_every_call_gets_one_response_in_the_order_of_its_records(spark):
     odd = [call(3, 0, '{"inputs": []}'), call(4, 0, "ping")]
     calls = table(spark, "endpoint_calls", [follow_up, opening, opening, *odd, lists])
     pieces = respond(calls, Facts(estate(spark)), NOW)
-    assert joined(rows(pieces.where("call_id = 5"), "record_no", "piece_no", "piece")) == [FAILURE_REPORT, LINEAGE_REPORT]
+    listed = rows(pieces.where("call_id = 5"), "record_no", "piece_no", "piece")
+    assert joined(listed) == [FAILURE_REPORT, LINEAGE_REPORT]
     assert [json.loads(response) for _, response in rows(as_json(calls, pieces))] == [
         {"predictions": ["Job 2 was created by: user2"]},
         {"predictions": ["3", "Error: question and thread_id must be strings", "2"]},

@@ -153,6 +153,6 @@ def test_task_levels_and_closure_equal_a_plain_search(spark):
 def test_the_closure_of_a_few_long_chains_is_made_by_many_tasks(spark):
     chains = [task(job_id, str(n), [str(n - 1)]) for job_id in "abcd" for n in range(800)]
     closure = task_graphs.upstream_closure(table(spark, "job_tasks", chains))
-    assert closure.agg(F.count("*"), F.sum(F.expr("abs(int(task_key) - int(upstream_key) - hops)"))).first() == (1_278_400, 0)
+    assert closure.count() == closure.where("int(task_key) - int(upstream_key) = hops").count() == 4 * 800 * 799 / 2
     written = [pq.read_metadata(urlparse(path).path).num_rows for path in closure.inputFiles()]
     assert max(written) < sum(written) / 6
