@@ -1,7 +1,8 @@
 """Token ids for many texts, with each distinct word sent through the tokenizer once.
 
-A byte-level BPE tokenizer never joins a space to the visible character before it. Texts can therefore be cut at
-such spaces and their fragments encoded apart, with the same result. Other tokenizers get the whole texts.
+A byte-level BPE tokenizer never joins white space to the visible character before it, or a comma or full stop to
+the letter before it. Texts can therefore be cut there and their fragments encoded apart, with the same result.
+Other tokenizers get the whole texts.
 """
 
 import json
@@ -18,6 +19,7 @@ ID_TYPE = np.dtype("<u4")
 
 _FRAGMENTS_PER_CALL = 128
 _TEXTS_PER_YIELD = 128
+_BYTES_AT_ONCE = 1 << 16
 
 
 class Encoder:
@@ -66,8 +68,9 @@ def fragment_token_bytes(definition: str) -> np.ndarray | None:
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model["type"] == "BPE"
     alters_text = parts["normalizer"] or splitter.get("add_prefix_space")
     marks_words = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
-    spans_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-    if not is_plain or alters_text or marks_words or spans_spaces:
+    takes_spaces = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    would_be_cut = any(_is_cut(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
+    if not is_plain or alters_text or marks_words or takes_spaces or would_be_cut:
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in added}
@@ -75,14 +78,22 @@ def fragment_token_bytes(definition: str) -> np.ndarray | None:
 
 
 def _is_cut(data: np.ndarray) -> np.ndarray:
-    """For each byte, and for the end: is it a space after visible ASCII or a character from U+00C0 to U+07FF?"""
+    """For each byte, and for the end, whether a fragment begins there. Leaving a place uncut is always safe."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = data[:-1] - np.uint8(0x21) <= 0x7E - 0x21
-    is_cut[2:-1] |= data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3
-    is_cut[:-1] &= data == ord(" ")
+    for start in range(2, len(data), _BYTES_AT_ONCE):
+        own = data[start : start + _BYTES_AT_ONCE]
+        last, second_last = (data[start - back : start - back + len(own)] for back in (1, 2))
+        # The lead bytes from C3 to DF begin the characters from U+00C0 to U+07FF, none of which is white space.
+        after_visible = _is_within(last, b"!~") | _is_within(second_last, b"\xc3\xdf")
+        is_blank, is_stop = (own == ord(" ")) | (own == ord("\n")), (own == ord(",")) | (own == ord("."))
+        is_cut[start : start + len(own)] = (is_blank & after_visible) | (is_stop & _is_within(last, b"az"))
     return is_cut
 
 
+def _is_within(data: np.ndarray, ends: bytes) -> np.ndarray:
+    return (data >= ends[0]) & (data <= ends[1])
+
+
 def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The fragments of all texts, and the offsets of the texts among them."""
     data, text_offsets = from_binary(texts, np.uint8)
