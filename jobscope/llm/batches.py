@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from jobscope.llm.arrays import offsets_of
 
+Rows = pa.RecordBatch | pa.Table
+
 # A task's memory is a multiple of this plus its longest text, however large its partition.
 CHUNK_BYTES = 1 << 18
 
@@ -21,11 +23,16 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def chunks[Rows: (pa.RecordBatch, pa.Table)](rows: Rows, size: int = CHUNK_BYTES) -> Iterator[tuple[Rows, list[str]]]:
-    """Slices of `rows` with about `size` bytes of `text`, and their texts, with null as empty. No text is cut."""
-    chunk = offsets_of(pc.binary_length(rows["text"]).fill_null(0).to_numpy())[:-1] // size
-    for start, end in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)), len(chunk)]):
-        part = rows.slice(start, end - start)
+def slices(rows: Rows, size: int) -> Iterator[Rows]:
+    """Slices of `rows` with about `size` bytes in the column `text`. No text is cut."""
+    number = offsets_of(pc.binary_length(rows["text"]).fill_null(0).to_numpy())[:-1] // size
+    for start, end in pairwise([*np.flatnonzero(np.diff(number, prepend=-1)), len(number)]):
+        yield rows.slice(start, end - start)
+
+
+def chunks(rows: Rows, size: int = CHUNK_BYTES) -> Iterator[tuple[Rows, list[str]]]:
+    """The `slices` along with their texts, in which null is empty and bytes that are not UTF-8 are replaced."""
+    for part in slices(rows, size):
         yield part, [(text or b"").decode(errors="replace") for text in part["text"].cast(pa.binary()).to_pylist()]
 
 

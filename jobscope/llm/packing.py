@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.llm.arrays import offsets_of, to_binary
-from jobscope.llm.batches import text_or_empty
+from jobscope.llm.batches import slices, text_or_empty
 from jobscope.llm.numbering import number_shuffled
 from jobscope.llm.tokenizing import Encoder, fragment_token_bytes
 from jobscope.storage import save_step
@@ -26,6 +26,7 @@ BATCH_TOKENS = 1 << 16
 # Sequence ids hold the binary logarithm of the length above this many bits of position within the bucket.
 _POSITION_BITS = 48
 _MAX_BUCKETS = 32
+_SLICE_BYTES = 1 << 21
 
 
 def binary_lengths(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,18 +54,15 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, max_le
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for batch in batches:
-            encoder, texts, done = encoder or Encoder(definition), batch["text"], 0
-            groups = encoder.whole_texts(texts) if token_bytes is None else encoder.by_fragments(texts, token_bytes)
-            for ids, offsets in groups:
-                totals = np.diff(offsets) + 1
-                owners, lengths = binary_lengths(totals, max_length)
-                bounds = offsets_of(lengths)
-                starts = bounds[:-1] - offsets_of(totals)[owners]
-                pieces = to_binary(np.insert(ids, offsets[1:], end_id), bounds)
-                doc_ids = batch["doc_id"].take(done + owners)
-                yield pa.record_batch([doc_ids, starts, lengths, totals[owners], pieces], names)
-                done += len(totals)
+        for part in (part for batch in batches for part in slices(batch, _SLICE_BYTES)):
+            encoder = encoder or Encoder(definition, token_bytes)
+            ids, offsets = encoder.encode(part["text"])
+            totals = np.diff(offsets) + 1
+            owners, lengths = binary_lengths(totals, max_length)
+            bounds = offsets_of(lengths)
+            starts = bounds[:-1] - offsets_of(totals)[owners]
+            pieces = to_binary(np.insert(ids, offsets[1:], end_id), bounds)
+            yield pa.record_batch([part["doc_id"].take(owners), starts, lengths, totals[owners], pieces], names)
 
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(run, StructType([documents.schema["doc_id"], *columns]))

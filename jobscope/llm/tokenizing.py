@@ -6,11 +6,11 @@ Other tokenizers get the whole texts.
 """
 
 import json
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from jobscope.llm.arrays import from_binary, offsets_of, ranges, to_binary
@@ -18,47 +18,62 @@ from jobscope.llm.arrays import from_binary, offsets_of, ranges, to_binary
 ID_TYPE = np.dtype("<u4")
 
 _FRAGMENTS_PER_CALL = 128
-_TEXTS_PER_YIELD = 128
+_MAX_KNOWN_BYTES = 1 << 23
 _BYTES_AT_ONCE = 1 << 16
 
 
 class Encoder:
-    """A tokenizer, from the JSON `definition` that the `tokenizers` library saves. It adds no special tokens."""
+    """A tokenizer, from the JSON `definition` that the `tokenizers` library saves. It adds no special tokens.
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    Given its `fragment_token_bytes`, it remembers the ids of a bounded number of fragments from call to call.
+    """
+
+    def __init__(self, definition: str, token_bytes: np.ndarray | None):
+        self._tokenizer, self._token_bytes = Tokenizer.from_str(definition), token_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def _ids(self, data: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([data.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def whole_texts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids and their offsets for successive groups of `texts`, which are valid UTF-8 and not null."""
-        for start in range(0, len(texts), _TEXTS_PER_YIELD):
-            ids = [self._ids(text.encode()) for text in texts.slice(start, _TEXTS_PER_YIELD).to_pylist()]
-            yield np.concatenate(ids), offsets_of([len(own) for own in ids])
-
-    def by_fragments(self, texts: pa.Array, token_bytes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The same as `whole_texts`, given the `fragment_token_bytes` of the tokenizer."""
-        fragments, fragment_offsets = _fragments(texts)
-        ids, id_offsets = self._encode_distinct(fragments.dictionary, token_bytes)
-        lengths, order = np.diff(id_offsets), fragments.indices.to_numpy()
-        for start in range(0, len(texts), _TEXTS_PER_YIELD):
-            bounds = fragment_offsets[start : start + _TEXTS_PER_YIELD + 1]
-            own = order[bounds[0] : bounds[-1]]
-            own_lengths = lengths[own]
-            yield ids[ranges(id_offsets[own], own_lengths)], offsets_of(own_lengths)[bounds - bounds[0]]
-
-    def _encode_distinct(self, fragments: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of `texts`, which are valid UTF-8 and not null, and their offsets."""
+        if self._token_bytes is None:
+            ids = [self._ids(text) for text in texts.to_pylist()]
+            return np.concatenate(ids), offsets_of([len(own) for own in ids])
+        fragments, offsets = _fragments(texts)
+        known = self._learn(fragments.dictionary)[fragments.indices.to_numpy()]
+        lengths = self._known_lengths[known]
+        return self._known_ids[ranges(offsets_of(self._known_lengths)[known], lengths)], offsets_of(lengths)[offsets]
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.binary())
+        self._known_ids, self._known_lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+
+    def _learn(self, fragments: pa.Array) -> np.ndarray:
+        """The index of each of the distinct `fragments` among the known ones, after adding those that are new."""
+        if self._known.nbytes > _MAX_KNOWN_BYTES:
+            self._forget()
+        matches = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        indexes = np.full(len(fragments), -1)
+        indexes[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = fragments.filter(indexes < 0)
+        indexes[indexes < 0] = len(self._known) + np.arange(len(new))
+        ids, offsets = self._encode_apart(new)
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = np.append(self._known_ids, ids)
+        self._known_lengths = np.append(self._known_lengths, np.diff(offsets))
+        return indexes
+
+    def _encode_apart(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Neighbours share a call where the tokenizer parts them anyway; the sizes of the tokens tell them apart."""
         data, offsets = from_binary(fragments, np.uint8)
         needs_call = ~_is_cut(data)[offsets]
         needs_call[::_FRAGMENTS_PER_CALL] = True
-        calls = [self._ids(data[start:end].tobytes()) for start, end in pairwise(offsets[needs_call])]
+        calls = [self._ids(str(data[start:end], "utf-8")) for start, end in pairwise(offsets[needs_call])]
         ids = np.concatenate([np.empty(0, ID_TYPE), *calls])
-        return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 def fragment_token_bytes(definition: str) -> np.ndarray | None:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from jobscope.llm import queries
+from jobscope.llm import queries, tokenizing
 from jobscope.llm.packing import binary_lengths, bucket_pieces, cut_documents
 from jobscope.llm.tokenizing import Encoder, fragment_token_bytes
 from tests.llm.support import documents, odd_documents, prose
@@ -29,14 +29,16 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file())
 
 
-def test_fragments_give_the_ids_of_whole_texts(tokenizer):
+def test_fragments_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
     definition = Path(tokenizer_file()).read_text(encoding="utf-8")
-    encoder, token_bytes = Encoder(definition), fragment_token_bytes(definition)
+    encoder = Encoder(definition, token_bytes := fragment_token_bytes(definition))
+    assert token_bytes is not None
+    monkeypatch.setattr(tokenizing, "_MAX_KNOWN_BYTES", 5000)
 
     @settings(max_examples=500, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=5))
     def check(texts):
-        ((ids, offsets),) = encoder.by_fragments(pa.array(texts), token_bytes)
+        ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
