@@ -28,7 +28,7 @@ def task_levels(tasks: DataFrame) -> DataFrame:
     """The stage in which each task can run. A task on or behind a dependency cycle is blocked and has none."""
     links = _sound_links(tasks)
     nodes = links.where("dependency IS NULL").select(_node("task_key").alias("node"))
-    levels = graph.topological_levels(nodes, _edges(links, "dependency", "task_key"))
+    levels = graph.topological_levels(nodes, _edges(links, "dependency", "task_key"), family=F.col("node.job_id"))
     return levels.select("node.*", F.isnull("level").alias("is_blocked"), F.col("level").alias("stage"))
 
 

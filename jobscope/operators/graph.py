@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators.joins import block_join, lookup_join
+from jobscope.operators.partitioning import shuffle_partitions, with_computed
 from jobscope.operators.ranking import greatest_row, least_row
 from jobscope.storage import save_step
 
@@ -27,6 +28,9 @@ _MAX_STRIDE = 128
 # A step that gives more rows than this is cut into blocks, since its inputs may be small enough for one task.
 _MAX_PLAIN_STEP_ROWS = 200_000
 
+# About how many nodes and edges one block holds, and a level that no real path reaches.
+_BLOCK_LINKS, _UNSETTLED = 2000, 1 << 30
+
 # Labels mostly settle within this many steps along single edges; only then are longer paths worth building.
 _PLAIN_STEPS = 7
 
@@ -47,10 +51,7 @@ def _breadth_first(seeds: DataFrame, edges: DataFrame, keys: list[str], least: l
     depth = 0
     for paths, stride in _lengthening_paths(edges):
         starts = frontier.withColumnRenamed("node", "src")
-        size = _join_size(starts, paths, "src")
-        if not size:
-            break
-        is_large = size > _MAX_PLAIN_STEP_ROWS
+        is_large = "origin" in keys and _join_size(starts, paths, "src") > _MAX_PLAIN_STEP_ROWS
         steps = block_join(starts, paths, "src") if is_large else lookup_join(starts, paths, ["src"], "inner")
         found = steps.select(F.col("dst").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops"))
         new = save_step(least_row(found, keys, *least).join(reached, keys, "anti"))
@@ -181,15 +182,68 @@ def name_components(members: DataFrame) -> DataFrame:
     return named.select("node", F.col("name").alias("component"), "size")
 
 
-def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, level): the length of the longest path that ends at each node; null on or behind a cycle."""
-    edges = save_step(edges)
-    is_loop = F.col("src") == F.col("dst")
-    on_cycle = strong_components(edges.where(~is_loop)).select("node").union(edges.where(is_loop).select("src"))
+def topological_levels(nodes: DataFrame, edges: DataFrame, family: Column | None = None) -> DataFrame:
+    """(node, level): the length of the longest path that ends at each node; null on or behind a cycle.
+
+    Every graph is first dealt into blocks of bounded size, and each block settles the nodes whose ancestors all
+    lie in it. Joins take over from there. `family` is an expression of `node` for the nodes that belong together.
+    """
+    settled = save_step(_levels_within_blocks(nodes, edges, F.lit(0) if family is None else family))
+    is_settled = F.col("level") < _UNSETTLED
+    unsettled = settled.where(~is_settled)
+    if unsettled.isEmpty():
+        return settled
+    edges = save_step(lookup_join(edges, unsettled.toDF("dst", "level"), ["dst"], "semi"))
+    on_cycle = strong_components(edges).select("node").union(settled.where("level IS NULL").select("node"))
     blocked = hops_from_nearest(on_cycle.withColumn("origin", F.lit(0)), edges).select("node")
+
+    # An edge from a settled node stands for the whole path that leads through it.
     acyclic_edges = lookup_join(edges, blocked.toDF("dst"), ["dst"], "anti")
-    levels = longest_paths(nodes.join(blocked, "node", "anti"), acyclic_edges.withColumn("length", F.lit(1)))
-    return levels.union(blocked.select("node", F.lit(None))).toDF("node", "level")
+    acyclic_edges = lookup_join(acyclic_edges, settled.toDF("src", "level"), ["src"])
+    length = F.when(is_settled, F.col("level") + 1).otherwise(1)
+    paths = longest_paths(settled.join(blocked, "node", "anti"), acyclic_edges.withColumn("length", length))
+    level = F.when(is_settled, F.col("level")).otherwise(F.col("length"))
+    return settled.join(paths, "node", "left").select("node", level.alias("level"))
+
+
+def _levels_within_blocks(nodes: DataFrame, edges: DataFrame, family: Column) -> DataFrame:
+    """(node, level): `_UNSETTLED` or more behind an edge from another block, and null behind a cycle in its own."""
+    links = nodes.select("node", F.lit(None).alias("src")).union(edges.select("dst", "src"))
+    sizes = links.groupBy(family.alias("family")).agg(F.ceil(F.count("*") / _BLOCK_LINKS).alias("blocks"))
+    block, source_block = (F.pmod(F.xxhash64(end), "blocks") for end in ("node", "src"))
+    # However many edges reach a node from other blocks, one null stands for them all.
+    inner, has_outer = F.collect_list(F.when(block == source_block, F.col("src"))), F.bool_or("is_outer")
+    blocks = (
+        lookup_join(links.withColumn("family", family), sizes, ["family"], "inner")
+        .withColumn("is_outer", F.isnotnull("src") & (block != source_block))
+        .groupBy("family", block.alias("block"), "node")
+        .agg(F.when(has_outer, F.concat(inner, F.array(F.lit(None)))).otherwise(inner).alias("sources"))
+        .repartition(shuffle_partitions(links), "family", "block")
+        .groupBy("family", "block")
+        .agg(F.collect_list(F.struct("node", "sources")).alias("members"))
+    )
+
+    def places(sources: Column) -> Column:
+        return F.transform(sources, lambda source: F.array_position("nodes", source).cast("int") - 1)
+
+    def sweep(state: Column, _: Column) -> Column:
+        def above(most: Column, place: Column) -> Column:
+            level = F.when(place.isNull(), _UNSETTLED).otherwise(state[0][place]) + 1
+            return F.when(most >= level, most).when(most < level, level)
+
+        def level(own: Column, sources: Column) -> Column:
+            return F.coalesce(own, F.aggregate(sources, F.lit(0), above))
+
+        # The state is the levels after the last sweep and before it. A level is null until all below it are known.
+        return F.when(state[0] == state[1], state).otherwise(F.array(F.zip_with(state[0], "places", level), state[0]))
+
+    unknown = F.array_repeat(F.lit(None).cast("int"), F.size("nodes"))
+    levels = F.aggregate("nodes", F.array(unknown, F.array()), sweep, lambda state: state[0])
+    return (
+        with_computed(with_computed(blocks, nodes=F.col("members.node")), places=F.transform("members.sources", places))
+        .select(F.inline(F.arrays_zip("nodes", levels)))
+        .toDF("node", "level")
+    )
 
 
 def longest_paths(nodes: DataFrame, acyclic_edges: DataFrame) -> DataFrame:

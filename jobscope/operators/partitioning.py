@@ -1,6 +1,6 @@
-"""Control over parallelism, for steps whose work is far greater than their input suggests."""
+"""Control over where and how often work is done, for steps whose work is far greater than their input suggests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     whose small partitions it would have merged.
     """
     return rows.repartition(shuffle_partitions(rows), F.xxhash64(key))
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly `columns` through a generator, so that Spark does not compute them anew for every use."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

@@ -131,7 +131,7 @@ def test_table_importance_is_page_rank_against_the_flow(spark, awkward_folder):
     assert {name: count for name, _, count in result if count} == Counter(src for src, _ in edges)
 
 
-def test_task_levels_and_closure_equal_a_plain_search(spark):
+def test_task_levels_and_closure_equal_a_plain_search(spark, monkeypatch):
     rng = random.Random(0)
     graphs = {"ladder": {str(n): [str(n - back) for back in (1, 2, n) if 0 < back <= n] for n in range(40)}}
     for job in range(30):
@@ -148,6 +148,8 @@ def test_task_levels_and_closure_equal_a_plain_search(spark):
     tasks = table(spark, "job_tasks", [task(job_id, *pair) for job_id in graphs for pair in graphs[job_id].items()])
     assert rows(task_graphs.upstream_closure(tasks)) == sorted(closure)
     assert rows(task_graphs.task_levels(tasks)) == sorted(levels)
+    monkeypatch.setattr(graph, "_BLOCK_LINKS", 10)
+    assert rows(task_graphs.task_levels(tasks)) == sorted(levels)
 
 
 def test_the_closure_of_a_few_long_chains_is_made_by_many_tasks(spark):
