@@ -16,6 +16,8 @@ VISIBLE = (*ALPHANUMERIC, PUNCTUATION, SYMBOL)
 # The base of all polynomial hashes. It is odd, and so has an inverse modulo 2 ** 64.
 BASE = np.uint64(0xD1342543DE82EF95)
 
+_SPANS_AT_ONCE = 1 << 13
+
 # Kana and Han characters. These scripts put no spaces between words, so each character counts as a word.
 _IDEOGRAPH_BLOCKS = (range(0x3040, 0x3100), range(0x3400, 0xA000), range(0xF900, 0xFB00), range(0x20000, 0x32400))
 
@@ -30,6 +32,16 @@ def _kind(character: str) -> int:
     return UPPER if character.isupper() else LOWER
 
 
+def _characters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each character, and a hash of its lower case. Python looks at each distinct character once."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.intp)
+    present = np.flatnonzero(np.bincount(codes))
+    kinds, symbols = np.zeros(present[-1] + 1, np.uint8), np.zeros(present[-1] + 1, np.uint64)
+    kinds[present] = [_kind(chr(code)) for code in present]
+    symbols[present] = scramble(np.array([ord(chr(code).lower()[0]) for code in present]))
+    return kinds.take(codes), symbols.take(codes)
+
+
 class Words:
     """The runs of characters of the `word_kinds` in `texts`, which are laid end to end between line breaks.
 
@@ -39,20 +51,8 @@ class Words:
     """
 
     def __init__(self, texts: Sequence[str], word_kinds: Sequence[int] = ALPHANUMERIC):
-        joined = "\n".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass")
-        codes = np.frombuffer(joined, "<u4").astype(np.intp)
-        present = np.flatnonzero(np.bincount(codes))
-
-        def per_character(values: np.ndarray) -> np.ndarray:
-            table = np.zeros(present[-1] + 1, values.dtype)
-            table[present] = values
-            return table.take(codes)
-
-        kinds = np.array([_kind(chr(code)) for code in present], np.uint8)
-        self.kinds = per_character(kinds)
-        self.symbols = per_character(scramble(np.array([ord(chr(code).lower()[0]) for code in present])))
-
-        inside = per_character(np.isin(kinds, word_kinds))
+        self.kinds, self.symbols = _characters("\n".join(["", *texts, ""]))
+        inside = np.logical_or.reduce([self.kinds == kind for kind in word_kinds])
         joins = inside & (self.kinds != IDEOGRAPH)
         is_break = ~(joins[:-1] & joins[1:])
         self.starts = np.flatnonzero(is_break & inside[1:]) + 1
@@ -69,7 +69,15 @@ class Words:
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of the 64-bit `values` that depends on its content, not on where it lies."""
+    """A hash of each span of the 64-bit `values` that depends on its content alone. Starts and ends ascend."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        part, origin = slice(first, first + _SPANS_AT_ONCE), starts[first]
+        hashes[part] = _polynomials(values[origin : ends[part][-1]], starts[part] - origin, ends[part] - origin)
+    return hashes
+
+
+def _polynomials(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers = np.full(len(values) + 1, BASE).cumprod()
     sums = np.zeros(len(values) + 1, np.uint64)
     np.multiply(values, powers[:-1], out=sums[1:])
