@@ -11,18 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.llm.arrays import offsets_of
+from jobscope.session import set_if_open
 
 Rows = pa.RecordBatch | pa.Table
+Batches = Iterator[pa.RecordBatch]
 
 # A task's memory is a multiple of this plus its longest text, however large its partition.
 CHUNK_BYTES = 1 << 18
 
+# Spark's default is 64 MB, and both the JVM and Python hold several copies of a batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def text_or_empty() -> Column:
     """The column `text`, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """`mapInArrow` for long rows. Unless the session has chosen a size for Arrow batches, this sets a small one."""
+    set_if_open(rows.sparkSession, _SMALL_BATCHES)
+    return rows.mapInArrow(run, schema)
+
+
 def slices(rows: Rows, size: int) -> Iterator[Rows]:
     """Slices of `rows` with about `size` bytes in the column `text`. No text is cut."""
     number = offsets_of(pc.binary_length(rows["text"]).fill_null(0).to_numpy())[:-1] // size
@@ -47,20 +58,20 @@ def map_texts(
     schema = StructType([rows.schema[key], *StructType.fromDDL(columns)])
     names = schema.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for chunk, texts in chunks(batch, chunk_bytes):
                 yield pa.record_batch([chunk[key], *work(texts)], names)
 
-    return rows.select(key, text_or_empty()).mapInArrow(run, schema)
+    return map_batches(rows.select(key, text_or_empty()), run, schema)
 
 
 def filter_texts(rows: DataFrame, accepts: Callable[[list[str]], np.ndarray]) -> DataFrame:
     """The `rows` whose text `accepts` marks, with all their columns and without a shuffle."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for chunk, texts in chunks(batch):
                 yield chunk.filter(accepts(texts))
 
-    return rows.mapInArrow(run, rows.schema)
+    return map_batches(rows, run, rows.schema)

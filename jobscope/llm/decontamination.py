@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobscope.llm.batches import chunks, text_or_empty
+from jobscope.llm.batches import Batches, chunks, map_batches, text_or_empty
 from jobscope.llm.words import BASE, Words
 from jobscope.operators.joins import lookup_join
 from jobscope.operators.partitioning import shuffle_partitions
@@ -86,7 +86,7 @@ def _admitted(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 def _with_seeds(rows: DataFrame, key: str, bloom: np.ndarray | None = None) -> DataFrame:
     """(key, text, seeds, version) for the rows that have a seed. `version` tells apart texts under one key."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for chunk, texts in chunks(batch):
                 words = Words(texts)
@@ -97,7 +97,7 @@ def _with_seeds(rows: DataFrame, key: str, bloom: np.ndarray | None = None) -> D
                 yield chunk.append_column("seeds", lists).filter(np.diff(offsets) > 0)
 
     texts = rows.select(key, text_or_empty())
-    seeded = texts.mapInArrow(run, StructType([*texts.schema, *StructType.fromDDL("seeds array<long>")]))
+    seeded = map_batches(texts, run, StructType([*texts.schema, *StructType.fromDDL("seeds array<long>")]))
     return save_step(seeded.withColumns({"seeds": F.array_distinct("seeds"), "version": F.xxhash64("text")}))
 
 
@@ -161,7 +161,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = StructType([*pairs.schema[:2], *StructType.fromDDL("start long, end long, words long, matches long")])
     names = schema.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for chunk, texts in chunks(batch):
                 found = map(verify, texts, chunk["item"].to_pylist())
@@ -170,7 +170,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield pa.record_batch([chunk["doc_id"].take(row), chunk["item_id"].take(row), *columns], names)
 
     dealt = pairs.repartition(shuffle_partitions(pairs), "doc_id", "item_id")
-    return dealt.mapInArrow(run, schema).distinct()
+    return map_batches(dealt, run, schema).distinct()
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ it. That joins nearly all of a large group of copies in linear time. A second pa
 not reach their hub to the rest of their neighbourhood, so no link is lost.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.llm.arrays import find, from_binary, offsets_of, ranges
-from jobscope.llm.batches import text_or_empty
+from jobscope.llm.batches import Batches, map_batches, text_or_empty
 from jobscope.llm.tf_idf import BLOCK_BYTES, shingle_vectors
 from jobscope.llm.weighted_minhash import Sampler
 from jobscope.operators.graph import connected_components
@@ -84,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, **options
 def _with_band_keys(vectors: DataFrame, sampler: Sampler) -> DataFrame:
     """Add `bands`, and the `bytes` that each vector takes in a tile."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             shingles, offsets = from_binary(batch["shingles"], np.uint64)
             weights, _ = from_binary(batch["weights"], np.float32)
@@ -99,7 +98,7 @@ def _with_band_keys(vectors: DataFrame, sampler: Sampler) -> DataFrame:
             ]
             yield batch.append_column("bands", pa.array(keys, pa.list_(pa.int64())))
 
-    signed = vectors.mapInArrow(run, StructType([*vectors.schema, *StructType.fromDDL("bands array<long>")]))
+    signed = map_batches(vectors, run, StructType([*vectors.schema, *StructType.fromDDL("bands array<long>")]))
     return signed.withColumn("bytes", F.greatest(F.length("shingles") + F.length("weights"), F.lit(_MIN_TEXT_BYTES)))
 
 

@@ -5,7 +5,6 @@ itself, so no sequence crosses documents, and pieces of equal length are batched
 """
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.llm.arrays import offsets_of, to_binary
-from jobscope.llm.batches import slices, text_or_empty
+from jobscope.llm.batches import Batches, map_batches, slices, text_or_empty
 from jobscope.llm.numbering import number_shuffled
 from jobscope.llm.tokenizing import Encoder, fragment_token_bytes
 from jobscope.storage import save_step
@@ -51,7 +50,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, max_le
     columns = StructType.fromDDL("start long, length long, doc_tokens long, ids binary")
     names = ["doc_id", *columns.names]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for part in (part for batch in batches for part in slices(batch, _SLICE_BYTES)):
@@ -65,7 +64,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, max_le
             yield pa.record_batch([part["doc_id"].take(owners), starts, lengths, totals[owners], pieces], names)
 
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts.mapInArrow(run, StructType([documents.schema["doc_id"], *columns]))
+    return map_batches(texts, run, StructType([documents.schema["doc_id"], *columns]))
 
 
 def bucket_pieces(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS) -> DataFrame:

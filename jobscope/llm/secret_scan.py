@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from jobscope.llm.batches import chunks, map_texts
+from jobscope.llm.batches import Batches, chunks, map_batches, map_texts
 from jobscope.llm.decoding import BASE64_RUN, LOOK_ALIKE, UNICODE_ESCAPE, URL_ESCAPE, unwrap
 
 # For each kind of secret: its pattern, the group that holds the secret itself, and that group's least length.
@@ -58,7 +58,7 @@ def redact_secrets(
 ) -> DataFrame:
     """`documents` with `mark` in place of each run of overlapping findings in `text`; all else stays, nulls too."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for chunk, texts in chunks(batch, 1 << 22):
                 found = zip(texts, find_secrets(texts, max_inflated_bytes))
@@ -66,7 +66,7 @@ def redact_secrets(
                 column = pc.coalesce(pa.array(changed, chunk["text"].type), chunk["text"])
                 yield chunk.set_column(chunk.schema.get_field_index("text"), "text", column)
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_batches(documents, run, documents.schema)
 
 
 def find_secrets(texts: Sequence[str], max_inflated_bytes: int = MAX_INFLATED_BYTES) -> list[list[Finding]]:

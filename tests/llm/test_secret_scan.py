@@ -85,7 +85,7 @@ def test_a_layer_that_decodes_to_itself_is_visited_once(monkeypatch):
         return [decoding.Layer(layer.data, "copy", layer, lambda start, end: (start, end))]
 
     monkeypatch.setattr(decoding, "_base64_runs", copy)
-    assert len(list(decoding.unwrap(b"round and round", 100))) == 2
+    assert len(list(decoding.unwrap(b"over and over", 100))) == 2
 
 
 def test_a_stream_too_large_to_read_is_reported():
