@@ -57,7 +57,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         )
     ).hint("shuffle_hash")
 
-    has_own_row = ~is_result & (F.col("text").isNotNull() | (F.coalesce(F.array_size("tool_calls"), F.lit(0)) == 0))
+    has_own_row = ~is_result & (F.isnotnull("text") | ~F.exists("tool_calls", F.isnotnull).eqNullSafe(True))
     texts = messages.where(has_own_row).select(
         "conv_id",
         _place(F.lit(-1)).alias("place"),
