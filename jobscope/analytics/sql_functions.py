@@ -57,15 +57,16 @@ def _history_function(timeline: DataFrame) -> _TableFunction:
     share = F.pmod(F.xxhash64(*lookups.HISTORY_ORDER), F.lit(4 * shuffle_partitions(timeline)))
     share_rank = F.row_number().over(Window.partitionBy("job_id", share).orderBy(*lookups.history_order()))
     order = ", ".join(f"{column} DESC" for column in lookups.HISTORY_ORDER)
+    limit = "if({f}.n < 0, raise_error('n must not be negative'), {f}.n)"
     return _TableFunction(
         "The last n runs of a job",
         timeline.withColumns({"share_rank": share_rank, "duration_seconds": duration_or_zero()}),
         parameters=(_JOB_PARAMETER, f"n INT DEFAULT {lookups.DEFAULT_HISTORY_LENGTH}"),
-        condition="v.share_rank <= if({f}.n < 0, raise_error('n must not be negative'), {f}.n)",
+        condition=f"v.share_rank <= {limit}",
         query="SELECT job_id, bigint(place) AS run_rank, run_id, result_state, trigger_type, period_start_time, "
         "duration_seconds, termination_code "
         f"FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY {order}) AS place FROM ({{rows}})) "
-        "WHERE place <= {f}.n",
+        f"WHERE place <= {limit}",
     )
 
 

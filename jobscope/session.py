@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoint files are released as soon as no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default every sort, aggregation and broadcast starts by clearing a page of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # Loops and micro-batches repeat more plans than the default 100 whose compiled code is kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

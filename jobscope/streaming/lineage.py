@@ -20,18 +20,18 @@ _RUN = ["job_id", "run_id"]
 class LineageEdges(UpsertingJob):
     """Each job's edges with their first and last date and the number of days seen.
 
-    State is one key per edge and day, and one row per edge.
+    State is one row per edge, with its set of days. Each task reduces its events to such rows before the shuffle.
     """
 
     inputs = ("table_lineage",)
     keys = ("job_id", views.SOURCE, views.TARGET)
 
     def _changes(self, lineage: DataFrame) -> DataFrame:
-        days = views.job_events(lineage).select(*self.keys, "event_date").distinct()
-        return days.groupBy(*self.keys).agg(
-            F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"), F.count("*").alias(
-                "days_seen"
-            )
+        edges = views.job_events(lineage).groupBy(*self.keys)
+        return edges.agg(
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+            F.size(F.collect_set("event_date")).cast("long").alias("days_seen"),
         )
 
 

@@ -104,4 +104,4 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_without_a_checkpoint_folder_the_warehouse_is_used(spark):
     assert shared_folder(cluster_session({"spark.sql.warehouse.dir": "hdfs:///w/"})) == "hdfs:///w/jobscope-scratch"
-    assert scratch_root(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    assert f"{spark.conf.get('spark.sql.warehouse.dir')}/jobscope-scratch/" in scratch_root(spark)
