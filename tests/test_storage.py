@@ -102,6 +102,8 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_root(cluster_session({"spark.sql.warehouse.dir": "file:/home/ana/warehouse"}))
 
 
-def test_without_a_checkpoint_folder_the_warehouse_is_used(spark):
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
     assert shared_folder(cluster_session({"spark.sql.warehouse.dir": "hdfs:///w/"})) == "hdfs:///w/jobscope-scratch"
-    assert f"{spark.conf.get('spark.sql.warehouse.dir')}/jobscope-scratch/" in scratch_root(spark)
+    local = cluster_session({"spark.sql.warehouse.dir": "file:/w"})
+    local.sparkContext.master = "local[2]"
+    assert shared_folder(local) == "file:/w/jobscope-scratch"
