@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from jobscope.analytics import data_flow, task_graphs
 from jobscope.operators import graph
