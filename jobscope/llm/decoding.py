@@ -38,6 +38,9 @@ BASE64_RUN = r"[A-Za-z0-9+/_-]{22,}"
 _URL_ESCAPE = re.compile(URL_ESCAPE.encode())
 _URL_ESCAPE_OR_SPACE = re.compile(rf"{URL_ESCAPE}|\+".encode())
 _UNICODE_FORM = re.compile(UNICODE_ESCAPE.encode() + rb"|[\xc2\xe2\xef\xf0][\x80-\xbf]{1,3}")
+_ESCAPE_TO_END_OF_WORD = re.compile(rb"(?:%b|%b)[^ \n]*" % (_URL_ESCAPE.pattern, _UNICODE_FORM.pattern))
+# A secret lies within one line and three words: a name, a sign and a value.
+_TWO_WORDS_FURTHER = re.compile(rb"[^ \n]*(?: ++[^ \n]+){0,2}")
 _LOOK_ALIKE = re.compile(LOOK_ALIKE)
 _WRAPPED_BASE64 = re.compile(BASE64_RUN.encode() + rb"(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}")
 _NOT_BASE64_DIGIT = re.compile(rb"[\r\n=]+")
@@ -84,7 +87,7 @@ def unwrap(data: bytes, max_inflated: int) -> Iterator[tuple[Layer, bool]]:
     while worklist:
         layer = worklist.popleft()
         yield layer, True
-        found = [*_unescaped_lines(layer), *_base64_runs(layer)]
+        found = [*_unescaped(layer), *_base64_runs(layer)]
         for magic in _COMPRESSED.finditer(layer.data):
             inner = _inflated(layer, magic, max_inflated + 1)
             if len(inner.data) > max_inflated:
@@ -117,21 +120,30 @@ def _rewritten(layer: Layer, span: Span, encoding: str, pattern: re.Pattern, dec
     return Layer(bytes(data), encoding, layer, lambda start, end: (source(start)[0], source(end - 1)[1]))
 
 
-def _unescaped_lines(layer: Layer) -> Iterator[Layer]:
-    """Each line that holds escapes, with one level of one kind undone. No secret spans lines."""
-    # In a URL a plus sign may be itself or a space, so both readings are tried.
-    for encoding, sign, pattern, decode in (
-        ("url", _URL_ESCAPE, _URL_ESCAPE, _from_url),
-        ("url", _URL_ESCAPE, _URL_ESCAPE_OR_SPACE, _from_url),
-        ("unicode", _UNICODE_FORM, _UNICODE_FORM, _from_unicode),
-    ):
-        end = 0
-        while match := sign.search(layer.data, end):
-            start, end = layer.data.rfind(b"\n", 0, match.start()) + 1, layer.data.find(b"\n", match.end())
-            end = len(layer.data) if end < 0 else end
-            line = _rewritten(layer, (start, end), encoding, pattern, decode)
-            if line.data != layer.data[start:end]:
-                yield line
+def _escaped_spans(data: bytes) -> list[Span]:
+    """The words that hold escapes, with as much around them as a secret can span. Overlapping spans are one."""
+    spans, backwards = [], data[::-1]
+    for word in _ESCAPE_TO_END_OF_WORD.finditer(data):
+        start = len(data) - _TWO_WORDS_FURTHER.match(backwards, len(data) - word.start()).end()
+        if spans and start < spans[-1][1]:
+            start, _ = spans.pop()
+        spans.append((start, _TWO_WORDS_FURTHER.match(data, word.end()).end()))
+    return spans
+
+
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """Each of the `_escaped_spans`, with one level of one kind of escape undone."""
+    for start, end in _escaped_spans(layer.data):
+        # In a URL a plus sign may be itself or a space, so both readings are tried.
+        for encoding, sign, pattern, decode in (
+            ("url", _URL_ESCAPE, _URL_ESCAPE, _from_url),
+            ("url", _URL_ESCAPE, _URL_ESCAPE_OR_SPACE, _from_url),
+            ("unicode", _UNICODE_FORM, _UNICODE_FORM, _from_unicode),
+        ):
+            if sign.search(layer.data, start, end):
+                decoded = _rewritten(layer, (start, end), encoding, pattern, decode)
+                if decoded.data != layer.data[start:end]:
+                    yield decoded
 
 
 def _from_url(escape: bytes) -> bytes:
