@@ -72,10 +72,19 @@ def _corpus_counts(shard: pa.Table) -> pa.Table:
     return shard.select(["block", "shard"]).append_column("totals", to_binary(totals[entries], offsets))
 
 
+def _inverse_frequency(frequency: np.ndarray, documents: int) -> np.ndarray:
+    """The IDF, scaled to lie between 1 and 2.
+
+    Unscaled, a much copied text weighs next to nothing beside one changed word, so that its copies stop looking
+    alike, and the more so the larger the corpus.
+    """
+    return 1 + np.log((1 + documents) / (1 + frequency)) / math.log(1 + documents)
+
+
 def _block_vectors(block: pa.Table, answers: pa.Table, size: int, documents: int, min_shared: float) -> pa.Table:
     postings = _Postings(block, size)
     frequency = from_binary(answers.sort_by("shard")["totals"], np.float32)[0][postings.entries]
-    weights = postings.counts.astype(np.float32) * (1 + np.log((1 + documents) / (1 + frequency)))
+    weights = postings.counts.astype(np.float32) * _inverse_frequency(frequency, documents)
     total, own, count = map(
         np.bincount, repeat(postings.rows), (weights, weights * (frequency == 1), postings.counts), repeat(len(block))
     )
@@ -99,9 +108,9 @@ def shingle_vectors(
     """(text_key, shingles, weights, own_weight, rarity) for `texts` (doc_id, text_key, text).
 
     `texts` has `documents` rows and `total_bytes` of text. A shingle of `size` words weighs its count in the text
-    times 1 + ln((1 + documents) / (1 + rows that have it)). `shingles` (sorted 64-bit hashes) and `weights`
-    (32-bit floats) list those that another row has too. The others can never match, so their sum, `own_weight`,
-    stands for them exactly. `rarity` is the mean weight of an occurrence.
+    times 1 + ln((1 + documents) / (1 + rows that have it)) / ln(1 + documents). `shingles` (sorted 64-bit hashes)
+    and `weights` (32-bit floats) list those that another row has too. The others can never match, so their sum,
+    `own_weight`, stands for them exactly. `rarity` is the mean weight of an occurrence.
 
     Rows that share less than `min_shared` of their weight with all other rows together are left out.
     """
