@@ -58,26 +58,27 @@ class RunAlerts(StreamingJob):
 class FailureWindows(UpsertingJob):
     """Outcomes, failures and failing jobs of the `hours` before every full hour.
 
-    State is one key per outcome, to recognise repeats, and one per window and failing job.
+    State is one key per outcome, to recognise repeats, a bounded number per hour and failing job, and one per
+    window and failing job.
     """
 
     inputs = ("job_run_timeline",)
     keys = ("window_end",)
+    _SALTS = 64
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = DEFAULT_LOOKBACK_HOURS):
         super().__init__(spark, folder)
         self._hours = hours
 
     def _changes(self, timeline: DataFrame) -> DataFrame:
-        first_end = floor_time(F.col("period_start_time"), HOUR) + HOUR
-
-        def in_windows(rows: DataFrame) -> DataFrame:
-            ends = time_steps(F.col("first_end"), self._hours, HOUR)
-            return rows.withColumn("first_end", first_end).withColumn("window_end", F.explode(ends))
-
-        results = in_windows(views.outcomes(timeline)).select("window_end", is_failure().alias("failed"))
+        first_end = (floor_time(F.col("period_start_time"), HOUR) + HOUR).alias("first_end")
+        window_end = F.explode(time_steps(F.col("first_end"), self._hours, HOUR)).alias("window_end")
+        results = views.outcomes(timeline).select(first_end, is_failure().alias("failed")).select(window_end, "failed")
+        # A stream drops repeats only after a shuffle, so a job's failures are first thinned out in several tasks.
+        salt = F.pmod(F.xxhash64("run_id", "period_start_time"), F.lit(self._SALTS)).alias("salt")
+        failing_hours = timeline.where(is_failure()).select(first_end, "job_id", salt).distinct()
         # A stream cannot count distinct values, so each failing job enters a window once, as a row of its own.
-        failing = in_windows(timeline.where(is_failure())).select("window_end", "job_id").distinct()
+        failing = failing_hours.select(window_end, "job_id").distinct()
         return (
             results.unionByName(failing, allowMissingColumns=True)
             .groupBy("window_end")
