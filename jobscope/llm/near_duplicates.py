@@ -51,8 +51,8 @@ def near_duplicate_classes(
     or punctuation, and a text with fewer than `shingle_words` is one shingle. Equal texts always share a class,
     so a repeated row is a copy; texts without words have no other links, and null is the empty text.
 
-    A rare shingle weighs at most twice as much as a common one. Texts whose unweighted similarity is 8 / 9 or more
-    therefore reach the default threshold, whatever else the corpus holds, and those below 2 / 3 never do.
+    Repeats of a shingle count logarithmically, and rarity at most doubles its weight. Texts that are 8 / 9 alike
+    without the rarities therefore reach the default threshold in any corpus, and those below 2 / 3 never do.
 
     A pair of similarity s shares a band with probability 1 - (1 - s ** band_rows) ** bands: by default 0.99995
     at 0.8. `block_bytes` and `tile_bytes` bound the data of one step in a task, and do not change the result.

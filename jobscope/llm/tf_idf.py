@@ -84,9 +84,11 @@ def _inverse_frequency(frequency: np.ndarray, documents: int) -> np.ndarray:
 def _block_vectors(block: pa.Table, answers: pa.Table, size: int, documents: int, min_shared: float) -> pa.Table:
     postings = _Postings(block, size)
     frequency = from_binary(answers.sort_by("shard")["totals"], np.float32)[0][postings.entries]
-    weights = postings.counts.astype(np.float32) * _inverse_frequency(frequency, documents)
+    # Counts are damped, or else one phrase that two texts both repeat would outweigh all that differs in them.
+    repeats = 1 + np.log(postings.counts.astype(np.float32))
+    weights = repeats * _inverse_frequency(frequency, documents)
     total, own, count = map(
-        np.bincount, repeat(postings.rows), (weights, weights * (frequency == 1), postings.counts), repeat(len(block))
+        np.bincount, repeat(postings.rows), (weights, weights * (frequency == 1), repeats), repeat(len(block))
     )
     is_kept = (total > own) & (total - own >= min_shared * total)
     is_listed = (frequency > 1) & is_kept[postings.rows]
@@ -107,10 +109,10 @@ def shingle_vectors(
 ) -> DataFrame:
     """(text_key, shingles, weights, own_weight, rarity) for `texts` (doc_id, text_key, text).
 
-    `texts` has `documents` rows and `total_bytes` of text. A shingle of `size` words weighs its count in the text
-    times 1 + ln((1 + documents) / (1 + rows that have it)) / ln(1 + documents). `shingles` (sorted 64-bit hashes)
-    and `weights` (32-bit floats) list those that another row has too. The others can never match, so their sum,
-    `own_weight`, stands for them exactly. `rarity` is the mean weight of an occurrence.
+    `texts` has `documents` rows and `total_bytes` of text. A shingle of `size` words weighs 1 + ln(its count in the
+    text), times 1 + ln((1 + documents) / (1 + rows that have it)) / ln(1 + documents). `shingles` (sorted 64-bit
+    hashes) and `weights` (32-bit floats) list those that another row has too. The others can never match, so their
+    sum, `own_weight`, stands for them exactly. `rarity` is the mean of the second factor, weighted by the first.
 
     Rows that share less than `min_shared` of their weight with all other rows together are left out.
     """
