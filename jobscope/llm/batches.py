@@ -28,6 +28,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that are equal only for equal values of `text_or_empty`."""
+    return F.unhex(F.left(F.sha2(text_or_empty(), 256), F.lit(32)))
+
+
 def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
     """`mapInArrow` for long rows. Unless the session has chosen a size for Arrow batches, this sets a small one."""
     set_if_open(rows.sparkSession, _SMALL_BATCHES)

@@ -3,6 +3,9 @@
 A document overlaps an item where some window of 13 aligned words agrees in at least 10. A seed is a hash of the
 words that a mask selects at one position, so a substitution at an ignored position does not change it. Seeds of
 documents and items are joined, and the alignment around every hit is then verified word by word.
+
+Equal texts are joined and verified once. The hits of a seed that many documents and many items share are spread
+over all tasks.
 """
 
 import math
@@ -14,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobscope.llm.batches import Batches, chunks, map_batches, text_or_empty
+from jobscope.llm.batches import Batches, chunks, map_batches, text_digest, text_or_empty
 from jobscope.llm.words import BASE, Words
-from jobscope.operators.joins import lookup_join
+from jobscope.operators.joins import block_join, lookup_join
 from jobscope.operators.partitioning import shuffle_partitions
 from jobscope.storage import save_step
 
@@ -84,7 +87,7 @@ def _admitted(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 
 def _with_seeds(rows: DataFrame, key: str, bloom: np.ndarray | None = None) -> DataFrame:
-    """(key, text, seeds, version) for the rows that have a seed. `version` tells apart texts under one key."""
+    """(key, text, seeds, digest) for the rows that have a seed. The `digest` stands for the text."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -98,7 +101,7 @@ def _with_seeds(rows: DataFrame, key: str, bloom: np.ndarray | None = None) -> D
 
     texts = rows.select(key, text_or_empty())
     seeded = map_batches(texts, run, StructType([*texts.schema, *StructType.fromDDL("seeds array<long>")]))
-    return save_step(seeded.withColumns({"seeds": F.array_distinct("seeds"), "version": F.xxhash64("text")}))
+    return save_step(seeded.withColumns({"seeds": F.array_distinct("seeds"), "digest": text_digest()}))
 
 
 def verify(text: str, item: str) -> list[tuple[int, int, int, int]]:
@@ -150,14 +153,27 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items, which ordinary text holds by chance, and null or empty texts overlap nothing. A repeated row counts
     once, and a null id is an id like any other.
     """
-    items = _with_seeds(benchmark, "item_id").toDF("item_id", "item", "seeds", "item_version")
-    item_seeds = items.select("item_id", "item_version", F.explode("seeds").alias("seed"))
-    suspects = _with_seeds(documents, "doc_id", _bloom_filter(item_seeds))
-    document_seeds = suspects.select("doc_id", "version", F.explode("seeds").alias("seed"))
-    hits = lookup_join(document_seeds, item_seeds, ["seed"], "inner").drop("seed").distinct()
-    pairs = lookup_join(hits, items.drop("seeds"), ["item_id", "item_version"], "inner")
-    pairs = lookup_join(pairs, suspects.drop("seeds"), ["doc_id", "version"], "inner")
-    pairs = pairs.select("doc_id", "item_id", "text", "item")
+    items = _with_seeds(benchmark, "item_id")
+    suspects = _with_seeds(documents, "doc_id", _bloom_filter(items.select(F.explode("seeds").alias("seed"))))
+    overlaps = save_step(_verified(_sharing_a_seed(suspects, items)))
+    overlaps = lookup_join(items.selectExpr("item_id", "digest AS item_digest"), overlaps, ["item_digest"], "inner")
+    found = lookup_join(suspects.select("doc_id", "digest"), overlaps, ["digest"], "inner")
+    return found.select("doc_id", "item_id", "start", "end", "words", "matches").distinct()
+
+
+def _sharing_a_seed(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """(digest, item_digest, text, item) for each distinct text and distinct item that have a seed in common."""
+    texts = save_step(suspects.drop("doc_id").dropDuplicates(["digest"]))
+    items = save_step(items.drop("item_id").dropDuplicates(["digest"]).toDF("item", "seeds", "item_digest"))
+    seed = F.explode("seeds").alias("seed")
+    hits = block_join(texts.select("digest", seed), items.select("item_digest", seed), "seed").drop("seed").distinct()
+    pairs = lookup_join(hits, items.drop("seeds"), ["item_digest"], "inner")
+    pairs = lookup_join(pairs, texts.drop("seeds"), ["digest"], "inner").select("digest", "item_digest", "text", "item")
+    return pairs.repartition(shuffle_partitions(pairs), F.xxhash64("digest", "item_digest"))
+
+
+def _verified(pairs: DataFrame) -> DataFrame:
+    """(digest, item_digest, start, end, words, matches) for the overlaps within `pairs`."""
     schema = StructType([*pairs.schema[:2], *StructType.fromDDL("start long, end long, words long, matches long")])
     names = schema.names
 
@@ -167,10 +183,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 found = map(verify, texts, chunk["item"].to_pylist())
                 overlaps = [(row, *overlap) for row, own in enumerate(found) for overlap in own]
                 row, *columns = np.array(overlaps, np.int64).reshape(-1, 5).T.copy()
-                yield pa.record_batch([chunk["doc_id"].take(row), chunk["item_id"].take(row), *columns], names)
+                yield pa.record_batch([chunk["digest"].take(row), chunk["item_digest"].take(row), *columns], names)
 
-    dealt = pairs.repartition(shuffle_partitions(pairs), "doc_id", "item_id")
-    return map_batches(dealt, run, schema).distinct()
+    return map_batches(pairs, run, schema)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

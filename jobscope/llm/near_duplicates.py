@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobscope.llm.arrays import find, from_binary, offsets_of, ranges
-from jobscope.llm.batches import Batches, map_batches, text_or_empty
+from jobscope.llm.batches import Batches, map_batches, text_digest, text_or_empty
 from jobscope.llm.tf_idf import BLOCK_BYTES, shingle_vectors
 from jobscope.llm.weighted_minhash import Sampler
 from jobscope.operators.graph import connected_components
@@ -57,8 +57,7 @@ def near_duplicate_classes(
     A pair of similarity s shares a band with probability 1 - (1 - s ** band_rows) ** bands: by default 0.99995
     at 0.8. `block_bytes` and `tile_bytes` bound the data of one step in a task, and do not change the result.
     """
-    text_key = F.unhex(F.left(F.sha2(text_or_empty(), 256), F.lit(32))).alias("text_key")
-    texts = documents.select("doc_id", text_key, text_or_empty())
+    texts = documents.select("doc_id", text_digest().alias("text_key"), text_or_empty())
     members = save_step(texts.select("doc_id", "text_key", F.octet_length("text").alias("bytes")))
     count, total_bytes = members.agg(F.count("*"), F.sum("bytes")).first()
 

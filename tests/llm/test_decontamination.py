@@ -68,6 +68,14 @@ def test_separate_quotations_are_separate_overlaps():
     assert [overlap[2:] for overlap in verify(f"{item} {'filler ' * 20}{item}", item)] == [(12, 12), (12, 12)]
 
 
+def test_copies_are_verified_once_and_all_reported(spark, monkeypatch):
+    item, sizes, verified = prose(random.Random(4), 20), [], decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", lambda pairs: sizes.append(pairs.count()) or verified(pairs))
+    texts, benchmark = documents(spark, [*300 * [item], f"see {item}"]), benchmark_of(spark, enumerate(5 * [item]))
+    assert rows(benchmark_overlaps(texts, benchmark), "doc_id", "item_id") == list(product(range(301), range(5)))
+    assert sizes == [2]
+
+
 def test_odd_rows(spark):
     item = prose(random.Random(3), 20)
     benchmark = benchmark_of(spark, [(9, item), (8, item), (8, item), (1, None), (2, ""), (3, "kalo mina")])
