@@ -10,6 +10,7 @@ from jobscope.functions.states import FAILED_STATES, has_result, is_failure, is_
 from jobscope.functions.text import first_non_blank
 from jobscope.functions.times import lookback_cutoff
 from jobscope.operators.joins import lookup_join
+from jobscope.operators.partitioning import distinct_rows
 from jobscope.operators.ranking import greatest_row, top_rows
 from jobscope.sources.schemas import SCHEMAS
 
@@ -98,7 +99,7 @@ def periodic_settings() -> list[Column]:
 
 def outcomes(timeline: DataFrame) -> DataFrame:
     """The timeline rows that carry a result, each once however often it was delivered."""
-    return timeline.where(has_result()).select(*SCHEMAS["job_run_timeline"].names).distinct()
+    return distinct_rows(timeline.where(has_result()).select(*SCHEMAS["job_run_timeline"].names))
 
 
 def timed_successes(timeline: DataFrame) -> DataFrame:

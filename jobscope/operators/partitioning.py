@@ -1,5 +1,8 @@
 """Control over where and how often work is done, for steps whose work is far greater than their input suggests."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +24,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly `columns` through a generator, so that Spark does not compute them anew for every use."""
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """`rows` of flat columns, each once, such that the copies of a hot row never all meet in one task.
+
+    Spark drops the repeats of a table before its shuffle, but those of a stream only after it. A stream's Arrow
+    batches are therefore reduced first, which takes no state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).distinct()

@@ -10,6 +10,7 @@ from jobscope.analytics import views
 from jobscope.analytics.lookups import DEFAULT_LOOKBACK_HOURS
 from jobscope.functions.states import has_result, is_failure, is_success
 from jobscope.functions.times import HOUR, floor_time, time_steps
+from jobscope.operators.partitioning import distinct_rows
 from jobscope.storage import KeyedTable
 from jobscope.streaming.job import StreamingJob, UpsertingJob
 
@@ -50,21 +51,19 @@ class RunAlerts(StreamingJob):
     def _writer(self, timeline: DataFrame) -> DataStreamWriter:
         is_breach = has_result() & (F.col("run_duration_seconds") > self._limit_seconds)
         kinds = F.array_compact(F.array(F.when(is_failure(), "failed"), F.when(is_breach, "sla_breached")))
-        raised = timeline.select("job_id", "run_id", "period_start_time", F.explode(kinds).alias("kind")).distinct()
-        alerts = views.with_job_label(raised, self._names)
+        raised = timeline.select("job_id", "run_id", "period_start_time", F.explode(kinds).alias("kind"))
+        alerts = views.with_job_label(distinct_rows(raised), self._names)
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
 
 class FailureWindows(UpsertingJob):
     """Outcomes, failures and failing jobs of the `hours` before every full hour.
 
-    State is one key per outcome, to recognise repeats, a bounded number per hour and failing job, and one per
-    window and failing job.
+    State is one key per outcome, to recognise repeats, and for each failing job one per hour and one per window.
     """
 
     inputs = ("job_run_timeline",)
     keys = ("window_end",)
-    _SALTS = 64
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = DEFAULT_LOOKBACK_HOURS):
         super().__init__(spark, folder)
@@ -74,9 +73,7 @@ class FailureWindows(UpsertingJob):
         first_end = (floor_time(F.col("period_start_time"), HOUR) + HOUR).alias("first_end")
         window_end = F.explode(time_steps(F.col("first_end"), self._hours, HOUR)).alias("window_end")
         results = views.outcomes(timeline).select(first_end, is_failure().alias("failed")).select(window_end, "failed")
-        # A stream drops repeats only after a shuffle, so a job's failures are first thinned out in several tasks.
-        salt = F.pmod(F.xxhash64("run_id", "period_start_time"), F.lit(self._SALTS)).alias("salt")
-        failing_hours = timeline.where(is_failure()).select(first_end, "job_id", salt).distinct()
+        failing_hours = distinct_rows(timeline.where(is_failure()).select(first_end, "job_id"))
         # A stream cannot count distinct values, so each failing job enters a window once, as a row of its own.
         failing = failing_hours.select(window_end, "job_id").distinct()
         return (

@@ -63,6 +63,18 @@ def test_late_rows_and_a_replayed_batch_change_nothing(spark, many_partitions, t
     assert_same_table(restarted.read().toArrow(), duckdb_over(awkward_folder), sql_definition(PLANS[plan]))
 
 
+@pytest.mark.parametrize(("plan", "expected_rows"), [("stream_run_alerts", 1), ("stream_failure_windows", 24)])
+def test_copies_of_a_hot_row_are_dropped_before_the_shuffle(spark, tmp_path, awkward_folder, plan, expected_rows):
+    job = JOBS[plan](Sources.in_folder(spark, awkward_folder), str(tmp_path))
+    failure = {"job_id": "1", "run_id": "1", "period_start_time": NOW, "result_state": "FAILED"}
+    deliver(job, "job_run_timeline", 30_000 * [failure])
+    query = job.start(read_stream(spark, "job_run_timeline", inbox(job, "job_run_timeline")))
+    query.awaitTermination()
+    shuffled = [state.customMetrics.get("numDroppedDuplicateRows") for state in query.recentProgress[0].stateOperators]
+    assert max(copies for copies in shuffled if copies is not None) < 10
+    assert job.read().count() == expected_rows
+
+
 def test_an_interrupted_backfill_resumes_and_a_finished_one_only_catches_up(
     spark, tmp_path, awkward_folder, monkeypatch
 ):
