@@ -25,14 +25,16 @@ _BYTES_AT_ONCE = 1 << 16
 class Encoder:
     """A tokenizer, from the JSON `definition` that the `tokenizers` library saves. It adds no special tokens.
 
-    Given its `fragment_token_bytes`, it remembers the ids of a bounded number of fragments from call to call.
+    Given its `fragment_token_bytes`, it remembers the ids of a bounded number of fragments from call to call,
+    and makes room by forgetting the rarest.
     """
 
     def __init__(self, definition: str, token_bytes: np.ndarray | None):
         self._tokenizer, self._token_bytes = Tokenizer.from_str(definition), token_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._known, self._uses = pa.array([], pa.binary()), np.empty(0, np.float32)
+        self._known_ids, self._known_lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of `texts`, which are valid UTF-8 and not null, and their offsets."""
@@ -40,18 +42,26 @@ class Encoder:
             ids = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(ids), offsets_of([len(own) for own in ids])
         fragments, offsets = _fragments(texts)
-        known = self._learn(fragments.dictionary)[fragments.indices.to_numpy()]
-        lengths = self._known_lengths[known]
-        return self._known_ids[ranges(offsets_of(self._known_lengths)[known], lengths)], offsets_of(lengths)[offsets]
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.binary())
-        self._known_ids, self._known_lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        ids, lengths = self._recall(self._learn(fragments.dictionary)[fragments.indices.to_numpy()])
+        return ids, offsets_of(lengths)[offsets]
+
+    def _recall(self, indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the known fragments at `indexes`, and how many each has."""
+        lengths = self._known_lengths[indexes]
+        return self._known_ids[ranges(offsets_of(self._known_lengths)[indexes], lengths)], lengths
+
+    def _forget_rarest(self) -> None:
+        """Keep the most used fragments that fit in half the room. Their uses fade, so that new ones can win."""
+        by_use = np.argsort(-self._uses, kind="stable")
+        fits = pc.binary_length(self._known).to_numpy()[by_use].cumsum() <= _MAX_KNOWN_BYTES // 2
+        kept = by_use[fits][: len(by_use) // 2]
+        self._known_ids, self._known_lengths = self._recall(kept)
+        self._known, self._uses = self._known.take(kept), self._uses[kept] / 2
 
     def _learn(self, fragments: pa.Array) -> np.ndarray:
         """The index of each of the distinct `fragments` among the known ones, after adding those that are new."""
         if self._known.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
+            self._forget_rarest()
         matches = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
         indexes = np.full(len(fragments), -1)
         indexes[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
@@ -59,6 +69,7 @@ class Encoder:
         indexes[indexes < 0] = len(self._known) + np.arange(len(new))
         ids, offsets = self._encode_apart(new)
         self._known = pa.concat_arrays([self._known, new])
+        self._uses = np.append(self._uses + (matches >= 0), np.ones(len(new), np.float32))
         self._known_ids = np.append(self._known_ids, ids)
         self._known_lengths = np.append(self._known_lengths, np.diff(offsets))
         return indexes

@@ -45,6 +45,18 @@ def test_fragments_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
     check()
 
 
+def test_a_common_word_is_encoded_once_while_rare_ones_are_forgotten(tokenizer, monkeypatch):
+    definition, sent = Path(tokenizer_file()).read_text(encoding="utf-8"), []
+    encoder = Encoder(definition, fragment_token_bytes(definition))
+    monkeypatch.setattr(tokenizing, "_MAX_KNOWN_BYTES", 500)
+    monkeypatch.setattr(encoder, "_ids", lambda text: sent.append(text) or Encoder._ids(encoder, text))
+    for number in [*range(100, 200), 150]:
+        text = f" rare{number} other{number} common"
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    counts = Counter("".join(sent).split())
+    assert (counts["common"], counts["rare150"]) == (1, 2)
+
+
 def test_lengths_are_the_binary_digits():
     owners, lengths = binary_lengths(np.array([1, 8, 23]), max_length=8)
     assert list(zip(owners, lengths)) == [(0, 1), (1, 8), (2, 8), (2, 8), (2, 4), (2, 2), (2, 1)]
