@@ -2,15 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.analytics import lookups, views
 from jobscope.analytics.table_use import footprints
 from jobscope.operators import graph
-from jobscope.operators.joins import lookup_join
 from jobscope.storage import save_step
 
+_FIRST_JOB = -(1 << 62)
+
 
 def plan_reruns(
     jobs: DataFrame, timeline: DataFrame, lineage: DataFrame, now: datetime, hours: int = lookups.DEFAULT_LOOKBACK_HOURS
@@ -22,17 +23,20 @@ def plan_reruns(
     the plan feeds it, and otherwise one more than the latest that does.
 
     Tables stay in the graph as nodes of their own, so a table's writers are never paired with its readers.
+    Nodes are numbers, which keeps the many steps small: negative for jobs, in the order of their ids.
     """
-    live = save_step(views.live_jobs(jobs).select("job_id"))
-    broken = views.recent_failures(lookups.last_finished(timeline), now, hours).join(live, "job_id", "semi")
-    job, table = _node("job_id"), _node("table_name")
-    ends = F.when(F.col("access") == views.WRITE, F.array(job, table)).otherwise(F.array(table, job))
-    uses = lookup_join(footprints(lineage), live, ["job_id"], "semi")
+    number = F.monotonically_increasing_id()
+    live = save_step(views.live_jobs(jobs).orderBy("job_id").select("job_id", (number + _FIRST_JOB).alias("node")))
+    broken = views.recent_failures(lookups.last_finished(timeline), now, hours).join(live.hint("merge"), "job_id")
+    uses = save_step(graph.shuffled_join(footprints(lineage), live, ["job_id"], "inner").drop("job_id"))
+    tables = save_step(uses.select("table_name").distinct().withColumn("table", number))
+    ends = F.when(F.col("access") == views.WRITE, F.array("node", "table")).otherwise(F.array("table", "node"))
+    uses = graph.shuffled_join(uses, tables, ["table_name"], "inner")
     edges = save_step(uses.select(ends[0].alias("src"), ends[1].alias("dst")))
 
-    affected = graph.hops_from_nearest(broken.select(job.alias("node"), F.lit(0).alias("origin")), edges)
-    edges = save_step(lookup_join(edges, affected.select(F.col("node").alias("src")), ["src"], "semi"))
-    circles = affected.join(graph.strong_components(edges), "node", "left")
+    affected = graph.hops_from_nearest(broken.select("node", F.lit(0).alias("origin")), edges)
+    edges = save_step(graph.shuffled_join(edges, affected.select(F.col("node").alias("src")), ["src"], "semi"))
+    circles = affected.join(graph.strong_components(edges).hint("merge"), "node", "left")
     members = circles.select("node", F.coalesce("component", "node").alias("component"))
     groups = save_step(graph.name_components(members))
 
@@ -40,16 +44,9 @@ def plan_reruns(
     links = graph.contract(edges, groups.drop("size")).distinct()
     waves = graph.longest_paths(
         groups.select(F.col("component").alias("node")).distinct(),
-        links.withColumn("length", (~F.col("dst.is_table")).cast("int")),
-    )
-    planned = lookup_join(groups.where("NOT node.is_table"), waves.toDF("component", "wave"), ["component"], "inner")
-    return planned.join(affected, "node").select(
-        F.col("node.name").alias("job_id"),
-        (F.col("hops") == 0).alias("is_broken"),
-        F.col("component.name").alias("group_id"),
-        "wave",
+        links.withColumn("length", (F.col("dst") < 0).cast("int")),
     )
-
-
-def _node(column: str) -> Column:
-    return F.struct(F.lit(column == "table_name").alias("is_table"), F.col(column).alias("name"))
+    named_waves = waves.toDF("component", "wave").join(live.toDF("group_id", "component").hint("merge"), "component")
+    planned = graph.shuffled_join(groups.where("node < 0"), named_waves, ["component"], "inner")
+    planned = planned.join(affected.hint("merge"), "node").join(live.hint("merge"), "node")
+    return planned.select("job_id", (F.col("hops") == 0).alias("is_broken"), "group_id", "wave")

@@ -3,7 +3,7 @@
 Edges are distinct (src, dst) rows, and a node is a value of any type that can be ordered. Every loop runs
 until nothing changes, so there is no depth limit; each uses shortcuts so that a long chain does not cost
 one step per link. Steps are saved to shared storage, and hubs are handled by partial aggregation and
-splittable joins.
+splittable joins. Searches shuffle their tables, since broadcasts would pass through one process at every step.
 """
 
 import math
@@ -28,6 +28,9 @@ _MAX_STRIDE = 128
 # A step that gives more rows than this is cut into blocks, since its inputs may be small enough for one task.
 _MAX_PLAIN_STEP_ROWS = 200_000
 
+# A frontier of at most this many rows is broadcast, which spares its step the shuffle of all paths.
+_MAX_BROADCAST_ROWS = 1000
+
 # About how many nodes and edges one block holds, and a level that no real path reaches.
 _BLOCK_LINKS, _UNSETTLED = 2000, 1 << 30
 
@@ -35,6 +38,11 @@ _BLOCK_LINKS, _UNSETTLED = 2000, 1 << 30
 _PLAIN_STEPS = 7
 
 
+def shuffled_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """A `lookup_join` that never broadcasts, for tables that grow with the graph and are joined step after step."""
+    return lookup_join(rows, lookup.hint("merge"), keys, how)
+
+
 def hops_from_each(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, origin, hops): the distance to every node from each origin among the (node, origin) `seeds`."""
     return _breadth_first(seeds, edges, keys=["node", "origin"], least=["hops"])
@@ -48,16 +56,20 @@ def hops_from_nearest(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def _breadth_first(seeds: DataFrame, edges: DataFrame, keys: list[str], least: list[str]) -> DataFrame:
     """Each step saves only what it reached for the first time, and the search goes on from the farthest of that."""
     reached = frontier = save_step(least_row(seeds.withColumn("hops", F.lit(0)), keys, *least))
-    depth = 0
+    depth, width = 0, frontier.count()
     for paths, stride in _lengthening_paths(edges):
         starts = frontier.withColumnRenamed("node", "src")
-        is_large = "origin" in keys and _join_size(starts, paths, "src") > _MAX_PLAIN_STEP_ROWS
-        steps = block_join(starts, paths, "src") if is_large else lookup_join(starts, paths, ["src"], "inner")
+        if "origin" in keys and _join_size(starts, paths, "src") > _MAX_PLAIN_STEP_ROWS:
+            steps = block_join(starts, paths, "src")
+        elif width > _MAX_BROADCAST_ROWS:
+            steps = shuffled_join(starts, paths, ["src"], "inner")
+        else:
+            steps = lookup_join(paths, F.broadcast(starts), ["src"], "inner")
         found = steps.select(F.col("dst").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops"))
-        new = save_step(least_row(found, keys, *least).join(reached, keys, "anti"))
+        new = save_step(least_row(found, keys, *least).join(reached.hint("merge"), keys, "anti"))
         reached, depth = reached.unionByName(new), depth + stride
         frontier = new.where(F.col("hops") == depth)
-        if frontier.isEmpty():
+        if not (width := frontier.count()):
             break
     return reached
 
@@ -75,7 +87,7 @@ def _lengthening_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         tails = paths.select(F.col("src").alias("via"), "dst", (F.col("length") + stride).alias("length"))
         if _join_size(heads, tails, "via") > _PATH_BUDGET * stride * edge_count:
             break
-        longer = lookup_join(heads, tails, ["via"], "inner").drop("via")
+        longer = shuffled_join(heads, tails, ["via"], "inner").drop("via")
         paths, stride = save_step(least_row(paths.unionByName(longer), ["src", "dst"], "length")), 2 * stride
         yield paths, stride
     yield from repeat((paths, stride))
@@ -112,7 +124,7 @@ def contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """`rows` with each node in `column` replaced by the node that it was merged into, if any."""
-    joined = lookup_join(rows, merges.toDF(column, "_merged_into"), [column])
+    joined = shuffled_join(rows, merges.toDF(column, "_merged_into"), [column])
     return joined.withColumn(column, F.coalesce("_merged_into", column)).drop("_merged_into")
 
 
@@ -131,9 +143,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         labels = _least_relatives(edges, seed)
-        labelled = lookup_join(edges, labels.withColumnRenamed("node", "src"), ["src"], "inner")
+        labelled = shuffled_join(edges, labels.withColumnRenamed("node", "src"), ["src"], "inner")
         at_target = labels.withColumnRenamed("node", "dst")
-        agreeing = save_step(lookup_join(labelled, at_target, at_target.columns, "semi"))
+        agreeing = save_step(shuffled_join(labelled, at_target, at_target.columns, "semi"))
         found = found.union(agreeing.where(is_complete).select("src", "ancestor"))
         edges = agreeing.where(~is_complete).select("src", "dst")
     return found.distinct()
@@ -144,7 +156,7 @@ def _trim(edges: DataFrame) -> DataFrame:
     before, size = math.inf, edges.count()
     while 0 < size <= before / 2:
         targets, sources = edges.select("dst").toDF("src").distinct(), edges.select("src").toDF("dst").distinct()
-        edges = save_step(lookup_join(lookup_join(edges, targets, ["src"], "semi"), sources, ["dst"], "semi"))
+        edges = save_step(shuffled_join(shuffled_join(edges, targets, ["src"], "semi"), sources, ["dst"], "semi"))
         before, size = size, edges.count()
     return edges
 
@@ -161,7 +173,7 @@ def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
             .union(routes.select(F.lit(False), "dst", "src"))
         )
         senders = labels.select("forward", F.col("node").alias("sender"), "label")
-        heard = lookup_join(links, senders, ["forward", "sender"], "inner").drop("sender")
+        heard = shuffled_join(links, senders, ["forward", "sender"], "inner").drop("sender")
         offers = heard.unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
         labels = save_step(
             offers.groupBy("forward", "node").agg(F.min("label").alias("label"), F.min("before").alias("before"))
@@ -178,7 +190,7 @@ def name_components(members: DataFrame) -> DataFrame:
     """(node, component, size), with each component of `members` renamed to its least node."""
     members = save_step(members)
     names = members.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    named = lookup_join(members, names, ["component"], "inner")
+    named = shuffled_join(members, names, ["component"], "inner")
     return named.select("node", F.col("name").alias("component"), "size")
 
 
@@ -255,7 +267,7 @@ def longest_paths(nodes: DataFrame, acyclic_edges: DataFrame) -> DataFrame:
     paths = save_step(nodes.select("node", F.lit(0), "node").toDF("dst", "length", "src"))
     previous_total, total = None, 0
     while total != previous_total:
-        extended = lookup_join(single_steps.union(paths), paths.toDF("src", "lead", "start"), ["src"], "inner")
+        extended = shuffled_join(single_steps.union(paths), paths.toDF("src", "lead", "start"), ["src"], "inner")
         candidates = extended.selectExpr("dst", "length + lead AS length", "start AS src")
         paths = save_step(greatest_row(candidates, ["dst"], "length", "src"))
         previous_total, total = total, paths.agg(F.sum("length")).first()[0]
