@@ -9,13 +9,14 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from jobscope.analytics.sql_functions import register_lookups
 from jobscope.answering import reports
-from jobscope.answering.answers import AnswerStore, store_answers
-from jobscope.answering.facts import Facts
+from jobscope.answering.answers import AnswerStore, as_requests, store_answers
+from jobscope.answering.facts import Facts, StoredFacts
 from jobscope.plans.catalog import PLANS
+from jobscope.sources import Sources
 from jobscope.streaming.backfill import backfill
 from jobscope.streaming.questions import AnswerStream
-from tests.estate import FAILURE_REPORT, LINEAGE_REPORT, estate, joined, period, task
-from tests.support import MANY_PARTITIONS, NOW, physical_plan, rows, settings
+from tests.estate import FAILURE_REPORT, LINEAGE_REPORT, estate, joined, period, questions_of, task
+from tests.support import MANY_PARTITIONS, NOW, frame, physical_plan, rows, settings
 
 
 def largest_share(result) -> float:
@@ -63,6 +64,21 @@ def test_a_stream_writes_an_unchanged_list_once(spark, tmp_path):
     assert joined(replies) == 3 * [FAILURE_REPORT, LINEAGE_REPORT]
 
 
+def test_the_questions_of_one_file_are_tagged_once_and_by_many_tasks(spark):
+    requests = as_requests(questions_of(spark, *400 * [(None, "Who owns job 1?")]).coalesce(1))
+    assert rows(requests, "tool", "job_id") == 400 * [("job_creator", "1")]
+    assert "regexp" not in physical_plan(requests) and len(requests.inputFiles()) == 8
+
+
+def test_a_long_history_is_ranked_once_for_its_heading_and_its_items(spark, awkward_folder):
+    facts = StoredFacts(Sources.in_folder(spark, awkward_folder), history_length=1)
+    asked = frame(spark, "job_id string, n int", [("1", 4)])
+    pieces = reports.history_pieces(asked, facts)
+    assert "Window" not in physical_plan(pieces)
+    whole = reports.history_report(asked, Facts(facts.sources)).first().report
+    assert joined(rows(pieces, "piece_no", "piece")) == [whole]
+
+
 def test_the_lists_for_a_thousand_look_backs_are_made_by_many_tasks(spark):
     sources = estate(spark, job_run_timeline=[period("1", number / 100, "FAILED") for number in range(100)])
     asked = spark.range(1, 1001).select(F.col("id").cast("int").alias("hours"))
