@@ -57,7 +57,7 @@ def _breadth_first(seeds: DataFrame, edges: DataFrame, keys: list[str], least: l
     """Each step saves only what it reached for the first time, and the search goes on from the farthest of that."""
     reached = frontier = save_step(least_row(seeds.withColumn("hops", F.lit(0)), keys, *least))
     depth, width = 0, frontier.count()
-    for paths, stride in _lengthening_paths(edges):
+    for paths, stride in _lengthening_paths(edges, onward_only=True):
         starts = frontier.withColumnRenamed("node", "src")
         if "origin" in keys and _join_size(starts, paths, "src") > _MAX_PLAIN_STEP_ROWS:
             steps = block_join(starts, paths, "src")
@@ -74,21 +74,27 @@ def _breadth_first(seeds: DataFrame, edges: DataFrame, keys: list[str], least: l
     return reached
 
 
-def _lengthening_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+def _lengthening_paths(edges: DataFrame, onward_only: bool = False) -> Iterator[tuple[DataFrame, int]]:
     """Endless tables (src, dst, length) of all shortest paths up to a stride, along with that stride.
 
     The stride doubles for as long as the paths, counted before they are built, stay within the budget.
+    A search goes on only from the ends of paths of a full stride. With `onward_only`, the next table keeps just
+    the paths from those ends, so the parts of the graph that are finished drop out.
     """
     paths, stride = save_step(edges.select("src", "dst", F.lit(1).alias("length"))), 1
     yield paths, stride
     edge_count = paths.count()
     while stride < _MAX_STRIDE:
+        if onward_only:
+            ends = paths.where(F.col("length") == stride).select(F.col("dst").alias("src"))
+            paths = save_step(shuffled_join(paths, ends.distinct(), ["src"], "semi"))
         heads = paths.where(F.col("length") == stride).select("src", F.col("dst").alias("via"))
         tails = paths.select(F.col("src").alias("via"), "dst", (F.col("length") + stride).alias("length"))
         if _join_size(heads, tails, "via") > _PATH_BUDGET * stride * edge_count:
             break
         longer = shuffled_join(heads, tails, ["via"], "inner").drop("via")
-        paths, stride = save_step(least_row(paths.unionByName(longer), ["src", "dst"], "length")), 2 * stride
+        shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.min("length").alias("length"))
+        paths, stride = save_step(shortest), 2 * stride
         yield paths, stride
     yield from repeat((paths, stride))
 

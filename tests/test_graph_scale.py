@@ -23,3 +23,12 @@ def test_no_step_broadcasts_a_table_that_grows_with_the_graph(spark, saved):
     assert graph.hops_from_nearest(spark.range(2000).selectExpr("id AS node", "0 AS origin"), edges).count() == 2001
     broadcasting = [step for step, _ in saved if "BroadcastExchange" in physical_plan(step)]
     assert broadcasting == [saved[-1][0]], "only the last frontier, of one node, is small enough"
+
+
+def test_finished_parts_of_a_graph_are_not_carried_through_later_steps(spark, saved):
+    chain, pairs = [(node, node + 1) for node in range(8)], [(node, -node) for node in range(100, 600)]
+    edges = frame(spark, "src int, dst int", chain + pairs)
+    reached = graph.hops_from_each(edges.toDF("origin", "node"), edges)
+    along_chain = [(origin, node, node - origin - 1) for node in range(9) for origin in range(node)]
+    assert rows(reached, "origin", "node", "hops") == sorted(along_chain + [(*pair, 0) for pair in pairs])
+    assert sum(stored.count() for _, stored in saved) < 3 * len(pairs)
