@@ -106,23 +106,35 @@ def user_access_rollup(lineage: DataFrame) -> DataFrame:
     parts = F.split("table_name", r"\.")
     qualified = F.when(F.array_size(parts) == 3, parts)
     levels = {
-        "user_name": first_non_blank("created_by", otherwise=views.UNKNOWN_USER),
         "catalog_name": F.coalesce(qualified[0], F.lit(OTHER_SCOPE)),
         "schema_name": F.coalesce(qualified[1], F.lit(OTHER_SCOPE)),
     }
-    scope = list(levels)
-    uses = views.accesses(lineage).withColumns(levels)
-    # Tables and days are made distinct separately, which leaves far fewer rows than their combinations.
-    tables = uses.select(*scope, "table_name", "access").distinct()
-    days = uses.select(*scope, "event_date").distinct()
+    scope = ["user_name", *levels]
+    # A day is one bit in the mask of its `span` of 64 days, so distinct days need no row each.
+    uses = views.accesses(lineage).select(
+        first_non_blank("created_by", otherwise=views.UNKNOWN_USER).alias("user_name"),
+        "table_name",
+        "access",
+        F.shiftright(F.unix_date("event_date"), 6).alias("span"),
+        F.expr("shiftleft(1L, unix_date(event_date) & 63)").alias("days"),
+    )
+    tables = uses.groupBy("user_name", "table_name").agg(
+        F.max("span").alias("span"),
+        F.bool_or(F.col("access") == views.READ).cast("long").alias("tables_read"),
+        F.bool_or(F.col("access") == views.WRITE).cast("long").alias("tables_written"),
+    )
+    counts, mask = [F.sum(n).alias(n) for n in ("tables_read", "tables_written")], F.bit_or("days").alias("days")
+    days = uses.withColumns(levels).groupBy("span", *scope).agg(mask)
+    # A table lies in one schema, so the coarser grains are made from the totals of the schemas.
     totals = (
-        tables.unionByName(days, allowMissingColumns=True)
-        .groupingSets([scope, scope[:2], scope[:1]], *scope)
-        .agg(
-            F.count_if(F.col("access") == views.READ).alias("tables_read"),
-            F.count_if(F.col("access") == views.WRITE).alias("tables_written"),
-            F.countDistinct("event_date").alias("active_days"),
-        )
+        tables.withColumns(levels)
+        .unionByName(days, allowMissingColumns=True)
+        .groupBy("span", *scope)
+        .agg(*counts, mask)
+        .groupingSets([["span", *scope[:depth]] for depth in (3, 2, 1)], "span", *scope)
+        .agg(*counts, mask)
+        .groupBy(*scope)
+        .agg(*counts, F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("active_days"))
     )
     grain = F.when(F.isnull("catalog_name"), "user").when(F.isnull("schema_name"), "catalog").otherwise("schema")
     return totals.select("user_name", grain.alias("grain"), *totals.columns[1:])
