@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from jobscope.answering import calls
-from tests.support import frame
+from jobscope.operators.fan_out import fan_out
+from tests.support import frame, rows, settings
 
 
 def test_copies_of_a_list_longer_than_a_parquet_dictionary_take_a_few_bytes_a_piece(spark, tmp_path):
@@ -17,3 +18,25 @@ def test_copies_of_a_list_longer_than_a_parquet_dictionary_take_a_few_bytes_a_pi
     expected = F.when(F.col("piece_no") == 0, "heading").otherwise(F.expr("sha2(string(piece_no), 512)"))
     assert written.count() == written.where(F.col("piece") == expected).distinct().count() == 300 * 1001
     assert sum(path.stat().st_size for path in folder.glob("*.parquet")) < 5 * 300 * 1001
+
+
+def test_copies_stay_small_when_a_list_outgrows_the_dictionaries_of_all_shuffle_partitions(spark, tmp_path):
+    replies = frame(spark, "request_id long, call string, piece string", [(n, "list", "heading") for n in range(256)])
+    text = "concat(repeat('failed ', 70), id)"
+    pieces = spark.range(1, 6001).selectExpr("'list' AS call", "id AS piece_no", f"{text} AS piece")
+    folder = tmp_path / "replies"
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        calls.with_later_pieces(replies, pieces).write.parquet(str(folder))
+
+    written = spark.read.parquet(str(folder)).withColumnRenamed("piece_no", "id")
+    right = written.where(f"piece = if(id = 0, 'heading', {text})").select("request_id", "id")
+    assert written.count() == right.distinct().count() == 256 * 6001
+    assert sum(path.stat().st_size for path in folder.glob("*.parquet")) < 0.5 * 256 * 6001
+
+
+def test_fanning_out_is_an_inner_join_also_with_nulls_and_repeats(spark):
+    asking = [("a", 1), ("a", 1), ("a", None), (None, 2), ("no items", 3), *[("b", n) for n in range(5000)]]
+    listed = [("a", "x"), ("a", "x"), ("a", ""), ("b", None), (None, "y"), ("no receivers", "z")]
+    receivers, items = frame(spark, "key string, who int", asking), frame(spark, "key string, text string", listed)
+    assert rows(fan_out(receivers, items, "key", "text")) == rows(receivers.join(items, "key"))
+    assert fan_out(receivers, items.limit(0), "key", "text").isEmpty()
