@@ -3,8 +3,11 @@
 from pyspark.sql import functions as F
 
 from jobscope.answering import calls
+from jobscope.answering.compound import answer_in_steps
+from jobscope.answering.facts import Facts
 from jobscope.operators.fan_out import fan_out
-from tests.support import frame, rows, settings
+from tests.estate import estate, period, questions_of
+from tests.support import NOW, frame, rows, settings
 
 
 def test_copies_of_a_list_longer_than_a_parquet_dictionary_take_a_few_bytes_a_piece(spark, tmp_path):
@@ -40,3 +43,16 @@ def test_fanning_out_is_an_inner_join_also_with_nulls_and_repeats(spark):
     receivers, items = frame(spark, "key string, who int", asking), frame(spark, "key string, text string", listed)
     assert rows(fan_out(receivers, items, "key", "text")) == rows(receivers.join(items, "key"))
     assert fan_out(receivers, items.limit(0), "key", "text").isEmpty()
+
+
+def test_every_step_gets_the_whole_list_of_failures_for_less_than_a_byte_a_piece(spark, tmp_path):
+    failures = [period("1", n / 1000, "FAILED", termination_code=60 * "failed ") for n in range(6000)]
+    questions = questions_of(spark, *[(str(n), "Which jobs failed?") for n in range(256)])
+    folder = tmp_path / "steps"
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        answer_in_steps(questions, Facts(estate(spark, job_run_timeline=failures)), NOW).write.parquet(str(folder))
+
+    replies = spark.read.parquet(str(folder)).groupBy("request_id", "thread_id", "step")
+    whole = [(n, str(n), 1, 6001, sum(range(6001))) for n in range(256)]
+    assert rows(replies.agg(F.count("answer"), F.sum("piece_no"))) == whole
+    assert sum(path.stat().st_size for path in folder.glob("*.parquet")) < 256 * 6001
